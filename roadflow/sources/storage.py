@@ -58,18 +58,18 @@ def current_version(spark: SparkSession, location: str) -> str | None:
 
 
 def publish(df: DataFrame, location: str, partition_by: list[str] | None = None,
-            configure=None) -> str:
+            fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Write ``df`` as the new content of the table at ``location`` and make
     it visible atomically. Returns the version path."""
     spark = df.sparkSession
     version = _new_version_id()
     target = join_path(location, f"v-{version}")
-    writer: DataFrameWriter = df.write.mode("errorifexists")
+    writer: DataFrameWriter = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if configure is not None:
-        writer = configure(writer)
-    writer.parquet(target)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save(target)
     fs, marker = _fs(spark, join_path(location, COMMITS, version))
     stream = fs.create(marker, False)
     stream.write(bytearray(f"v-{version}\n", "utf-8"))
@@ -112,3 +112,10 @@ def rename_file(spark: SparkSession, source: str, target: str) -> bool:
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
     return bool(fs.rename(src, dst))
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` fully qualified with its file-system scheme, as a URI string
+    (the form Spark reports in ``_metadata.file_path``)."""
+    fs, jpath = _fs(spark, path)
+    return str(fs.makeQualified(jpath).toUri().toString())
