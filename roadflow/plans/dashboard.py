@@ -295,3 +295,18 @@ ROUTE_VOLUME_SQL = _w("""
 SELECT route, CAST(sum(trip_count) AS BIGINT) AS trip_count FROM fact_trips
 WHERE route IN (SELECT DISTINCT route FROM fact_trips WHERE route IS NOT NULL ORDER BY route LIMIT 3)
 GROUP BY route""")
+
+
+def export_selection_csv(spark: SparkSession, tables_dir: str, as_of=None, folder: str | None = None,
+                         **filters) -> DataFrame:
+    """Export the whole selection as one CSV file ``traffic_<as_of>.csv``
+    (default: today's date) and return the file read back."""
+    import datetime as _dt
+
+    from roadflow import schemas
+    from roadflow.sources import export, storage
+
+    day = as_of if as_of is not None else _dt.date.today()
+    target_folder = folder or storage.table_location(spark, "exports")
+    path = export.export_csv(selection(spark, tables_dir, **filters), target_folder, day)
+    return export.read_export(spark, path, schemas.ANALYSIS_FRAME)
