@@ -310,3 +310,51 @@ def export_selection_csv(spark: SparkSession, tables_dir: str, as_of=None, folde
     target_folder = folder or storage.table_location(spark, "exports")
     path = export.export_csv(selection(spark, tables_dir, **filters), target_folder, day)
     return export.read_export(spark, path, schemas.ANALYSIS_FRAME)
+
+
+def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_folder: str | None = None,
+                      **filters) -> dict[str, DataFrame]:
+    """Every dashboard result for one filter choice, from one selection.
+
+    The selection is checkpointed once to the shared checkpoint folder, so the
+    fact and frame are computed a single time and every result below reads
+    the materialised rows. With a route filter the route's daily trend is
+    shown, otherwise the daily trend of the three busiest routes.
+    """
+    import datetime as _dt
+
+    from roadflow import schemas
+    from roadflow.session import checkpoint_dir
+    from roadflow.sources import export, storage
+
+    checkpoint_dir(spark)
+    sel = selection(spark, tables_dir, **filters).checkpoint()
+    route = filters.get("route", FR.ALL)
+    one_route = route is not None and not (isinstance(route, str) and route == FR.ALL)
+    figures = K.kpis(sel)
+    results = {
+        "kpis": figures,
+        "kpi_labels": K.kpi_labels(figures),
+        "hourly_travel_time": C.hourly_travel_time(sel),
+        "hourly_volume": C.hourly_volume(sel),
+        "weekday_volume": C.weekday_volume(sel),
+        "travel_time_histogram": C.travel_time_histogram(sel),
+        "top_junction_pairs": C.top_junction_pairs(sel),
+        "top_start_junctions": C.top_start_junctions(sel),
+        "top_end_junctions": C.top_end_junctions(sel),
+        "slowest_routes": C.slowest_routes(sel),
+        "daily_trend": C.daily_route_trend(sel) if one_route else C.daily_top_routes(sel),
+        "preview_rows": C.preview_rows(sel),
+    }
+    day = as_of if as_of is not None else _dt.date.today()
+    path = export.export_csv(sel, export_folder or storage.table_location(spark, "exports"), day)
+    results["export"] = export.read_export(spark, path, schemas.ANALYSIS_FRAME)
+    return results
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Compute every dashboard result in one run; one row per result with its
+    row count."""
+    results = dashboard_results(spark, tables_dir, **filters)
+    rows = [(name, df.count()) for name, df in results.items()]
+    return spark.createDataFrame(rows, "result_name string, row_count bigint")
