@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.session import checkpoint_dir
+
 ALL_TYPES = "All"
 HOURS = range(24)
 SUM_TYPE = "decimal(38,18)"
@@ -64,6 +66,25 @@ def cells(frame: DataFrame) -> DataFrame:
     )
 
 
+def summarise(frame: DataFrame) -> DataFrame:
+    """The cells of the frame, checkpointed to the shared checkpoint folder.
+
+    The cells are bounded by scopes x types x days x 24 whatever the number
+    of observations; materialising them once means the frame (and the fact
+    behind it) is computed a single time for the day axis, the running
+    totals and the scope lists.
+    """
+    checkpoint_dir(frame.sparkSession)
+    return cells(frame).checkpoint()
+
+
+def day_axis(summary: DataFrame) -> tuple[Column, Column]:
+    """First day and number of days of the frame, as scalar subqueries."""
+    first_day = summary.agg(F.min("date")).scalar()
+    days = summary.agg(F.datediff(F.max("date"), F.min("date")) + 1).scalar()
+    return first_day, days
+
+
 def _hour_columns(m: str) -> list[str]:
     return [f"{m}{h}" for h in HOURS]
 
@@ -156,9 +177,9 @@ def _total(m: str) -> Column:
 def kpis_per_set(frame: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per filter set: set_id, total_trips, average_travel_time,
     peak_hour, busiest_route (0 and NULLs for an empty selection)."""
-    first_day = frame.agg(F.min("date")).scalar()
-    days = frame.agg(F.datediff(F.max("date"), F.min("date")) + 1).scalar()
-    totals = running_totals(cells(frame), first_day, days)
+    summary = summarise(frame)
+    first_day, days = day_axis(summary)
+    totals = running_totals(summary, first_day, days)
     bounds = set_bounds(sets, first_day, days)
     whole = rectangles(bounds, totals, per_route=False)
     peak = F.array_min(F.array(*[
@@ -201,9 +222,9 @@ def slowest_routes_per_set(frame: DataFrame, sets: DataFrame, k: int = 10) -> Da
     """Per filter set, the k routes with the highest mean travel time in its
     selection (ties by ascending route); the ranking window holds one set's
     routes at a time."""
-    first_day = frame.agg(F.min("date")).scalar()
-    days = frame.agg(F.datediff(F.max("date"), F.min("date")) + 1).scalar()
-    totals = running_totals(cells(frame), first_day, days)
+    summary = summarise(frame)
+    first_day, days = day_axis(summary)
+    totals = running_totals(summary, first_day, days)
     routes = route_measures(set_bounds(sets, first_day, days), totals)
     order = Window.partitionBy("set_id").orderBy(F.desc("avg_travel_time"), F.asc("route"))
     ranked = routes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
