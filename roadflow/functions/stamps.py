@@ -5,9 +5,9 @@ zone. A stamp is *valid* when it is exactly eight digits, a hyphen and four
 digits (nothing before or after, not even a newline) and names a real
 calendar date and a time from 00:00 to 23:59. Everything else parses to NULL.
 
-Parsing never goes through the session time zone: the parts are validated
-with ``try_make_timestamp_ntz`` and the text outputs are cut from the stamp
-itself, so a daylight-saving gap cannot shift a stamp.
+Parsing never goes through the session time zone: the digits are validated
+with integer arithmetic and the text outputs are cut from the stamp itself,
+so a daylight-saving gap cannot shift a stamp.
 """
 
 from __future__ import annotations
@@ -32,6 +32,31 @@ def well_shaped(stamp: str | Column) -> Column:
     return _c(stamp).rlike(STAMP_SHAPE)
 
 
+def valid_stamp(stamp: str | Column) -> Column:
+    """True when the text has the stamp shape and names a real calendar date
+    (year 1 or later, leap years included) and a time from 00:00 to 23:59.
+
+    The check is integer arithmetic on the digits, far cheaper per row than
+    building a timestamp.
+    """
+    s = _c(stamp)
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).try_cast("int")
+
+    year, month, day, hour, minute = part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2)
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    in_range = (
+        (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= month_days) & hour.between(0, 23) & minute.between(0, 59)
+    )
+    return well_shaped(s) & F.coalesce(in_range, F.lit(False))
+
+
 def parse_stamp(stamp: str | Column) -> Column:
     """The stamp as a ``TIMESTAMP_NTZ`` at minute precision, NULL unless valid."""
     s = _c(stamp)
@@ -42,43 +67,47 @@ def parse_stamp(stamp: str | Column) -> Column:
     made = F.try_make_timestamp_ntz(
         part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), F.lit(0)
     )
-    return F.when(well_shaped(s), made)
+    return F.when(valid_stamp(s), made)
 
 
-def stamp_date(stamp: str | Column, parsed: Column | None = None) -> Column:
+def _valid(s: Column, valid: Column | None) -> Column:
+    return valid if valid is not None else valid_stamp(s)
+
+
+def stamp_date(stamp: str | Column, valid: Column | None = None) -> Column:
     """``YYYY-MM-DD`` text of a valid stamp, else NULL."""
     s = _c(stamp)
-    ok = (parsed if parsed is not None else parse_stamp(s)).isNotNull()
+    ok = _valid(s, valid)
     return F.when(
         ok,
         F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2)),
     )
 
 
-def stamp_time(stamp: str | Column, parsed: Column | None = None) -> Column:
+def stamp_time(stamp: str | Column, valid: Column | None = None) -> Column:
     """``HH:MM:00`` text of a valid stamp, else NULL."""
     s = _c(stamp)
-    ok = (parsed if parsed is not None else parse_stamp(s)).isNotNull()
+    ok = _valid(s, valid)
     return F.when(ok, F.concat(F.substring(s, 10, 2), F.lit(":"), F.substring(s, 12, 2), F.lit(":00")))
 
 
-def stamp_year(stamp: str | Column, parsed: Column | None = None) -> Column:
+def stamp_year(stamp: str | Column, valid: Column | None = None) -> Column:
     """Four-digit year text of a valid stamp, else NULL."""
     s = _c(stamp)
-    ok = (parsed if parsed is not None else parse_stamp(s)).isNotNull()
+    ok = _valid(s, valid)
     return F.when(ok, F.substring(s, 1, 4))
 
 
-def stamp_parts(stamp: str | Column, parsed: Column | None = None) -> Column:
+def stamp_parts(stamp: str | Column, valid: Column | None = None) -> Column:
     """Record ``(date, time, year_segment)`` of a valid stamp, else NULL."""
     s = _c(stamp)
-    p = parsed if parsed is not None else parse_stamp(s)
+    ok = _valid(s, valid)
     return F.when(
-        p.isNotNull(),
+        ok,
         F.struct(
-            stamp_date(s, p).alias("date"),
-            stamp_time(s, p).alias("time"),
-            stamp_year(s, p).alias("year_segment"),
+            stamp_date(s, ok).alias("date"),
+            stamp_time(s, ok).alias("time"),
+            stamp_year(s, ok).alias("year_segment"),
         ),
     )
 
@@ -90,6 +119,6 @@ def stamp_outcome(stamp: str | Column) -> Column:
         F.when(s.isNull(), F.lit("null"))
         .when(s == "", F.lit("empty"))
         .when(~well_shaped(s), F.lit("wrong_shape"))
-        .when(parse_stamp(s).isNull(), F.lit("impossible"))
+        .when(~valid_stamp(s), F.lit("impossible"))
         .otherwise(F.lit("valid"))
     )

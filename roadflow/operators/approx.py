@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import stamps as S
+from roadflow.operators.frame import copies
 from roadflow.operators.sizing import all_at_most, maybe_broadcast
 
 # Rank accuracy of the quantile sketch: a returned value's rank is within
@@ -40,7 +41,7 @@ def observed_minutes(trips_raw: DataFrame, rsd: float = DISTINCT_RSD, exact_belo
     estimated below ``exact_below`` are recounted exactly over their own rows
     (a semi join to that short route list), so small counts are exact.
     """
-    valid = trips_raw.where(F.col("route").isNotNull() & S.parse_stamp("timestamp").isNotNull()).select(
+    valid = trips_raw.where(F.col("route").isNotNull() & S.valid_stamp("timestamp")).select(
         "route", F.col("timestamp").alias("stamp")
     )
     sketch = valid.groupBy("route").agg(F.approx_count_distinct("stamp", rsd).alias("estimate"))
@@ -67,6 +68,6 @@ def frequent_pairs(sel: DataFrame, support: float = 0.001, error: float = 0.0005
     or above ``support`` is listed and none below ``support - error`` is.
     """
     pairs = sel.where(F.col("junction_start").isNotNull() & F.col("junction_end").isNotNull())
-    counts = pairs.groupBy("junction_start", "junction_end").agg(F.count(F.lit(1)).alias("rows"))
+    counts = pairs.groupBy("junction_start", "junction_end").agg(F.sum(copies(sel)).cast("bigint").alias("rows"))
     total = counts.agg(F.sum("rows")).scalar()
     return counts.where(F.col("rows") >= total * (support - error / 2))

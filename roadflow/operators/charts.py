@@ -6,6 +6,10 @@ Aggregations run partial-then-final, so a hot route or hour never lands in a
 single task whole. Top-k lists use a global sort with a limit, which Spark
 runs as a distributed top-k (each task keeps its best k); the rank is added
 afterwards over those k rows only.
+
+Functions over the selection accept either frame rows or a compact frame
+(``frame.compact_frame``), whose rows count ``copies`` times: counts become
+sums of ``copies``, sums are weighted by it, and means are weighted means.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import values as V
-from roadflow.operators.frame import FRAME_COLUMNS
+from roadflow.operators.frame import FRAME_COLUMNS, copies
 from roadflow.operators.sizing import broadcast_if_small
 
 HISTOGRAM_BINS = 50
@@ -26,14 +30,28 @@ def _ranked(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> D
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *df.columns)
 
 
+def _rows(sel: DataFrame) -> Column:
+    return F.sum(copies(sel))
+
+
+def _mean(sel: DataFrame, column: str = "avg_travel_time") -> Column:
+    w = copies(sel)
+    value = F.col(column)
+    return F.try_divide(F.sum(value * w), F.sum(F.when(value.isNotNull(), w)))
+
+
+def _volume(sel: DataFrame) -> Column:
+    return F.sum(F.col("trip_count") * copies(sel)).cast("bigint")
+
+
 def hourly_travel_time(sel: DataFrame) -> DataFrame:
     """Plain mean of ``avg_travel_time`` per hour with rows."""
-    return sel.groupBy("hour").agg(F.avg("avg_travel_time").alias("avg_travel_time"))
+    return sel.groupBy("hour").agg(_mean(sel).alias("avg_travel_time"))
 
 
 def hourly_volume(sel: DataFrame) -> DataFrame:
     """Summed ``trip_count`` per hour with rows."""
-    return sel.groupBy("hour").agg(F.sum("trip_count").cast("bigint").alias("trip_count"))
+    return sel.groupBy("hour").agg(_volume(sel).alias("trip_count"))
 
 
 def weekday_volume(sel: DataFrame) -> DataFrame:
@@ -43,7 +61,7 @@ def weekday_volume(sel: DataFrame) -> DataFrame:
     days = spark.createDataFrame(
         [(name, number) for number, name in enumerate(V.WEEKDAYS, start=1)], "day_of_week string, day_number int"
     )
-    sums = sel.groupBy(F.col("day_of_week").alias("d")).agg(F.sum("trip_count").alias("s"))
+    sums = sel.groupBy(F.col("day_of_week").alias("d")).agg(_volume(sel).alias("s"))
     return (
         days.join(F.broadcast(sums), days.day_of_week == sums.d, "left")
         .select("day_of_week", "day_number", F.coalesce(F.col("s"), F.lit(0)).cast("bigint").alias("trip_count"))
@@ -64,7 +82,9 @@ def travel_time_histogram(sel: DataFrame, bins: int = HISTOGRAM_BINS, column: st
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col(column) - lo) / width).cast("int") + 1
     bin_no = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
-    counted = values.select(bin_no.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
+    counted = values.select(bin_no.alias("bin"), copies(values).alias("w")).groupBy("bin").agg(
+        F.sum("w").alias("rows")
+    )
     return counted.select(
         F.col("bin").cast("int").alias("bin"),
         (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
@@ -93,7 +113,7 @@ def junction_pair_counts(sel: DataFrame) -> DataFrame:
     return (
         sel.where(F.col("junction_start").isNotNull() & F.col("junction_end").isNotNull())
         .groupBy("junction_start", "junction_end")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(_rows(sel).cast("bigint").alias("rows"))
     )
 
 
@@ -103,7 +123,7 @@ def top_junction_pairs(sel: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _top_by_rows(sel: DataFrame, column: str, k: int, count_name: str) -> DataFrame:
-    counts = sel.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    counts = sel.where(F.col(column).isNotNull()).groupBy(column).agg(_rows(sel).cast("bigint").alias(count_name))
     return _ranked(counts, [F.desc(count_name), F.asc(column)], k)
 
 
@@ -122,7 +142,7 @@ def route_stats(sel: DataFrame) -> DataFrame:
     return (
         sel.where(F.col("route").isNotNull())
         .groupBy("route")
-        .agg(F.avg("avg_travel_time").alias("avg_travel_time"), F.sum("trip_count").cast("bigint").alias("trip_count"))
+        .agg(_mean(sel).alias("avg_travel_time"), _volume(sel).alias("trip_count"))
     )
 
 
@@ -141,12 +161,12 @@ def daily_top_routes(sel: DataFrame, k: int = 3) -> DataFrame:
     The top-k list has at most k rows, so it is broadcast for the semi join."""
     top = F.broadcast(top_routes(sel, k).select(F.col("route").alias("top_route")))
     kept = sel.join(top, sel.route == top.top_route, "left_semi")
-    return kept.groupBy("date", "route").agg(F.avg("avg_travel_time").alias("avg_travel_time"))
+    return kept.groupBy("date", "route").agg(_mean(sel).alias("avg_travel_time"))
 
 
 def daily_route_trend(sel_for_route: DataFrame) -> DataFrame:
     """Daily mean travel time of a selection already narrowed to one route."""
-    return sel_for_route.groupBy("date").agg(F.avg("avg_travel_time").alias("avg_travel_time"))
+    return sel_for_route.groupBy("date").agg(_mean(sel_for_route).alias("avg_travel_time"))
 
 
 def filter_options(frame: DataFrame) -> DataFrame:
@@ -171,10 +191,22 @@ def date_bounds(frame: DataFrame) -> DataFrame:
     return frame.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
 
 
-def preview_rows(sel: DataFrame, n: int = 100) -> DataFrame:
+def preview_rows(sel: DataFrame, n: int = 100, route_attributes: DataFrame | None = None,
+                 broadcast_attributes: bool = False) -> DataFrame:
     """The first n rows of the selection in a total order over every column,
-    ascending, NULLs first; identical rows both appear."""
+    ascending, NULLs first; identical rows both appear.
+
+    With a compact selection and its route attributes, only the first n
+    compact rows (in the same order, without the link columns) are expanded:
+    every compact row stands for at least one frame row, so the first n
+    frame rows come from them.
+    """
     order = [F.col(c).asc_nulls_first() for c in FRAME_COLUMNS]
+    if "copies" in sel.columns and route_attributes is not None:
+        from roadflow.operators.frame import expand
+
+        head = [F.col(c).asc_nulls_first() for c in FRAME_COLUMNS if c not in ("link", "direction_name")]
+        sel = expand(sel.orderBy(*head).limit(n), route_attributes, broadcast_attributes)
     return _ranked(sel.select(*FRAME_COLUMNS), order, n, name="position")
 
 

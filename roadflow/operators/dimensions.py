@@ -38,12 +38,12 @@ def dim_time(stg_trips: DataFrame) -> DataFrame:
     per distinct stamp rather than once per observation.
     """
     distinct = stg_trips.select("trip_timestamp").distinct()
-    parsed = S.parse_stamp("trip_timestamp")
+    valid = S.valid_stamp("trip_timestamp")
     return distinct.select(
         "trip_timestamp",
-        S.stamp_date("trip_timestamp", parsed).alias("date"),
-        S.stamp_time("trip_timestamp", parsed).alias("time"),
-        S.stamp_year("trip_timestamp", parsed).alias("year_segment"),
+        S.stamp_date("trip_timestamp", valid).alias("date"),
+        S.stamp_time("trip_timestamp", valid).alias("time"),
+        S.stamp_year("trip_timestamp", valid).alias("year_segment"),
     )
 
 
@@ -56,9 +56,8 @@ def route_attributes(dim_routes: DataFrame) -> DataFrame:
 def stamp_parts(trips_raw: DataFrame) -> DataFrame:
     """Every distinct non-NULL raw stamp with its parsed timestamp and parts."""
     distinct = trips_raw.where(F.col("timestamp").isNotNull()).select("timestamp").distinct()
-    parsed = S.parse_stamp("timestamp")
     return distinct.select(
         "timestamp",
-        parsed.alias("parsed"),
-        S.stamp_parts("timestamp", parsed).alias("parts"),
+        S.parse_stamp("timestamp").alias("parsed"),
+        S.stamp_parts("timestamp").alias("parts"),
     )

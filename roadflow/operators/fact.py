@@ -61,10 +61,10 @@ def enriched_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: D
         .join(starts, F.col("tcs1") == F.col("s_id"), "left")
         .join(ends, F.col("tcs2") == F.col("e_id"), "left")
     )
-    parsed = S.parse_stamp("trip_timestamp")
+    valid = S.valid_stamp("trip_timestamp")
     return joined.select(
-        S.stamp_date("trip_timestamp", parsed).alias("date"),
-        S.stamp_time("trip_timestamp", parsed).alias("time"),
+        S.stamp_date("trip_timestamp", valid).alias("date"),
+        S.stamp_time("trip_timestamp", valid).alias("time"),
         "route", "link", "direction", "stt", "acc_stt", "tcs1", "tcs2",
         V.trip_type("stt").alias("trip_type"),
         "junction_start", "junction_end",

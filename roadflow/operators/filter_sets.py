@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.operators.frame import copies
 from roadflow.session import checkpoint_dir
 
 ALL_TYPES = "All"
@@ -38,19 +39,20 @@ MEASURES = ("n", "s", "c", "v")  # rows, sum of avg_travel_time, its count, summ
 
 def cells(frame: DataFrame) -> DataFrame:
     """Per scope (a route, or every route), type key (a type, or All), date
-    and hour: rows ``n``, ``s`` = sum and ``c`` = count of avg_travel_time,
+    and hour (over frame rows, or a compact frame weighted by ``copies``): rows ``n``, ``s`` = sum and ``c`` = count of avg_travel_time,
     ``v`` = summed trip_count. A scope is (all_routes, route_key), route_key
     being 0 for the all-routes scope, so later joins never meet a NULL key."""
     att = F.col("avg_travel_time")
+    w = copies(frame)
     grouped = frame.groupingSets(
         [["route", "trip_type", "date", "hour"], ["route", "date", "hour"],
          ["trip_type", "date", "hour"], ["date", "hour"]],
         "route", "trip_type", "date", "hour",
     ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(att.cast(SUM_TYPE)).alias("s"),
-        F.count(att).alias("c"),
-        F.sum("trip_count").alias("v"),
+        F.sum(w).alias("n"),
+        F.sum(att.cast(SUM_TYPE) * w).alias("s"),
+        F.sum(F.when(att.isNotNull(), w)).alias("c"),
+        F.sum(F.col("trip_count") * w).alias("v"),
         F.grouping("route").alias("all_routes"),
         F.grouping("trip_type").alias("all_types"),
     )

@@ -69,6 +69,37 @@ def analysis_frame(fact: DataFrame, route_attributes: DataFrame | None, fan_out:
     return dated.join(attrs, dated.route == attrs.a_route, "left").select(*FRAME_COLUMNS)
 
 
+def compact_frame(fact: DataFrame, route_attributes: DataFrame | None, broadcast_attributes: bool = False) -> DataFrame:
+    """The analysis frame without repeating rows: each dated fact row once,
+    with ``copies`` = how many frame rows it stands for (the number of
+    distinct (link, direction_name) of its route, at least 1).
+
+    Every count, sum and mean over the frame equals the same aggregate over
+    this compact form weighted by ``copies``, at a fraction of the rows (a
+    route has about twenty links). The per-route counts are one row per
+    route and are broadcast after the caller's size check.
+    """
+    dated = dated_fact(fact)
+    if route_attributes is None:
+        return dated.withColumn("copies", F.lit(1).cast("bigint"))
+    per_route = route_attributes.groupBy(F.col("route").alias("c_route")).agg(F.count(F.lit(1)).alias("n"))
+    per_route = maybe_broadcast(per_route, broadcast_attributes)
+    joined = dated.join(per_route, dated.route == per_route.c_route, "left")
+    return joined.select(*dated.columns, F.coalesce(F.col("n"), F.lit(1)).cast("bigint").alias("copies"))
+
+
+def expand(compact: DataFrame, route_attributes: DataFrame, broadcast_attributes: bool = False) -> DataFrame:
+    """The frame rows a compact frame stands for."""
+    attrs = route_attributes.select(F.col("route").alias("a_route"), "link", "direction_name")
+    attrs = maybe_broadcast(attrs, broadcast_attributes)
+    return compact.drop("copies").join(attrs, F.col("route") == F.col("a_route"), "left").select(*FRAME_COLUMNS)
+
+
+def copies(df: DataFrame) -> Column:
+    """Frame rows each row stands for: ``copies`` of a compact frame, else 1."""
+    return F.col("copies") if "copies" in df.columns else F.lit(1).cast("bigint")
+
+
 def _as_date(value: object) -> Column:
     if isinstance(value, Column):
         return value

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.frame import copies
+
 KPI_COLUMNS = ("total_trips", "average_travel_time", "peak_hour", "busiest_route")
 
 
@@ -24,16 +26,20 @@ def kpis(sel: DataFrame, weighted: bool = False) -> DataFrame:
     rows (lowest wins a tie). Weighted: trips are summed ``trip_count``, the
     average is weighted by it, and the busiest route has the largest summed
     ``trip_count``. An empty selection gives 0 and NULLs.
+
+    ``sel`` may be a compact frame (``frame.compact_frame``): each row then
+    counts ``copies`` times.
     """
+    w = copies(sel)
     tc = F.col("trip_count")
     att = F.col("avg_travel_time")
     cells = sel.groupingSets([["hour"], ["route"], []], "hour", "route").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(tc).alias("volume"),
-        F.sum(att).alias("att_sum"),
-        F.count(att).alias("att_n"),
-        F.sum(att * tc).alias("att_weighted"),
-        F.sum(F.when(att.isNotNull(), tc)).alias("att_weight"),
+        F.sum(w).alias("n"),
+        F.sum(tc * w).alias("volume"),
+        F.sum(att * w).alias("att_sum"),
+        F.sum(F.when(att.isNotNull(), w)).alias("att_n"),
+        F.sum(att * tc * w).alias("att_weighted"),
+        F.sum(F.when(att.isNotNull(), tc * w)).alias("att_weight"),
         F.grouping_id().alias("gid"),
     )
     # grouping_id bits: hour is the high bit, route the low bit.
@@ -43,10 +49,10 @@ def kpis(sel: DataFrame, weighted: bool = False) -> DataFrame:
     route_size = F.col("volume") if weighted else F.col("n")
     if weighted:
         total = F.coalesce(F.max(F.when(overall, F.col("volume"))), F.lit(0)).cast("bigint")
-        average = F.max(F.when(overall, F.col("att_weighted") / F.col("att_weight")))
+        average = F.max(F.when(overall, F.try_divide(F.col("att_weighted"), F.col("att_weight"))))
     else:
         total = F.coalesce(F.max(F.when(overall, F.col("n"))), F.lit(0)).cast("bigint")
-        average = F.max(F.when(overall, F.col("att_sum") / F.col("att_n")))
+        average = F.max(F.when(overall, F.try_divide(F.col("att_sum"), F.col("att_n"))))
     peak = F.min_by(F.when(by_hour, F.col("hour")), F.when(by_hour, F.struct(-F.col("volume"), F.col("hour"))))
     busiest = F.min_by(F.when(by_route, F.col("route")), F.when(by_route, F.struct(-route_size, F.col("route"))))
     return cells.agg(

@@ -18,21 +18,33 @@ from roadflow.operators import kpis as K
 from roadflow.plans.star import STAR_CTES_SQL, star
 
 
-def frame(spark: SparkSession, tables_dir: str, fan_out: bool = True) -> DataFrame:
-    """The analysis frame over the raw tables in ``tables_dir``."""
+def frame(spark: SparkSession, tables_dir: str, fan_out: bool = True, compact: bool = False) -> DataFrame:
+    """The analysis frame over the raw tables in ``tables_dir``.
+
+    ``compact=True`` gives each dated fact row once with its ``copies``
+    (``frame.compact_frame``): every aggregate over the frame is computed on
+    that form, about twenty times fewer rows than the fanned-out frame.
+    """
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes) if fan_out else None
+    if compact:
+        return FR.compact_frame(models.fact, attrs, broadcast_attributes=models.dims_broadcast)
     return FR.analysis_frame(models.fact, attrs, fan_out=fan_out, broadcast_attributes=models.dims_broadcast)
 
 
 def selection(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
               hour_lo: int = FR.DEFAULT_HOUR_LO, hour_hi: int = FR.DEFAULT_HOUR_HI,
-              trip_type=FR.ALL, route=FR.ALL, fan_out: bool = True) -> DataFrame:
+              trip_type=FR.ALL, route=FR.ALL, fan_out: bool = True, compact: bool = False) -> DataFrame:
     """The filtered analysis frame; defaults are the dashboard's."""
-    return FR.apply_filters(frame(spark, tables_dir, fan_out), start_date, end_date, hour_lo, hour_hi,
+    return FR.apply_filters(frame(spark, tables_dir, fan_out, compact), start_date, end_date, hour_lo, hour_hi,
                             trip_type, route)
 
 
+def compact_selection(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """The filtered frame in compact form (rows with ``copies``)."""
+    return selection(spark, tables_dir, compact=True, **filters)
+
+
 def build_analysis_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame(spark, tables_dir)
 
@@ -42,7 +54,7 @@ def filtered_selection(spark: SparkSession, tables_dir: str, **filters) -> DataF
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return K.kpis(selection(spark, tables_dir, **filters))
+    return K.kpis(compact_selection(spark, tables_dir, **filters))
 
 
 def kpi_labels(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
@@ -50,36 +62,36 @@ def kpi_labels(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
 
 
 def kpis_without_fan_out(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return K.kpis(selection(spark, tables_dir, fan_out=False, **filters))
+    return K.kpis(selection(spark, tables_dir, fan_out=False, compact=True, **filters))
 
 
 def weighted_kpis(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return K.kpis(selection(spark, tables_dir, fan_out=False, **filters), weighted=True)
+    return K.kpis(selection(spark, tables_dir, fan_out=False, compact=True, **filters), weighted=True)
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.filter_options(frame(spark, tables_dir))
+    return C.filter_options(frame(spark, tables_dir, compact=True))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.date_bounds(frame(spark, tables_dir))
+    return C.date_bounds(frame(spark, tables_dir, compact=True))
 
 
 def hourly_travel_time(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return C.hourly_travel_time(selection(spark, tables_dir, **filters))
+    return C.hourly_travel_time(compact_selection(spark, tables_dir, **filters))
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return C.hourly_volume(selection(spark, tables_dir, **filters))
+    return C.hourly_volume(compact_selection(spark, tables_dir, **filters))
 
 
 def weekday_volume(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return C.weekday_volume(selection(spark, tables_dir, **filters))
+    return C.weekday_volume(compact_selection(spark, tables_dir, **filters))
 
 
 def travel_time_histogram(spark: SparkSession, tables_dir: str, bins: int = C.HISTOGRAM_BINS,
                           **filters) -> DataFrame:
-    return C.travel_time_histogram(selection(spark, tables_dir, **filters), bins)
+    return C.travel_time_histogram(compact_selection(spark, tables_dir, **filters), bins)
 
 
 def sampled_travel_time_histogram(spark: SparkSession, tables_dir: str, n: int = 100_000,
@@ -88,36 +100,36 @@ def sampled_travel_time_histogram(spark: SparkSession, tables_dir: str, n: int =
 
 
 def junction_pair_counts(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return C.junction_pair_counts(selection(spark, tables_dir, **filters))
+    return C.junction_pair_counts(compact_selection(spark, tables_dir, **filters))
 
 
 def top_junction_pairs(spark: SparkSession, tables_dir: str, k: int = 10, **filters) -> DataFrame:
-    return C.top_junction_pairs(selection(spark, tables_dir, **filters), k)
+    return C.top_junction_pairs(compact_selection(spark, tables_dir, **filters), k)
 
 
 def top_start_junctions(spark: SparkSession, tables_dir: str, k: int = 10, **filters) -> DataFrame:
-    return C.top_start_junctions(selection(spark, tables_dir, **filters), k)
+    return C.top_start_junctions(compact_selection(spark, tables_dir, **filters), k)
 
 
 def top_end_junctions(spark: SparkSession, tables_dir: str, k: int = 10, **filters) -> DataFrame:
-    return C.top_end_junctions(selection(spark, tables_dir, **filters), k)
+    return C.top_end_junctions(compact_selection(spark, tables_dir, **filters), k)
 
 
 def route_stats(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return C.route_stats(selection(spark, tables_dir, **filters))
+    return C.route_stats(compact_selection(spark, tables_dir, **filters))
 
 
 def slowest_routes(spark: SparkSession, tables_dir: str, k: int = 10, **filters) -> DataFrame:
     """The k routes with the highest mean travel time, 06:00 to 20:59 by default."""
-    return C.slowest_routes(selection(spark, tables_dir, **filters), k)
+    return C.slowest_routes(compact_selection(spark, tables_dir, **filters), k)
 
 
 def top_routes(spark: SparkSession, tables_dir: str, k: int = 3, **filters) -> DataFrame:
-    return C.top_routes(selection(spark, tables_dir, **filters), k)
+    return C.top_routes(compact_selection(spark, tables_dir, **filters), k)
 
 
 def daily_top_routes(spark: SparkSession, tables_dir: str, k: int = 3, **filters) -> DataFrame:
-    return C.daily_top_routes(selection(spark, tables_dir, **filters), k)
+    return C.daily_top_routes(compact_selection(spark, tables_dir, **filters), k)
 
 
 def busiest_route_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,11 +141,14 @@ def daily_route_trend(spark: SparkSession, tables_dir: str, route=None, **filter
     """Daily mean travel time of one route. Without a route, the busiest
     route of the default selection is used (found by a scalar subquery)."""
     chosen = route if route is not None else busiest_route_id(spark, tables_dir).scalar()
-    return C.daily_route_trend(selection(spark, tables_dir, route=chosen, **filters))
+    return C.daily_route_trend(compact_selection(spark, tables_dir, route=chosen, **filters))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 100, **filters) -> DataFrame:
-    return C.preview_rows(selection(spark, tables_dir, **filters), n)
+    models = star(spark, tables_dir)
+    attrs = D.route_attributes(models.dim_routes)
+    compact = FR.apply_filters(FR.compact_frame(models.fact, attrs, models.dims_broadcast), **filters)
+    return C.preview_rows(compact, n, attrs, models.dims_broadcast)
 
 
 def default_routes(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
@@ -316,9 +331,9 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
                       **filters) -> dict[str, DataFrame]:
     """Every dashboard result for one filter choice, from one selection.
 
-    The selection is checkpointed once to the shared checkpoint folder, so the
-    fact and frame are computed a single time and every result below reads
-    the materialised rows. With a route filter the route's daily trend is
+    The compact selection is checkpointed once to the shared checkpoint
+    folder, so the fact and frame are computed a single time and every result
+    below reads the materialised rows; only the export expands them. With a route filter the route's daily trend is
     shown, otherwise the daily trend of the three busiest routes.
     """
     import datetime as _dt
@@ -328,7 +343,10 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
     from roadflow.sources import export, storage
 
     checkpoint_dir(spark)
-    sel = selection(spark, tables_dir, **filters).checkpoint()
+    models = star(spark, tables_dir)
+    attrs = D.route_attributes(models.dim_routes)
+    small = models.dims_broadcast
+    sel = FR.apply_filters(FR.compact_frame(models.fact, attrs, small), **filters).checkpoint()
     route = filters.get("route", FR.ALL)
     one_route = route is not None and not (isinstance(route, str) and route == FR.ALL)
     figures = K.kpis(sel)
@@ -344,10 +362,11 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
         "top_end_junctions": C.top_end_junctions(sel),
         "slowest_routes": C.slowest_routes(sel),
         "daily_trend": C.daily_route_trend(sel) if one_route else C.daily_top_routes(sel),
-        "preview_rows": C.preview_rows(sel),
+        "preview_rows": C.preview_rows(sel, 100, attrs, small),
     }
     day = as_of if as_of is not None else _dt.date.today()
-    path = export.export_csv(sel, export_folder or storage.table_location(spark, "exports"), day)
+    rows = FR.expand(sel, attrs, small)
+    path = export.export_csv(rows, export_folder or storage.table_location(spark, "exports"), day)
     results["export"] = export.read_export(spark, path, schemas.ANALYSIS_FRAME)
     return results
 

@@ -15,12 +15,12 @@ from roadflow.sources import tables as T
 
 def kpis_per_filter_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four headline figures for every saved filter set."""
-    return FS.kpis_per_set(frame(spark, tables_dir), T.filter_sets(spark, tables_dir))
+    return FS.kpis_per_set(frame(spark, tables_dir, compact=True), T.filter_sets(spark, tables_dir))
 
 
 def slowest_routes_per_filter_set(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k slowest routes of every saved filter set's selection."""
-    return FS.slowest_routes_per_set(frame(spark, tables_dir), T.filter_sets(spark, tables_dir), k)
+    return FS.slowest_routes_per_set(frame(spark, tables_dir, compact=True), T.filter_sets(spark, tables_dir), k)
 
 
 _SETS_CTES_SQL = "WITH " + FRAME_CTES_SQL + """,

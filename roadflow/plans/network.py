@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import approx as AP
 from roadflow.operators import graph as G
 from roadflow.operators import staging as ST
-from roadflow.plans.dashboard import selection
+from roadflow.plans.dashboard import compact_selection
 from roadflow.plans.star import star
 from roadflow.sources import tables as T
 
@@ -25,7 +25,7 @@ def approx_observed_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_junction_pair_counts(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """The most frequent directed junction pairs of the selection, bounded error."""
-    return AP.frequent_pairs(selection(spark, tables_dir, **filters))
+    return AP.frequent_pairs(compact_selection(spark, tables_dir, **filters))
 
 
 def junction_components(spark: SparkSession, tables_dir: str) -> DataFrame:

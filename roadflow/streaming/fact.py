@@ -73,8 +73,7 @@ class FactMerger:
         storage.publish(merged.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), self.state_location)
         if self.kpi_location is not None:
             fact = current_fact(spark, self.state_location)
-            sel = FR.apply_filters(FR.analysis_frame(fact, D.route_attributes(self.dim_routes),
-                                                     broadcast_attributes=self.small))
+            sel = FR.apply_filters(FR.compact_frame(fact, D.route_attributes(self.dim_routes), self.small))
             storage.publish(K.kpis(sel), self.kpi_location)
 
 
