@@ -5,9 +5,9 @@ zone. A stamp is *valid* when it is exactly eight digits, a hyphen and four
 digits (nothing before or after, not even a newline) and names a real
 calendar date and a time from 00:00 to 23:59. Everything else parses to NULL.
 
-Parsing never goes through the session time zone: the digits are validated
-with integer arithmetic and the text outputs are cut from the stamp itself,
-so a daylight-saving gap cannot shift a stamp.
+Parsing never goes through the session time zone: validity is one regular
+expression that encodes the calendar, and the text outputs are cut from the
+stamp itself, so a daylight-saving gap cannot shift a stamp.
 """
 
 from __future__ import annotations
@@ -32,29 +32,27 @@ def well_shaped(stamp: str | Column) -> Column:
     return _c(stamp).rlike(STAMP_SHAPE)
 
 
-def valid_stamp(stamp: str | Column) -> Column:
-    """True when the text has the stamp shape and names a real calendar date
-    (year 1 or later, leap years included) and a time from 00:00 to 23:59.
+# A valid stamp as one anchored pattern: a year from 0001, a month with its
+# real number of days (February 29 only in leap years: divisible by 4 and not
+# by 100, or divisible by 400), a hyphen, an hour 00-23 and a minute 00-59.
+# One regular expression per row is far cheaper than building a timestamp,
+# which matters because filters on the derived date and hour are pushed
+# down to the observation scan.
+_LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:0[48]|[2468][048]|[13579][26])00)"
+_YEAR = "(?!0000)[0-9]{4}"
+_MONTH_DAY = (
+    "(?:(?:0[13578]|1[02])(?:0[1-9]|[12][0-9]|3[01])"
+    "|(?:0[469]|11)(?:0[1-9]|[12][0-9]|30)"
+    "|02(?:0[1-9]|1[0-9]|2[0-8]))"
+)
+_TIME = "-(?:[01][0-9]|2[0-3])[0-5][0-9]"
+VALID_STAMP = f"\\A(?:{_YEAR}{_MONTH_DAY}|{_LEAP_YEAR}0229){_TIME}\\z"
 
-    The check is integer arithmetic on the digits, far cheaper per row than
-    building a timestamp.
-    """
-    s = _c(stamp)
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).try_cast("int")
 
-    year, month, day, hour, minute = part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2)
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-    in_range = (
-        (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= month_days) & hour.between(0, 23) & minute.between(0, 59)
-    )
-    return well_shaped(s) & F.coalesce(in_range, F.lit(False))
+def valid_stamp(stamp: str | Column) -> Column:
+    """True when the text has the stamp shape and names a real calendar date
+    (year 1 or later, leap years included) and a time from 00:00 to 23:59."""
+    return F.coalesce(_c(stamp).rlike(VALID_STAMP), F.lit(False))
 
 
 def parse_stamp(stamp: str | Column) -> Column:
