@@ -45,7 +45,7 @@ def dated_fact(fact: DataFrame) -> DataFrame:
         "junction_end",
         hour.alias("hour"),
         V.weekday_name(date).alias("day_of_week"),
-    ).where(F.col("date").isNotNull() & F.col("hour").isNotNull())
+    )
 
 
 def analysis_frame(fact: DataFrame, route_attributes: DataFrame | None, fan_out: bool = True,
