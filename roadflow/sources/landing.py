@@ -18,6 +18,8 @@ file is written by many tasks in parallel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,12 +65,23 @@ def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("before") + (F.col("row_id") - F.col("first_id")) + 1).cast("bigint").alias("line_no"),
         "line",
     )
-    root = storage.qualified_uri(spark, folder).rstrip("/")
+    root = _without_scheme(storage.qualified_uri(spark, folder)).rstrip("/")
     name = root.rsplit("/", 1)[-1]
-    relative = F.substring(F.col("full_path"), len(root) + 2, 1 << 30)
+    path = F.regexp_replace(F.col("full_path"), SCHEME_AND_AUTHORITY, "")
+    relative = F.substring(path, len(root) + 2, 1 << 30)
     return numbered.select(F.concat(F.lit(name + "/"), relative).alias("file_path"), "line_no", "line")
 
 
+# A URI's scheme and authority (``file:``, ``file://``, ``hdfs://host:8020``).
+SCHEME_AND_AUTHORITY = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
+
+
+def _without_scheme(uri: str) -> str:
+    """The path part of a URI: ``/a/b`` for ``file:/a/b``, ``file:///a/b`` or
+    ``hdfs://host/a/b``."""
+    return re.sub(SCHEME_AND_AUTHORITY.replace("\\A", "^"), "", uri)
+
+
 def cleaned_rows(kept: DataFrame, header_rows: DataFrame, chunk_lines: int = CHUNK_LINES,
                  broadcast_headers: bool = False) -> DataFrame:
     """Rows of the cleaned copies: (cleaned_file, chunk, line_no, value), the
