@@ -31,6 +31,8 @@ def test_transform_models_rerun_gives_same_fact(spark, sf_small, scratch):
 def test_full_refresh_twice_and_after_a_stop(spark, odd_dir, scratch):
     root = scratch + "/refresh"
     first = sorted(spark_rows(R.full_refresh(spark, odd_dir, root=root)))
+    statuses = {name: status for name, _, status in first}
+    assert set(statuses.values()) <= {"loaded", "built", "failed", "skipped"}
     assert len(first) == 10
 
     class Stop(Exception):
@@ -48,12 +50,26 @@ def test_full_refresh_twice_and_after_a_stop(spark, odd_dir, scratch):
     assert again == first
 
 
-def test_publish_partitioned_fact_round_trip(spark, odd_dir, scratch):
-    back = R.publish_partitioned_fact(spark, odd_dir, root=scratch + "/partitioned")
+def test_publish_partitioned_fact_round_trip(spark, sf_small, scratch):
+    back = R.publish_partitioned_fact(spark, sf_small, root=scratch + "/partitioned")
     assert [f.dataType.simpleString() for f in back.schema.fields][:2] == ["string", "string"]
-    assert_same_rows(spark_rows(back), spark_rows(S.star(spark, odd_dir).fact))
+    assert_same_rows(spark_rows(back), spark_rows(S.star(spark, sf_small).fact))
 
 
-def test_export_round_trip(spark, odd_dir, scratch):
-    back = D.export_selection_csv(spark, odd_dir, as_of="2031-06-01", folder=scratch + "/exports")
-    assert_same_rows(spark_rows(back), spark_rows(D.selection(spark, odd_dir)))
+def test_export_round_trip(spark, sf_small, scratch):
+    back = D.export_selection_csv(spark, sf_small, as_of="2031-06-01", folder=scratch + "/exports")
+    assert_same_rows(spark_rows(back), spark_rows(D.selection(spark, sf_small)))
+
+
+def test_export_keeps_empty_text_and_nulls(spark, scratch):
+    from roadflow.schemas import ANALYSIS_FRAME
+    from roadflow.sources import export
+
+    # Made-up selection rows with an empty name, a name holding a comma and a
+    # quote, surrounding spaces and NULLs.
+    import datetime as dt
+    rows = [(1, dt.date(2031, 5, 1), "08:00:00", 10.5, 2, "Short Trip", "", ' a, "b" ', 8, "Thursday", None, None)]
+    df = spark.createDataFrame(rows, ANALYSIS_FRAME)
+    path = export.export_csv(df, scratch + "/export-odd", "2031-06-01")
+    assert path.endswith("/traffic_2031-06-01.csv")
+    assert spark_rows(export.read_export(spark, path, ANALYSIS_FRAME)) == spark_rows(df)
