@@ -3,8 +3,9 @@
 Plan shape: the staged observations are filtered (``stt`` present), joined
 to the route and junction dimensions with broadcast hash joins (the
 dimensions are fixed-size lists, and their size is checked before they are
-broadcast), partially aggregated in the same stage, shuffled once on the
-grain and finally aggregated. The observations are never shuffled whole.
+broadcast), partially aggregated in the same stage on compact keys, shuffled
+once on the grain and finally aggregated; the text columns are decoded on
+the aggregated rows. The observations are never shuffled whole.
 
 Date and time come straight from the stamp text. Joining back to the time
 dimension on the parsed date and time, as a warehouse model would, yields the
@@ -14,7 +15,7 @@ NULLs that match nothing), so that join is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import stamps as S
@@ -83,7 +84,66 @@ def aggregate_trips(enriched: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
+def name_dictionary(dim_junctions: DataFrame) -> DataFrame:
+    """Distinct non-NULL junction names numbered 1, 2, ... (``name_key``).
+
+    The numbering runs over the distinct names of the junction list, a
+    bounded dimension whose size the caller has checked."""
+    names = dim_junctions.where(F.col("junction_name").isNotNull()).select("junction_name").distinct()
+    return names.select("junction_name", F.row_number().over(Window.orderBy("junction_name")).alias("name_key"))
+
+
 def fact_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
                broadcast_dims: bool = False) -> DataFrame:
-    """Fact table: one row per (date, time, route, trip type, start name, end name)."""
-    return aggregate_trips(enriched_trips(stg_trips, dim_routes, dim_junctions, broadcast_dims))
+    """Fact table: one row per (date, time, route, trip type, start name, end name).
+
+    With dimensions proven small (``broadcast_dims``) the observations are
+    grouped on compact keys: the valid stamp text (it maps one-to-one to a
+    date and minute), the route, a long-trip flag and dictionary numbers of
+    the junction names. The text columns are decoded on the aggregated rows,
+    so the per-observation work is a few integer joins and the shuffle
+    carries short rows. Otherwise the text keys are grouped directly.
+    """
+    if not broadcast_dims:
+        return aggregate_trips(enriched_trips(stg_trips, dim_routes, dim_junctions, broadcast_dims))
+    dictionary = F.broadcast(name_dictionary(dim_junctions))
+    keyed = dim_junctions.select("junction_id", "junction_name").join(dictionary, "junction_name", "left")
+    links = F.broadcast(dim_routes.select(
+        F.col("route").alias("r_route"), F.col("link").alias("r_link"), F.col("direction").alias("r_direction")
+    ))
+    starts = F.broadcast(keyed.select(F.col("junction_id").alias("s_id"), F.col("name_key").alias("start_key")))
+    ends = F.broadcast(keyed.select(F.col("junction_id").alias("e_id"), F.col("name_key").alias("end_key")))
+    trips = stg_trips.where(F.col("stt").isNotNull())
+    joined = (
+        trips.join(
+            links,
+            (trips.route == links.r_route) & (trips.link == links.r_link) & (trips.direction == links.r_direction),
+            "left",
+        )
+        .join(starts, F.col("tcs1") == F.col("s_id"), "left")
+        .join(ends, F.col("tcs2") == F.col("e_id"), "left")
+    )
+    stamp = F.when(S.valid_stamp("trip_timestamp"), F.col("trip_timestamp"))
+    grouped = joined.groupBy(
+        stamp.alias("stamp"), "route", (F.col("stt") > V.LONG_TRIP_SECONDS).alias("long_trip"),
+        "start_key", "end_key",
+    ).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.avg("stt").alias("avg_travel_time"),
+        F.max("stt").alias("max_travel_time"),
+        F.min("stt").alias("min_travel_time"),
+        F.sum("acc_stt").alias("total_accumulated_stt"),
+    )
+    start_names = dictionary.select(F.col("name_key").alias("sk"), F.col("junction_name").alias("junction_start"))
+    end_names = dictionary.select(F.col("name_key").alias("ek"), F.col("junction_name").alias("junction_end"))
+    decoded = grouped.join(start_names, F.col("start_key") == F.col("sk"), "left").join(
+        end_names, F.col("end_key") == F.col("ek"), "left"
+    )
+    valid = F.col("stamp").isNotNull()
+    return decoded.select(
+        S.stamp_date("stamp", valid).alias("date"),
+        S.stamp_time("stamp", valid).alias("time"),
+        "route", "trip_count", "avg_travel_time", "max_travel_time", "min_travel_time", "total_accumulated_stt",
+        F.when(F.col("long_trip"), F.lit(V.LONG_TRIP)).otherwise(F.lit(V.SHORT_TRIP)).alias("trip_type"),
+        "junction_start", "junction_end",
+    )
