@@ -5,8 +5,8 @@ type (or all) and a route (or all). Joining every set to the frame by those
 ranges would cost sets x rows. Instead the frame is summarised once:
 
 1. cells: per (route, trip type, date, hour) the row count, the sum and count
-   of ``avg_travel_time`` and the summed ``trip_count``, with a grouping-sets
-   aggregate that also produces the all-routes and all-types totals;
+   of ``avg_travel_time`` and the summed ``trip_count``, rolled up from that
+   finest level to the all-routes and all-types totals;
 2. daily vectors: per (scope, type key, day) those four measures for each of
    the 24 hours, on a dense day axis;
 3. running totals over the days, per (scope, type key).
@@ -39,33 +39,45 @@ MEASURES = ("n", "s", "c", "v")  # rows, sum of avg_travel_time, its count, summ
 
 def cells(frame: DataFrame) -> DataFrame:
     """Per scope (a route, or every route), type key (a type, or All), date
-    and hour (over frame rows, or a compact frame weighted by ``copies``): rows ``n``, ``s`` = sum and ``c`` = count of avg_travel_time,
-    ``v`` = summed trip_count. A scope is (all_routes, route_key), route_key
-    being 0 for the all-routes scope, so later joins never meet a NULL key."""
+    and hour (over frame rows, or a compact frame weighted by ``copies``): rows ``n``,
+    ``s`` = sum and ``c`` = count of avg_travel_time, ``v`` = summed
+    trip_count. A scope is (all_routes, route_key), route_key being 0 for the
+    all-routes scope, so later joins never meet a NULL key.
+
+    The frame is aggregated once, at the finest level (route, type, date,
+    hour); the all-types and all-routes levels are rolled up from those
+    cells, which are far fewer than the frame rows.
+    """
     att = F.col("avg_travel_time")
     w = copies(frame)
-    grouped = frame.groupingSets(
-        [["route", "trip_type", "date", "hour"], ["route", "date", "hour"],
-         ["trip_type", "date", "hour"], ["date", "hour"]],
-        "route", "trip_type", "date", "hour",
-    ).agg(
+    finest = frame.groupBy("route", "trip_type", "date", "hour").agg(
         F.sum(w).alias("n"),
         F.sum(att.cast(SUM_TYPE) * w).alias("s"),
         F.sum(F.when(att.isNotNull(), w)).alias("c"),
         F.sum(F.col("trip_count") * w).alias("v"),
-        F.grouping("route").alias("all_routes"),
-        F.grouping("trip_type").alias("all_types"),
-    )
-    # A NULL route counts toward the all-routes scope only; a NULL type toward All only.
-    keep = ((F.col("all_routes") == 1) | F.col("route").isNotNull()) & (
-        (F.col("all_types") == 1) | F.col("trip_type").isNotNull()
-    )
-    return grouped.where(keep).select(
-        (F.col("all_routes") == 1).alias("all_routes"),
-        F.when(F.col("all_routes") == 0, F.col("route")).otherwise(F.lit(0)).alias("route_key"),
-        F.when(F.col("all_types") == 1, F.lit(ALL_TYPES)).otherwise(F.col("trip_type")).alias("tkey"),
-        "date", "hour", "n", "s", "c", "v",
     )
+    checkpoint_dir(frame.sparkSession)
+    finest = finest.checkpoint()
+    measures = [F.sum(m).alias(m) for m in MEASURES]
+    by_route = finest.where(F.col("route").isNotNull())
+    levels = [
+        by_route.where(F.col("trip_type").isNotNull()).select(
+            F.lit(False).alias("all_routes"), F.col("route").alias("route_key"), F.col("trip_type").alias("tkey"),
+            "date", "hour", *MEASURES),
+        by_route.groupBy("route", "date", "hour").agg(*measures).select(
+            F.lit(False).alias("all_routes"), F.col("route").alias("route_key"), F.lit(ALL_TYPES).alias("tkey"),
+            "date", "hour", *MEASURES),
+        finest.where(F.col("trip_type").isNotNull()).groupBy("trip_type", "date", "hour").agg(*measures).select(
+            F.lit(True).alias("all_routes"), F.lit(0).alias("route_key"), F.col("trip_type").alias("tkey"),
+            "date", "hour", *MEASURES),
+        finest.groupBy("date", "hour").agg(*measures).select(
+            F.lit(True).alias("all_routes"), F.lit(0).alias("route_key"), F.lit(ALL_TYPES).alias("tkey"),
+            "date", "hour", *MEASURES),
+    ]
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out
 
 
 def summarise(frame: DataFrame) -> DataFrame:
@@ -76,7 +88,6 @@ def summarise(frame: DataFrame) -> DataFrame:
     behind it) is computed a single time for the day axis, the running
     totals and the scope lists.
     """
-    checkpoint_dir(frame.sparkSession)
     return cells(frame).checkpoint()
 
 
