@@ -95,11 +95,32 @@ def travel_time_histogram(sel: DataFrame, bins: int = HISTOGRAM_BINS, column: st
 
 def sample_rows(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows drawn uniformly without
-    replacement: every row gets an independent uniform key and the n
-    smallest keys are kept (a distributed top-n, so at most n rows meet in
-    the final task)."""
+    replacement.
+
+    Every row gets an independent uniform key and the n smallest keys win.
+    To keep the final top-n small, rows are first kept only when their key
+    is below ``p``, chosen so that the kept rows exceed n by ten standard
+    deviations; the n smallest keys are then certainly among them. Should
+    fewer than n rows pass (practically never), every row is used, so the
+    sample is always exact and uniform. The final merge sees about n rows,
+    not n rows from every task.
+    """
     key = F.rand(seed) if seed is not None else F.rand()
-    return df.withColumn("_u", key).orderBy("_u").limit(n).drop("_u")
+    keyed = df.withColumn("_u", key)
+    total = df.count()
+    if total <= n:
+        return df
+    margin = n + 10.0 * (n ** 0.5) + 100.0
+    share = min(1.0, margin / total)
+    if share < 1.0:
+        from roadflow.session import checkpoint_dir
+
+        checkpoint_dir(df.sparkSession)
+        keyed = keyed.checkpoint()
+        candidates = keyed.where(F.col("_u") < share)
+        if candidates.count() >= n:
+            keyed = candidates
+    return keyed.orderBy("_u").limit(n).drop("_u")
 
 
 def sampled_travel_time_histogram(sel: DataFrame, n: int = 100_000, bins: int = HISTOGRAM_BINS,
