@@ -60,3 +60,65 @@ def state_to_fact(state: DataFrame) -> DataFrame:
             for c in FACT_COLUMNS
         ]
     )
+
+
+# Partition key of the stored state: the fact date, or this text for undated rows.
+UNDATED = "undated"
+PARTITION = "day"
+BATCH = "last_batch"
+STORE_SCHEMA = STATE_SCHEMA + f", {BATCH} bigint, {PARTITION} string"
+
+
+def _read(spark, location: str) -> DataFrame:
+    """The store read with its schema, so the day folders stay text."""
+    return spark.read.schema(STORE_SCHEMA).parquet(location)
+
+
+def merge_into_store(partial: DataFrame, location: str, batch_id: int) -> int:
+    """Merge a partial state into the state stored at ``location``,
+    rewriting only the days the batch touches.
+
+    The store is Parquet partitioned by day; Spark's dynamic partition
+    overwrite replaces exactly the partitions written. Each partition keeps
+    the id of the last batch merged into it, so replaying a batch after a
+    failure skips the days it had already reached and merges the rest.
+    The merged days are checkpointed before the write, so the write never
+    reads the partitions it replaces. Returns the number of days rewritten.
+    """
+    from roadflow.session import checkpoint_dir
+    from roadflow.sources import storage
+
+    spark = partial.sparkSession
+    keyed = partial.withColumn(PARTITION, F.coalesce(F.col("date"), F.lit(UNDATED)))
+    days = keyed.select(PARTITION).distinct()
+    if storage.path_exists(spark, location):
+        stored = _read(spark, location)
+        reached = stored.join(F.broadcast(days), PARTITION, "left_semi").groupBy(PARTITION).agg(
+            F.max(BATCH).alias("reached")
+        )
+        todo = days.join(reached, PARTITION, "left").where(
+            F.col("reached").isNull() | (F.col("reached") < batch_id)
+        ).select(PARTITION)
+        old = stored.join(F.broadcast(todo), PARTITION, "left_semi").drop(BATCH)
+        new = keyed.join(F.broadcast(todo), PARTITION, "left_semi")
+        merged = merge_states(old.drop(PARTITION), new.drop(PARTITION))
+    else:
+        merged = merge_states(keyed.drop(PARTITION))
+    checkpoint_dir(spark)
+    out = merged.select(
+        *STATE_COLUMNS, F.coalesce(F.col("date"), F.lit(UNDATED)).alias(PARTITION),
+        F.lit(batch_id).cast("bigint").alias(BATCH),
+    ).checkpoint()
+    rewritten = out.select(PARTITION).distinct().count()
+    if rewritten:
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(location)
+    return rewritten
+
+
+def read_store(spark, location: str) -> DataFrame | None:
+    """The stored state (without its bookkeeping columns), or None."""
+    from roadflow.sources import storage
+
+    if not storage.path_exists(spark, location):
+        return None
+    return _read(spark, location).select(*STATE_COLUMNS)

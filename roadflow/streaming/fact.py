@@ -3,12 +3,12 @@ observations arrive as a stream.
 
 Each micro-batch is staged, enriched with the fixed route and junction
 dimensions (broadcast after a size check) and aggregated into a partial fact
-state; the state table is then replaced by the merge of its previous content
-and the batch's partial state. The state table records which batch it
-includes, so a batch replayed after a restart is recognised and not merged
-twice, and Spark's checkpoint makes the source resume after the last
-committed batch. No watermark is used: every observation counts, however
-late its stamp.
+state, which is merged into the stored state partitioned by day: only the
+days the batch touches are rewritten (dynamic partition overwrite). Each day
+records the last batch merged into it, so a batch replayed after a restart
+skips the days it had already reached, and Spark's checkpoint makes the
+source resume after the last committed batch. No watermark is used: every
+observation counts, however late its stamp.
 """
 
 from __future__ import annotations
@@ -27,9 +27,6 @@ from roadflow.session import join_path, scratch_path
 from roadflow.sources import storage
 from roadflow.sources import tables as T
 
-BATCH_COLUMN = "_last_batch"
-
-
 def trips_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
     """``trips_raw`` of a tables folder read as a file stream, oldest file first."""
     return (
@@ -41,16 +38,6 @@ def trips_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1)
     )
 
 
-def read_state(spark: SparkSession, location: str) -> tuple[DataFrame | None, int]:
-    """Current fact state and the id of the last batch merged into it (-1)."""
-    version = storage.current_version(spark, location)
-    if version is None:
-        return None, -1
-    state = spark.read.parquet(version)
-    last = state.agg(F.max(BATCH_COLUMN)).first()[0]
-    return state.drop(BATCH_COLUMN), (-1 if last is None else int(last))
-
-
 class FactMerger:
     """``foreachBatch`` function folding each batch into the fact state, and
     optionally republishing the headline figures computed from it."""
@@ -65,12 +52,8 @@ class FactMerger:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous, last = read_state(spark, self.state_location)
-        if batch_id <= last:
-            return
         partial = INC.partial_state(ST.stg_trips(batch), self.dim_routes, self.dim_junctions, self.small)
-        merged = partial if previous is None else INC.merge_states(previous, partial)
-        storage.publish(merged.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), self.state_location)
+        INC.merge_into_store(partial, self.state_location, batch_id)
         if self.kpi_location is not None:
             fact = current_fact(spark, self.state_location)
             sel = FR.apply_filters(FR.compact_frame(fact, D.route_attributes(self.dim_routes), self.small))
@@ -78,7 +61,7 @@ class FactMerger:
 
 
 def current_fact(spark: SparkSession, state_location: str) -> DataFrame:
-    state, _ = read_state(spark, state_location)
+    state = INC.read_store(spark, state_location)
     if state is None:
         return spark.createDataFrame([], schemas.FACT_TRIPS)
     return INC.state_to_fact(state)
