@@ -36,8 +36,8 @@ def headers(lines: DataFrame, quote_aware: bool = False) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, header_rows: DataFrame, quote_aware: bool = False,
-                broadcast_headers: bool = False) -> DataFrame:
+def classify_lines(lines: DataFrame, header_rows: DataFrame, quote_aware: bool = False,
+                   broadcast_headers: bool = False) -> DataFrame:
     """Every data line (line 2 on) with its fields, piece count, expected
     count and whether it is kept. A file without a header line keeps nothing."""
     data = lines.where(F.col("line_no") >= 2)
@@ -46,11 +46,11 @@ def judge_lines(lines: DataFrame, header_rows: DataFrame, quote_aware: bool = Fa
         broadcast_headers,
     )
     fields = _split(F.col("line"), quote_aware)
-    judged = data.join(hdr, data.file_path == hdr.h_path, "left").select(
+    classified = data.join(hdr, data.file_path == hdr.h_path, "left").select(
         "file_path", "line_no", "line", fields.alias("fields"), "expected_count"
     )
     count = F.size("fields")
-    return judged.select(
+    return classified.select(
         "file_path", "line_no", "line", "fields",
         F.when(F.col("fields").isNotNull(), count).cast("int").alias("field_count"),
         F.col("expected_count").cast("int").alias("expected_count"),
@@ -58,20 +58,20 @@ def judge_lines(lines: DataFrame, header_rows: DataFrame, quote_aware: bool = Fa
     )
 
 
-def kept_lines(judged: DataFrame) -> DataFrame:
+def kept_lines(classified: DataFrame) -> DataFrame:
     """Kept data lines: ``file_path``, ``line_no``, ``clean_line``."""
-    return judged.where("kept").select("file_path", "line_no", F.array_join("fields", ",").alias("clean_line"))
+    return classified.where("kept").select("file_path", "line_no", F.array_join("fields", ",").alias("clean_line"))
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame) -> DataFrame:
     """Rejected data lines with their original text and both counts."""
-    return judged.where(~F.col("kept")).select("file_path", "line_no", "line", "field_count", "expected_count")
+    return classified.where(~F.col("kept")).select("file_path", "line_no", "line", "field_count", "expected_count")
 
 
-def header_summary(lines: DataFrame, header_rows: DataFrame, judged: DataFrame) -> DataFrame:
+def header_summary(lines: DataFrame, header_rows: DataFrame, classified: DataFrame) -> DataFrame:
     """Per file: cleaned header, field count, and data/kept/rejected line counts."""
     files = lines.select(F.col("file_path").alias("f_path")).distinct()
-    counts = judged.groupBy(F.col("file_path").alias("c_path")).agg(
+    counts = classified.groupBy(F.col("file_path").alias("c_path")).agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if("kept").alias("kept_lines"),
         F.count_if(~F.col("kept")).alias("rejected_lines"),

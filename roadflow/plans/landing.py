@@ -37,7 +37,7 @@ class Cleaned:
 
     lines: DataFrame
     headers: DataFrame
-    judged: DataFrame
+    classified: DataFrame
     kept: DataFrame
     rejected: DataFrame
     summary: DataFrame
@@ -45,12 +45,12 @@ class Cleaned:
 
 
 def clean(lines: DataFrame, quote_aware: bool = False) -> Cleaned:
-    """Judge every landed line against its file's header."""
+    """Classify every landed line against its file's header."""
     header_rows = CL.headers(lines, quote_aware)
     small = all_at_most([header_rows])
-    judged = CL.judge_lines(lines, header_rows, quote_aware, broadcast_headers=small)
-    return Cleaned(lines, header_rows, judged, CL.kept_lines(judged), CL.rejected_lines(judged),
-                   CL.header_summary(lines, header_rows, judged), small)
+    classified = CL.classify_lines(lines, header_rows, quote_aware, broadcast_headers=small)
+    return Cleaned(lines, header_rows, classified, CL.kept_lines(classified), CL.rejected_lines(classified),
+                   CL.header_summary(lines, header_rows, classified), small)
 
 
 def clean_landing_files(spark: SparkSession, tables_dir: str, publish: bool = True) -> DataFrame:
@@ -167,7 +167,7 @@ def loaded_table(spark: SparkSession, table_name: str, root: str | None = None)
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _STRIP = f"'^{_WS}+|{_WS}+$'"
 
-JUDGED_LINES_SQL = rf"""
+CLASSIFIED_LINES_SQL = rf"""
 WITH h AS (
   SELECT file_path, len(string_split(line, ',')) AS expected_count,
          array_to_string(list_transform(string_split(line, ','), lambda x: regexp_replace(x, {_STRIP}, '', 'g')), ',')
@@ -178,28 +178,28 @@ d AS (
          list_transform(string_split(l.line, ','), lambda x: regexp_replace(x, {_STRIP}, '', 'g')) AS fields,
          h.expected_count
   FROM landing_lines l LEFT JOIN h ON h.file_path = l.file_path WHERE l.line_no >= 2),
-judged AS (
+classified AS (
   SELECT file_path, line_no, line, fields, CAST(len(fields) AS INTEGER) AS field_count,
          CAST(expected_count AS INTEGER) AS expected_count,
          coalesce(len(fields) = expected_count, false) AS kept
   FROM d)
 """
 
-CLEAN_LANDING_FILES_SQL = JUDGED_LINES_SQL + """
-SELECT file_path, line_no, array_to_string(fields, ',') AS clean_line FROM judged WHERE kept
+CLEAN_LANDING_FILES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_path, line_no, array_to_string(fields, ',') AS clean_line FROM classified WHERE kept
 """
 
-LANDING_REJECTS_SQL = JUDGED_LINES_SQL + """
-SELECT file_path, line_no, line, field_count, expected_count FROM judged WHERE NOT kept
+LANDING_REJECTS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_path, line_no, line, field_count, expected_count FROM classified WHERE NOT kept
 """
 
-LANDING_HEADERS_SQL = JUDGED_LINES_SQL + """
+LANDING_HEADERS_SQL = CLASSIFIED_LINES_SQL + """
 SELECT f.file_path, h.header, CAST(h.expected_count AS INTEGER) AS field_count,
        CAST(coalesce(c.data_lines, 0) AS BIGINT) AS data_lines, CAST(coalesce(c.kept_lines, 0) AS BIGINT) AS kept_lines,
        CAST(coalesce(c.rejected_lines, 0) AS BIGINT) AS rejected_lines
 FROM (SELECT DISTINCT file_path FROM landing_lines) f
 LEFT JOIN h ON h.file_path = f.file_path
 LEFT JOIN (SELECT file_path, count(*) AS data_lines, count(*) FILTER (WHERE kept) AS kept_lines,
-                  count(*) FILTER (WHERE NOT kept) AS rejected_lines FROM judged GROUP BY file_path) c
+                  count(*) FILTER (WHERE NOT kept) AS rejected_lines FROM classified GROUP BY file_path) c
   ON c.file_path = f.file_path
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DoubleType,
     IntegerType,
@@ -60,3 +61,16 @@ ANALYSIS_FRAME = _s(
 
 # Raw tables by name, as loaded from landed files.
 RAW_TABLES = {"trips_raw": TRIPS_RAW, "routes": ROUTES, "junctions": JUNCTIONS}
+
+# Outputs of the landed-line cleaner.
+LANDING_HEADERS = StructType([
+    StructField("file_path", StringType(), True),
+    StructField("header_fields", ArrayType(StringType(), True), True),
+    StructField("header", StringType(), True),
+    StructField("field_count", IntegerType(), True),
+])
+KEPT_LINES = _s(("file_path", StringType()), ("line_no", LongType()), ("clean_line", StringType()))
+REJECTED_LINES = _s(
+    ("file_path", StringType()), ("line_no", LongType()), ("line", StringType()),
+    ("field_count", IntegerType()), ("expected_count", IntegerType()),
+)

@@ -3,13 +3,13 @@
 A file's data lines may arrive before its header. Each micro-batch:
 
 1. publishes the header lines it holds (one per file) into ``headers``;
-2. judges its data lines whose file's header is known by now (earlier
+2. classifies its data lines whose file's header is known by now (earlier
    batches or this one) and publishes kept lines and rejects;
 3. parks its data lines whose header is still unknown in ``pending``;
-4. judges the lines parked by earlier batches whose header arrived in this
+4. classifies the lines parked by earlier batches whose header arrived in this
    batch.
 
-A header arrives once per file, so every parked line is judged exactly once,
+A header arrives once per file, so every parked line is classified exactly once,
 in the batch that brings its header. Every output is published per batch id
 (``streaming.batches``), so a batch replayed after a restart replaces its
 own earlier attempt. The header list is one row per file and is broadcast
@@ -28,17 +28,6 @@ from roadflow.operators.sizing import all_at_most
 from roadflow.session import join_path, scratch_path
 from roadflow.streaming import batches as B
 
-HEADER_SCHEMA = "file_path string, header_fields array<string>, header string, field_count int"
-KEPT_SCHEMA = "file_path string, line_no bigint, clean_line string"
-REJECT_SCHEMA = "file_path string, line_no bigint, line string, field_count int, expected_count int"
-
-
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
-
-
 class LandingCleaner:
     """``foreachBatch`` function of the streaming cleaner."""
 
@@ -53,7 +42,7 @@ class LandingCleaner:
         spark = batch.sparkSession
         new_headers = CL.headers(batch, self.quote_aware)
         B.publish_batch(new_headers, self.path("headers"), batch_id)
-        known = B.read_batches(spark, self.path("headers"), _schema(HEADER_SCHEMA), before=batch_id + 1)
+        known = B.read_batches(spark, self.path("headers"), schemas.LANDING_HEADERS, before=batch_id + 1)
         small = all_at_most([known])
         data = batch.where(F.col("line_no") >= 2)
         ready = data.join(known.select("file_path"), "file_path", "left_semi")
@@ -61,15 +50,15 @@ class LandingCleaner:
         B.publish_batch(waiting, self.path("pending"), batch_id)
         parked = B.read_batches(spark, self.path("pending"), schemas.LANDING_LINES, before=batch_id)
         released = parked.join(new_headers.select("file_path"), "file_path", "left_semi")
-        judged = CL.judge_lines(ready.unionByName(released), known, self.quote_aware, broadcast_headers=small)
-        B.publish_batch(CL.kept_lines(judged), self.path("kept"), batch_id)
-        B.publish_batch(CL.rejected_lines(judged), self.path("rejected"), batch_id)
+        classified = CL.classify_lines(ready.unionByName(released), known, self.quote_aware, broadcast_headers=small)
+        B.publish_batch(CL.kept_lines(classified), self.path("kept"), batch_id)
+        B.publish_batch(CL.rejected_lines(classified), self.path("rejected"), batch_id)
 
     def kept(self, spark: SparkSession) -> DataFrame:
-        return B.read_batches(spark, self.path("kept"), _schema(KEPT_SCHEMA))
+        return B.read_batches(spark, self.path("kept"), schemas.KEPT_LINES)
 
     def rejected(self, spark: SparkSession) -> DataFrame:
-        return B.read_batches(spark, self.path("rejected"), _schema(REJECT_SCHEMA))
+        return B.read_batches(spark, self.path("rejected"), schemas.REJECTED_LINES)
 
 
 def lines_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
