@@ -7,17 +7,17 @@ ranges would cost sets x rows. Instead the frame is summarised once:
 1. cells: per (route, trip type, date, hour) the row count, the sum and count
    of ``avg_travel_time`` and the summed ``trip_count``, rolled up from that
    finest level to the all-routes and all-types totals;
-2. daily vectors: per (scope, type key, day) those four measures for each of
-   the 24 hours, on a dense day axis;
-3. running totals over the days, per (scope, type key).
-
-A set's rectangle of days and hours is then the running total at its last
-day minus the running total the day before its first day, summed over its
-hours: two equi-join lookups per (set, scope). Sets that keep all routes look
-up every route scope (for the busiest and slowest routes) and the all-routes
-scope (for totals and the peak hour); a set with one route looks up that
-route only. The summaries are bounded by routes x types x days x 24,
-whatever the number of observations, and the lookups grow with sets x routes.
+2. a dense (scope, type key, day, hour) grid of running totals: over days
+   for each hour, and over days and hours together.
+
+A set's day x hour rectangle is then four signed corners of the two-way
+running totals, and its volume in one hour is the running total at its last
+day minus the one the day before its first day: equi-join lookups on the
+grid, with narrow rows. Sets that keep all routes look up every route scope
+(for the busiest and slowest routes) and the all-routes scope (for totals
+and the peak hour); a set with one route looks up that route only. The grid
+is bounded by routes x types x days x 24, whatever the number of
+observations, and the lookups grow with sets x routes.
 
 Travel-time sums are kept as exact decimals, so differences of running
 totals are exact.
@@ -98,34 +98,35 @@ def day_axis(summary: DataFrame) -> tuple[Column, Column]:
     return first_day, days
 
 
-def _hour_columns(m: str) -> list[str]:
-    return [f"{m}{h}" for h in HOURS]
+def grid(summary: DataFrame, first_day: Column, days: Column) -> DataFrame:
+    """Running totals on a dense (scope, type key, day index, hour) grid.
 
-
-def running_totals(cell_rows: DataFrame, first_day: Column, days: Column) -> DataFrame:
-    """Per (all_routes, route_key, tkey, day index 0..days-1): running totals of
-    the four measures for each hour, over days up to and including it."""
-    indexed = cell_rows.withColumn("di", F.datediff("date", first_day))
-    daily = indexed.groupBy("all_routes", "route_key", "tkey", "di").agg(
-        *[
-            F.sum(F.when(F.col("hour") == h, F.col(m))).alias(f"{m}{h}")
-            for m in MEASURES for h in HOURS
-        ]
-    )
-    keys = cell_rows.select("all_routes", "route_key", "tkey").distinct()
-    spine = keys.select("*", F.explode(F.sequence(F.lit(0), days - 1)).alias("di"))
-    dense = spine.join(daily, ["all_routes", "route_key", "tkey", "di"], "left")
-    upto = Window.partitionBy("all_routes", "route_key", "tkey").orderBy("di").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    ``c_*``: totals over days up to and including the day, for that hour
+    (a day range of one hour is ``c`` at its last day minus ``c`` the day
+    before its first). ``p_*``: totals over days up to the day and hours up
+    to the hour (a day x hour rectangle is four signed corners). The grid
+    holds scopes x types x days x 24 rows whatever the number of
+    observations.
+    """
+    indexed = summary.withColumn("di", F.datediff("date", first_day))
+    keys = summary.select("all_routes", "route_key", "tkey").distinct()
+    spine = keys.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), days - 1)).alias("di"),
+    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    scope = ["all_routes", "route_key", "tkey"]
+    dense = spine.join(indexed.drop("date"), [*scope, "di", "hour"], "left")
     zero = {"n": F.lit(0).cast("bigint"), "s": F.lit(0).cast(SUM_TYPE), "c": F.lit(0).cast("bigint"),
             "v": F.lit(0).cast("bigint")}
-    return dense.select(
-        "all_routes", "route_key", "tkey", "di",
-        *[
-            F.sum(F.coalesce(F.col(f"{m}{h}"), zero[m])).over(upto).alias(f"{m}{h}")
-            for m in MEASURES for h in HOURS
-        ],
+    filled = dense.select(*scope, "di", "hour", *[F.coalesce(F.col(m), zero[m]).alias(m) for m in MEASURES])
+    over_days = Window.partitionBy(*scope, "hour").orderBy("di").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    by_day = filled.select(*scope, "di", "hour", *[F.sum(m).over(over_days).alias(f"c_{m}") for m in MEASURES])
+    over_hours = Window.partitionBy(*scope, "di").orderBy("hour").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return by_day.select(
+        *scope, "di", "hour", *[f"c_{m}" for m in MEASURES],
+        *[F.sum(f"c_{m}").over(over_hours).alias(f"p_{m}") for m in MEASURES],
     )
 
 
@@ -146,66 +147,79 @@ def set_bounds(sets: DataFrame, first_day: Column, days: Column) -> DataFrame:
     )
 
 
-def rectangles(bounds: DataFrame, totals: DataFrame, per_route: bool) -> DataFrame:
-    """Per (set, scope) the measures of the set's rectangle, one column per
-    (measure, hour), hours outside the set's range zeroed.
-
-    ``per_route=False``: one scope per set, the set's route or all routes.
-    ``per_route=True``: every route scope of the set (all routes, or its route).
-    A scope is keyed by (all_routes, route_key), route_key being 0 for the
-    all-routes scope, so both lookups are plain equi-joins.
-    """
+def _scopes(bounds: DataFrame, cube: DataFrame, per_route: bool) -> DataFrame:
+    """(set, scope) pairs: the set's own scope, or every route scope of it."""
     b = bounds.where(~F.col("empty")).withColumnRenamed("trip_type", "tkey")
-    t = totals
     if per_route:
-        scopes = t.where(~F.col("all_routes")).select("route_key", "tkey").distinct()
-        chosen = b.join(scopes, "tkey").where(F.col("route").isNull() | (F.col("route") == F.col("route_key")))
+        routes = cube.where(~F.col("all_routes")).select("route_key", "tkey").distinct()
+        chosen = b.join(routes, "tkey").where(F.col("route").isNull() | (F.col("route") == F.col("route_key")))
         chosen = chosen.withColumn("all_routes", F.lit(False))
     else:
         chosen = b.select("*", F.col("route").isNull().alias("all_routes"),
                           F.coalesce(F.col("route"), F.lit(0)).alias("route_key"))
-    chosen = chosen.select("set_id", "tkey", "lo_di", "hi_di", "h_lo", "h_hi", "all_routes", "route_key")
-    scope = ["all_routes", "route_key", "tkey"]
-    hi = t.select(*scope, F.col("di").alias("hi_di"),
-                  *[F.col(c).alias(f"e_{c}") for m in MEASURES for c in _hour_columns(m)])
-    lo = t.select(*scope, F.col("di").alias("lo_di"),
-                  *[F.col(c).alias(f"b_{c}") for m in MEASURES for c in _hour_columns(m)])
-    joined = chosen.join(hi, [*scope, "hi_di"], "inner").join(lo, [*scope, "lo_di"], "left")
-    out = [F.col("set_id"), F.col("route_key").alias("route")]
-    for m in MEASURES:
-        for h in HOURS:
-            inside = (F.lit(h) >= F.col("h_lo")) & (F.lit(h) <= F.col("h_hi"))
-            diff = F.col(f"e_{m}{h}") - F.coalesce(F.col(f"b_{m}{h}"), F.lit(0))
-            out.append(F.when(inside, diff).otherwise(F.lit(0)).alias(f"{m}{h}"))
-    return joined.select(*out)
-
-
-def _total(m: str) -> Column:
-    expr = F.col(f"{m}0")
-    for h in list(HOURS)[1:]:
-        expr = expr + F.col(f"{m}{h}")
-    return expr
+    return chosen.select("set_id", "tkey", "lo_di", "hi_di", "h_lo", "h_hi", "all_routes", "route_key")
+
+
+def rectangle_sums(bounds: DataFrame, cube: DataFrame, per_route: bool) -> DataFrame:
+    """Per (set, scope): the four measures over the set's days x hours, from
+    four signed corners of the two-way running totals."""
+    chosen = _scopes(bounds, cube, per_route)
+    corners = chosen.select(
+        "set_id", "all_routes", "route_key", "tkey",
+        F.explode(F.array(
+            F.struct(F.col("hi_di").alias("di"), F.col("h_hi").alias("hour"), F.lit(1).alias("sign")),
+            F.struct(F.col("lo_di").alias("di"), F.col("h_hi").alias("hour"), F.lit(-1).alias("sign")),
+            F.struct(F.col("hi_di").alias("di"), (F.col("h_lo") - 1).alias("hour"), F.lit(-1).alias("sign")),
+            F.struct(F.col("lo_di").alias("di"), (F.col("h_lo") - 1).alias("hour"), F.lit(1).alias("sign")),
+        )).alias("k"),
+    ).select("set_id", "all_routes", "route_key", "tkey", "k.di", "k.hour", "k.sign")
+    # Corners before the first day or hour are zero and have no grid row.
+    joined = corners.join(cube.select("all_routes", "route_key", "tkey", "di", "hour",
+                                      *[f"p_{m}" for m in MEASURES]),
+                          ["all_routes", "route_key", "tkey", "di", "hour"], "inner")
+    return joined.groupBy("set_id", F.col("route_key").alias("route")).agg(
+        *[F.sum(F.col("sign") * F.col(f"p_{m}")).alias(m) for m in MEASURES]
+    )
+
+
+def hour_sums(bounds: DataFrame, cube: DataFrame) -> DataFrame:
+    """Per (set, hour of its range): the measures over the set's days, on
+    the set's own scope."""
+    chosen = _scopes(bounds, cube, per_route=False)
+    hours = chosen.select("*", F.explode(F.sequence("h_lo", "h_hi")).alias("hour"))
+    ends = hours.select(
+        "set_id", "all_routes", "route_key", "tkey", "hour",
+        F.explode(F.array(
+            F.struct(F.col("hi_di").alias("di"), F.lit(1).alias("sign")),
+            F.struct(F.col("lo_di").alias("di"), F.lit(-1).alias("sign")),
+        )).alias("k"),
+    ).select("set_id", "all_routes", "route_key", "tkey", "hour", "k.di", "k.sign")
+    joined = ends.join(cube.select("all_routes", "route_key", "tkey", "di", "hour",
+                                   *[f"c_{m}" for m in MEASURES]),
+                       ["all_routes", "route_key", "tkey", "di", "hour"], "inner")
+    return joined.groupBy("set_id", "hour").agg(
+        *[F.sum(F.col("sign") * F.col(f"c_{m}")).alias(m) for m in MEASURES]
+    )
+
+
+def _prepare(frame: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    summary = summarise(frame)
+    first_day, days = day_axis(summary)
+    cube = grid(summary, first_day, days).checkpoint()
+    return set_bounds(sets, first_day, days), cube
 
 
 def kpis_per_set(frame: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per filter set: set_id, total_trips, average_travel_time,
     peak_hour, busiest_route (0 and NULLs for an empty selection)."""
-    summary = summarise(frame)
-    first_day, days = day_axis(summary)
-    totals = running_totals(summary, first_day, days)
-    bounds = set_bounds(sets, first_day, days)
-    whole = rectangles(bounds, totals, per_route=False)
-    peak = F.array_min(F.array(*[
-        F.when(F.col(f"n{h}") > 0, F.struct((-F.col(f"v{h}")).alias("k"), F.lit(h).alias("hour")))
-        for h in HOURS
-    ]))
-    figures = whole.select(
-        "set_id",
-        _total("n").alias("total_trips"),
-        F.try_divide(_total("s").cast("double"), _total("c")).alias("average_travel_time"),
-        peak.getField("hour").alias("peak_hour"),
+    bounds, cube = _prepare(frame, sets)
+    hourly = hour_sums(bounds, cube)
+    figures = hourly.groupBy("set_id").agg(
+        F.sum("n").alias("total_trips"),
+        F.try_divide(F.sum("s").cast("double"), F.sum("c")).alias("average_travel_time"),
+        F.min_by("hour", F.when(F.col("n") > 0, F.struct((-F.col("v")).alias("k"), F.col("hour")))).alias("peak_hour"),
     )
-    routes = route_measures(bounds, totals)
+    routes = route_measures(bounds, cube)
     busiest = routes.groupBy("set_id").agg(
         F.min_by("route", F.struct((-F.col("rows")).alias("k"), F.col("route"))).alias("busiest_route")
     )
@@ -219,15 +233,15 @@ def kpis_per_set(frame: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def route_measures(bounds: DataFrame, totals: DataFrame) -> DataFrame:
+def route_measures(bounds: DataFrame, cube: DataFrame) -> DataFrame:
     """Per (set, route with rows in its selection): rows, mean of
     avg_travel_time and summed trip_count."""
-    per_route = rectangles(bounds, totals, per_route=True)
+    per_route = rectangle_sums(bounds, cube, per_route=True)
     return per_route.select(
         "set_id", "route",
-        _total("n").alias("rows"),
-        F.try_divide(_total("s").cast("double"), _total("c")).alias("avg_travel_time"),
-        _total("v").cast("bigint").alias("trip_count"),
+        F.col("n").alias("rows"),
+        F.try_divide(F.col("s").cast("double"), F.col("c")).alias("avg_travel_time"),
+        F.col("v").cast("bigint").alias("trip_count"),
     ).where(F.col("rows") > 0)
 
 
@@ -235,10 +249,8 @@ def slowest_routes_per_set(frame: DataFrame, sets: DataFrame, k: int = 10) -> Da
     """Per filter set, the k routes with the highest mean travel time in its
     selection (ties by ascending route); the ranking window holds one set's
     routes at a time."""
-    summary = summarise(frame)
-    first_day, days = day_axis(summary)
-    totals = running_totals(summary, first_day, days)
-    routes = route_measures(set_bounds(sets, first_day, days), totals)
+    bounds, cube = _prepare(frame, sets)
+    routes = route_measures(bounds, cube)
     order = Window.partitionBy("set_id").orderBy(F.desc("avg_travel_time"), F.asc("route"))
     ranked = routes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("set_id", F.col("rank").cast("int").alias("rank"), F.col("route").cast("int").alias("route"),
