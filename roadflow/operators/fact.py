@@ -123,26 +123,38 @@ def fact_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataF
         .join(starts, F.col("tcs1") == F.col("s_id"), "left")
         .join(ends, F.col("tcs2") == F.col("e_id"), "left")
     )
-    stamp = F.when(S.valid_stamp("trip_timestamp"), F.col("trip_timestamp"))
-    grouped = joined.groupBy(
-        stamp.alias("stamp"), "route", (F.col("stt") > V.LONG_TRIP_SECONDS).alias("long_trip"),
-        "start_key", "end_key",
-    ).agg(
+    measures = [
         F.count(F.lit(1)).alias("trip_count"),
         F.avg("stt").alias("avg_travel_time"),
         F.max("stt").alias("max_travel_time"),
         F.min("stt").alias("min_travel_time"),
         F.sum("acc_stt").alias("total_accumulated_stt"),
+    ]
+    keys = ["route", (F.col("stt") > V.LONG_TRIP_SECONDS).alias("long_trip"), "start_key", "end_key"]
+    # Valid stamps group by their own text (one text per date and minute);
+    # all other observations form the undated groups. Splitting here keeps
+    # the validity test out of every later date or hour condition.
+    valid = S.valid_stamp("trip_timestamp")
+    dated = joined.where(valid).groupBy(F.col("trip_timestamp").alias("stamp"), *keys).agg(*measures)
+    undated = joined.where(~valid).groupBy(*keys).agg(*measures).select(
+        F.lit(None).cast("string").alias("stamp"), "*"
     )
+    grouped = dated.unionByName(undated)
     start_names = dictionary.select(F.col("name_key").alias("sk"), F.col("junction_name").alias("junction_start"))
     end_names = dictionary.select(F.col("name_key").alias("ek"), F.col("junction_name").alias("junction_end"))
     decoded = grouped.join(start_names, F.col("start_key") == F.col("sk"), "left").join(
         end_names, F.col("end_key") == F.col("ek"), "left"
     )
-    valid = F.col("stamp").isNotNull()
+    # The stamp key is NULL for undated groups and NULL propagates through
+    # the substrings, so no validity test is repeated here (filters on the
+    # date and hour are pushed down to the scan, where each test would run).
+    stamp_key = F.col("stamp")
+    date = F.concat(F.substring(stamp_key, 1, 4), F.lit("-"), F.substring(stamp_key, 5, 2), F.lit("-"),
+                    F.substring(stamp_key, 7, 2))
+    time = F.concat(F.substring(stamp_key, 10, 2), F.lit(":"), F.substring(stamp_key, 12, 2), F.lit(":00"))
     return decoded.select(
-        S.stamp_date("stamp", valid).alias("date"),
-        S.stamp_time("stamp", valid).alias("time"),
+        date.alias("date"),
+        time.alias("time"),
         "route", "trip_count", "avg_travel_time", "max_travel_time", "min_travel_time", "total_accumulated_stt",
         F.when(F.col("long_trip"), F.lit(V.LONG_TRIP)).otherwise(F.lit(V.SHORT_TRIP)).alias("trip_type"),
         "junction_start", "junction_end",
