@@ -100,3 +100,28 @@ def test_incremental_merge_equals_rebuild(spark, sf_small, scratch):
     merge_observations(spark, sf_small, first, location)
     merged = merge_observations(spark, sf_small, second, location)
     assert_same_rows(spark_rows(merged), spark_rows(S.star(spark, sf_small).fact), rel=1e-9)
+
+
+def test_store_replay_skips_days_already_merged(spark, sf_small, scratch):
+    from roadflow.operators import dimensions as Dm
+    from roadflow.operators import incremental as INC
+    from roadflow.operators import staging as St
+
+    location = scratch + "/store-replay"
+    routes, junctions = T.routes(spark, sf_small), T.junctions(spark, sf_small)
+    dim_routes = Dm.dim_routes(St.stg_routes(routes))
+    dim_junctions = Dm.dim_junctions(St.stg_junctions(junctions))
+    trips = T.trips_raw(spark, sf_small)
+
+    def partial(rows):
+        return INC.partial_state(St.stg_trips(rows), dim_routes, dim_junctions)
+
+    early = trips.where("timestamp < '20310515'")
+    late = trips.where("timestamp >= '20310515' OR timestamp IS NULL")
+    INC.merge_into_store(partial(early), location, 0)
+    INC.merge_into_store(partial(late), location, 1)
+    before = spark_rows(INC.state_to_fact(INC.read_store(spark, location)))
+    # Replaying batch 1 after it was fully merged rewrites nothing.
+    assert INC.merge_into_store(partial(late), location, 1) == 0
+    assert_same_rows(spark_rows(INC.state_to_fact(INC.read_store(spark, location))), before)
+    assert_same_rows(before, spark_rows(S.star(spark, sf_small).fact), rel=1e-9)
