@@ -93,19 +93,20 @@ def name_dictionary(dim_junctions: DataFrame) -> DataFrame:
     return names.select("junction_name", F.row_number().over(Window.orderBy("junction_name")).alias("name_key"))
 
 
-def fact_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
-               broadcast_dims: bool = False) -> DataFrame:
-    """Fact table: one row per (date, time, route, trip type, start name, end name).
-
-    With dimensions proven small (``broadcast_dims``) the observations are
-    grouped on compact keys: the valid stamp text (it maps one-to-one to a
-    date and minute), the route, a long-trip flag and dictionary numbers of
-    the junction names. The text columns are decoded on the aggregated rows,
-    so the per-observation work is a few integer joins and the shuffle
-    carries short rows. Otherwise the text keys are grouped directly.
+def grouped_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
+                  measures: list) -> DataFrame:
+    """Observations with a travel time aggregated on the fact grain with
+    ``measures``, grouped on compact keys.
+
+    The keys are the valid stamp text (it maps one-to-one to a date and
+    minute), the route, a long-trip flag and dictionary numbers of the
+    junction names; the text columns are decoded on the aggregated rows, so
+    the per-observation work is a few integer joins and the shuffle carries
+    short rows. Dated and undated observations are aggregated in separate
+    branches, which keeps the validity test out of every later date or hour
+    condition that Catalyst pushes down to the scan. The dimensions must be
+    proven small: all four joins are broadcast.
     """
-    if not broadcast_dims:
-        return aggregate_trips(enriched_trips(stg_trips, dim_routes, dim_junctions, broadcast_dims))
     dictionary = F.broadcast(name_dictionary(dim_junctions))
     keyed = dim_junctions.select("junction_id", "junction_name").join(dictionary, "junction_name", "left")
     links = F.broadcast(dim_routes.select(
@@ -123,17 +124,7 @@ def fact_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataF
         .join(starts, F.col("tcs1") == F.col("s_id"), "left")
         .join(ends, F.col("tcs2") == F.col("e_id"), "left")
     )
-    measures = [
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("stt").alias("avg_travel_time"),
-        F.max("stt").alias("max_travel_time"),
-        F.min("stt").alias("min_travel_time"),
-        F.sum("acc_stt").alias("total_accumulated_stt"),
-    ]
     keys = ["route", (F.col("stt") > V.LONG_TRIP_SECONDS).alias("long_trip"), "start_key", "end_key"]
-    # Valid stamps group by their own text (one text per date and minute);
-    # all other observations form the undated groups. Splitting here keeps
-    # the validity test out of every later date or hour condition.
     valid = S.valid_stamp("trip_timestamp")
     dated = joined.where(valid).groupBy(F.col("trip_timestamp").alias("stamp"), *keys).agg(*measures)
     undated = joined.where(~valid).groupBy(*keys).agg(*measures).select(
@@ -146,16 +137,37 @@ def fact_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataF
         end_names, F.col("end_key") == F.col("ek"), "left"
     )
     # The stamp key is NULL for undated groups and NULL propagates through
-    # the substrings, so no validity test is repeated here (filters on the
-    # date and hour are pushed down to the scan, where each test would run).
+    # the substrings, so no validity test is repeated here.
     stamp_key = F.col("stamp")
     date = F.concat(F.substring(stamp_key, 1, 4), F.lit("-"), F.substring(stamp_key, 5, 2), F.lit("-"),
                     F.substring(stamp_key, 7, 2))
     time = F.concat(F.substring(stamp_key, 10, 2), F.lit(":"), F.substring(stamp_key, 12, 2), F.lit(":00"))
     return decoded.select(
-        date.alias("date"),
-        time.alias("time"),
-        "route", "trip_count", "avg_travel_time", "max_travel_time", "min_travel_time", "total_accumulated_stt",
+        date.alias("date"), time.alias("time"), "route",
         F.when(F.col("long_trip"), F.lit(V.LONG_TRIP)).otherwise(F.lit(V.SHORT_TRIP)).alias("trip_type"),
         "junction_start", "junction_end",
+        *[c for c in grouped.columns if c not in ("stamp", "route", "long_trip", "start_key", "end_key")],
     )
+
+
+FACT_MEASURES = (
+    ("trip_count", lambda: F.count(F.lit(1))),
+    ("avg_travel_time", lambda: F.avg("stt")),
+    ("max_travel_time", lambda: F.max("stt")),
+    ("min_travel_time", lambda: F.min("stt")),
+    ("total_accumulated_stt", lambda: F.sum("acc_stt")),
+)
+
+
+def fact_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
+               broadcast_dims: bool = False) -> DataFrame:
+    """Fact table: one row per (date, time, route, trip type, start name, end name).
+
+    With dimensions proven small (``broadcast_dims``) the grain is grouped on
+    compact keys (``grouped_trips``); otherwise the text keys are grouped
+    directly after joins the planner chooses.
+    """
+    if not broadcast_dims:
+        return aggregate_trips(enriched_trips(stg_trips, dim_routes, dim_junctions, broadcast_dims))
+    measures = [make().alias(name) for name, make in FACT_MEASURES]
+    return grouped_trips(stg_trips, dim_routes, dim_junctions, measures).select(*FACT_COLUMNS)

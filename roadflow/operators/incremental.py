@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.fact import FACT_COLUMNS, FACT_GRAIN, enriched_trips
+from roadflow.operators.fact import FACT_COLUMNS, FACT_GRAIN, enriched_trips, grouped_trips
 
 STATE_COLUMNS = (*FACT_GRAIN, "trip_count", "stt_sum", "max_travel_time", "min_travel_time",
                  "total_accumulated_stt")
@@ -27,15 +27,19 @@ STATE_SCHEMA = (
 
 def partial_state(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
                   broadcast_dims: bool = False) -> DataFrame:
-    """The fact state of a set of staged observations."""
-    enriched = enriched_trips(stg_trips, dim_routes, dim_junctions, broadcast_dims)
-    return enriched.groupBy(*FACT_GRAIN).agg(
+    """The fact state of a set of staged observations (grouped on compact
+    keys when the dimensions are proven small)."""
+    measures = [
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("stt").alias("stt_sum"),
         F.max("stt").alias("max_travel_time"),
         F.min("stt").alias("min_travel_time"),
         F.sum("acc_stt").alias("total_accumulated_stt"),
-    ).select(*STATE_COLUMNS)
+    ]
+    if broadcast_dims:
+        return grouped_trips(stg_trips, dim_routes, dim_junctions, measures).select(*STATE_COLUMNS)
+    enriched = enriched_trips(stg_trips, dim_routes, dim_junctions, broadcast_dims)
+    return enriched.groupBy(*FACT_GRAIN).agg(*measures).select(*STATE_COLUMNS)
 
 
 def merge_states(*states: DataFrame) -> DataFrame:
