@@ -73,18 +73,22 @@ def travel_time_histogram(sel: DataFrame, bins: int = HISTOGRAM_BINS, column: st
     """Equal-width histogram of ``column``: ``bins`` bins from the minimum to
     the maximum, the last one closed; all rows in bin 1 when they are equal.
 
-    The bounds are scalar subqueries (one small aggregate), so the rows are
-    binned in place and only per-bin partial counts are shuffled.
+    The selection is first reduced to (value, rows) pairs with a partial
+    aggregate and checkpointed: there are far fewer distinct values than
+    rows, the selection is computed once, and the bounds (scalar subqueries)
+    and the binning read the small pairs table.
     """
-    values = sel.where(F.col(column).isNotNull())
+    from roadflow.session import checkpoint_dir
+
+    values = sel.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(copies(sel)).alias("w"))
+    checkpoint_dir(sel.sparkSession)
+    values = values.checkpoint()
     lo = values.agg(F.min(column)).scalar()
     hi = values.agg(F.max(column)).scalar()
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col(column) - lo) / width).cast("int") + 1
     bin_no = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
-    counted = values.select(bin_no.alias("bin"), copies(values).alias("w")).groupBy("bin").agg(
-        F.sum("w").alias("rows")
-    )
+    counted = values.select(bin_no.alias("bin"), "w").groupBy("bin").agg(F.sum("w").alias("rows"))
     return counted.select(
         F.col("bin").cast("int").alias("bin"),
         (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
