@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import stamps as S
 from roadflow.operators.frame import copies
 from roadflow.operators.sizing import all_at_most, maybe_broadcast
+from roadflow.session import checkpoint_dir
 
 # Rank accuracy of the quantile sketch: a returned value's rank is within
 # observations / QUANTILE_ACCURACY of the exact rank.
@@ -69,5 +70,9 @@ def frequent_pairs(sel: DataFrame, support: float = 0.001, error: float = 0.0005
     """
     pairs = sel.where(F.col("junction_start").isNotNull() & F.col("junction_end").isNotNull())
     counts = pairs.groupBy("junction_start", "junction_end").agg(F.sum(copies(sel)).cast("bigint").alias("rows"))
+    # Materialise the pair counts once: the total below is a scalar subquery
+    # that would otherwise recompute the selection.
+    checkpoint_dir(sel.sparkSession)
+    counts = counts.checkpoint()
     total = counts.agg(F.sum("rows")).scalar()
     return counts.where(F.col("rows") >= total * (support - error / 2))
