@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from roadflow.session import checkpoint_dir
 
-MAX_ROUNDS = 10_000
+
+def undirected_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct (src, dst) in both directions for pairs with both ends."""
+    ends = pairs.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    forward = ends.select(F.col(a).alias("src"), F.col(b).alias("dst"))
+    backward = ends.select(F.col(b).alias("src"), F.col(a).alias("dst"))
+    return forward.unionByName(backward).distinct()
 
 
 def undirected_edges(dim_routes: DataFrame) -> DataFrame:
-    """Distinct (src, dst) pairs in both directions for links with both ends."""
-    links = dim_routes.where(F.col("tcs1").isNotNull() & F.col("tcs2").isNotNull())
-    forward = links.select(F.col("tcs1").alias("src"), F.col("tcs2").alias("dst"))
-    backward = links.select(F.col("tcs2").alias("src"), F.col("tcs1").alias("dst"))
-    return forward.unionByName(backward).distinct()
+    """Junction pairs joined by a route link, in both directions."""
+    return undirected_pairs(dim_routes, "tcs1", "tcs2")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,22 +41,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")).select(
         "node", F.least("node", "m").alias("label")
     ).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    changed = True
+    while changed:
         neighbour = edges.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.min("l").alias("nl"))
         propagated = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
-        parents = propagated.select(F.col("node").alias("label"), F.col("label").alias("pl"))
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("pl"))
         jumped = propagated.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
+            "node", "old", F.least("label", F.coalesce("pl", "label")).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+        changed = bool(jumped.where(F.col("label") != F.col("old")).take(1))
+        labels = jumped.drop("old")
     return labels
 
 
@@ -83,7 +83,7 @@ def shortest_times(edges: DataFrame, source: int | None) -> DataFrame:
     edges = edges.checkpoint()
     best = spark.createDataFrame([(source, 0.0)], "node int, time double").where(F.col("node").isNotNull())
     frontier = best
-    for _ in range(MAX_ROUNDS):
+    while True:
         reached = frontier.join(edges, frontier.node == edges.src).groupBy(F.col("dst").alias("node")).agg(
             F.min(F.col("time") + F.col("weight")).alias("time")
         )
