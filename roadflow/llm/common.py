@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.session import join_path
@@ -15,3 +18,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def keep_row_columns(df: DataFrame, *results: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add."""
     return df.drop(*results)
+
+
+def runs_of_rows(batches: Iterator[pa.RecordBatch], *keys: int) -> Iterator[pa.Table]:
+    """The rows of a partition sorted by the columns at ``keys``, one table for
+    each run of equal values. Holds one run and one batch at a time."""
+    held: list[pa.RecordBatch] = []
+    key = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = list(zip(*[batch.column(k).to_pylist() for k in keys]))
+        start = 0
+        for end in range(1, len(values) + 1):
+            if end < len(values) and values[end] == values[start]:
+                continue
+            if held and values[start] != key:
+                yield pa.Table.from_batches(held)
+                held = []
+            key = values[start]
+            held.append(batch.slice(start, end - start))
+            start = end
+    if held:
+        yield pa.Table.from_batches(held)
