@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from roadflow.llm.common import keep_row_columns, read_table
+from roadflow.llm.common import keep_row_columns, read_table, text_blocks
 
 # Splits a text into the words that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Characters of text whose distinct words are merged together.
-BLOCK_CHARS = 16_000_000
+# Bytes of text whose distinct words are merged together.
+BLOCK_BYTES = 4_000_000
 
 NO_RANK = np.int32(2**31 - 1)
 
@@ -179,21 +179,6 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary, pattern: regex.Patter
     return [ids[spread(starts[at], counts[at])] for at in spelled]
 
 
-def text_blocks(texts: list[str | None]) -> Iterator[list[str]]:
-    """Runs of texts of ``BLOCK_CHARS`` characters or one text; null is empty."""
-    block: list[str] = []
-    chars = 0
-    for text in texts:
-        text = text or ""
-        if block and chars + len(text) > BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
-        block.append(text)
-        chars += len(text)
-    if block:
-        yield block
-
-
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (the text's ids as packed little-endian
     unsigned 32-bit integers) and ``n_tokens``.
@@ -208,15 +193,12 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, pattern = Vocabulary(parse_ranks(content)), regex.compile(SPLIT_PATTERN)
-        for batch in batches:
-            packed, counts = [], []
-            for block in text_blocks(batch.column(at).to_pylist()):
-                for ids in encode_texts(block, vocabulary, pattern):
-                    packed.append(ids.astype("<u4").tobytes())
-                    counts.append(len(ids))
+        for block in (block for batch in batches for block in text_blocks(batch, at, BLOCK_BYTES)):
+            ids = encode_texts([text or "" for text in block.column(at).to_pylist()], vocabulary, pattern)
+            packed = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(packed, pa.binary()), pa.array(counts, pa.int64())],
-                names=[*batch.schema.names, "token_ids", "n_tokens"])
+                [*block.columns, packed, pa.array(map(len, ids), pa.int64())],
+                names=[*block.schema.names, "token_ids", "n_tokens"])
 
     schema = StructType([*docs.schema.fields, StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())])
     return docs.mapInArrow(run, schema)
@@ -231,11 +213,11 @@ def decode(tokens: DataFrame, rank_file: str, ids_col: str = "token_ids") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = {rank: token for token, rank in parse_ranks(content).items()}.__getitem__
-        for batch in batches:
+        for block in (block for batch in batches for block in text_blocks(batch, at, BLOCK_BYTES)):
             texts = [b"".join(map(names, np.frombuffer(ids or b"", "<u4").tolist()))
-                     for ids in batch.column(at).to_pylist()]
+                     for ids in block.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+                [*block.columns, pa.array(texts, pa.binary())], names=[*block.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, StructType([*tokens.schema.fields, StructField("decoded", BinaryType())]))
 
