@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadflow.llm.clusters import LINKS, across, node_classes, summarise
 from roadflow.llm.common import read_table, runs_of_rows
 from roadflow.operators.graph import connected_components, undirected_pairs
 from roadflow.session import checkpoint_dir
@@ -147,17 +148,6 @@ def linked(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray
     return found
 
 
-def smallest_connected(found: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix, the first row it connects to."""
-    label = np.arange(len(found))
-    while True:
-        reached = np.minimum(label, np.where(found, label[None, :], len(found)).min(axis=1))
-        reached = reached[reached]
-        if (reached == label).all():
-            return label
-        label = reached
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link counts and connecting edges of each pair of blocks."""
     hashes = WordHashes()
@@ -170,25 +160,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 weights.append(weight)
                 sets.append(shingles(text.as_py(), hashes))
         side, weight = np.array(sides), np.array(weights, dtype=np.int64)
-        first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        links = np.zeros(len(nodes), dtype=np.int64)
-        if not len(second):
-            found = linked(sets, None)
-            links = found @ weight
-            label = smallest_connected(found)
-        else:
-            label = np.arange(len(nodes))
-            if len(first):
-                cross = linked([sets[i] for i in first], [sets[i] for i in second])
-                links[first], links[second] = cross @ weight[second], cross.T @ weight[first]
-                found = np.zeros((len(nodes), len(nodes)), dtype=bool)
-                found[np.ix_(first, second)] = cross
-                found |= found.T
-                label = smallest_connected(found)
-        keep = np.flatnonzero(links)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([nodes[i] for i in keep], pa.binary()), pa.array([nodes[i] for i in label[keep]], pa.binary()),
-            pa.array(links[keep], pa.int64())], names=["node", "first", "links"])
+        split = int((side == 0).sum())  # rows of the first block come first
+        if split == len(nodes):
+            yield summarise(nodes, weight, linked(sets, None))
+        elif split:
+            yield summarise(nodes, weight, across(linked(sets[:split], sets[split:])))
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -219,16 +195,9 @@ def classes(docs: DataFrame) -> DataFrame:
         texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.xxhash64("text")),
     ).select("label", "low", "high", "node", "side", "weight", "text").repartition("label", "low", "high") \
         .sortWithinPartitions("label", "low", "high", "side", "node") \
-        .mapInArrow(_compare, "node binary, first binary, links long").checkpoint()
-
-    groups = connected_components(undirected_pairs(compared.where("node != first"), "node", "first"))
-    members = nodes.select("node", "weight", "min_id").join(groups, "node", "left") \
-        .join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left") \
-        .withColumn("label", F.coalesce("label", "node"))
-    smallest = members.groupBy("label").agg(F.min("min_id").alias("class_id"))
-    known = members.join(smallest, "label").select(
-        "node", F.col("label").alias("class_key"), "class_id",
-        (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        .mapInArrow(_compare, LINKS).checkpoint()
+
+    known = node_classes(nodes, compared)
     return rows.select("doc_id", "text_hash", "node").join(known, "node", "left").select(
         "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_hash", "class_key")
