@@ -82,19 +82,35 @@ def _learnt_tokens(starts: np.ndarray, size: int, learnt: pa.Array | pa.ChunkedA
     return np.repeat(np.array(learnt.to_pylist(), dtype=bool), np.diff(np.append(starts, size)))
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, in as many bytes as the largest needs."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[0] = 0
+    width = max(1, (int(gaps.max()).bit_length() + 7) // 8)
+    return bytes([width]) + keys[:1].tobytes() + gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    width = data[0]
+    packed = np.frombuffer(data, np.uint8, offset=9).reshape(-1, width)
+    gaps = np.zeros((len(packed), 8), dtype=np.uint8)
+    gaps[:, :width] = packed
+    return np.cumsum(gaps.view("<u8").ravel(), dtype=np.uint64) + np.frombuffer(data, np.uint64, count=1, offset=1)
+
+
 def _slices(order: int, block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
     cuts = _ranges(keys, ranges)
     full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
     return pa.table({
         "range": pa.array([order * ranges + i for i in full], pa.int64()), "block": pa.array([block] * len(full), pa.int64()),
-        "keys": pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
+        "keys": pa.array([packed_keys(keys[cuts[i]:cuts[i + 1]]) for i in full], pa.binary()),
         "counts": pa.array([counts[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
 
 
 def _totals(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Corpus counts of a range: distinct keys' totals, the place of every
     block's key among them, and how many keys each block sent."""
-    parts = [np.frombuffer(k, np.uint64) for k in slices["keys"].to_pylist()]
+    parts = [unpacked_keys(k) for k in slices["keys"].to_pylist()]
     counts = np.frombuffer(b"".join(slices["counts"].to_pylist()), np.uint32)
     _, place = np.unique(np.concatenate(parts), return_inverse=True)
     return np.bincount(place, weights=counts), place, list(map(len, parts))
@@ -153,7 +169,8 @@ def score(docs: DataFrame, learnt: Column) -> DataFrame:
 
     def traverse(rows: pa.Table, arcs: pa.Table) -> pa.Table:
         words, starts = tokens(rows["text"], TokenHashes())
-        totals = np.frombuffer(b"".join(arcs.sort_by("range")["totals"].to_pylist()), np.uint32).astype(np.float64)
+        parts = sorted(zip(arcs["range"].to_pylist(), arcs["totals"].to_pylist()))
+        totals = np.frombuffer(b"".join(part for _, part in parts), np.uint32).astype(np.float64)
         single, word_at = np.unique(words, return_inverse=True)
         _, pair_at = np.unique(bigrams(words, starts), return_inverse=True)
         word_count, pair_count = totals[:len(single)], totals[len(single):]
