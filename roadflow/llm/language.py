@@ -64,10 +64,11 @@ def presence(texts: list[np.ndarray]) -> np.ndarray:
     return rows
 
 
-def kernel_rows(texts: list[np.ndarray]) -> np.ndarray:
-    """Presence rows of length 1: their inner products are kernel values."""
-    rows = presence(texts).astype(np.float32)
-    return rows / np.sqrt(rows.sum(axis=1, keepdims=True))
+def kernel_rows(present: np.ndarray) -> np.ndarray:
+    """Presence rows at length 1: their inner products are kernel values."""
+    rows = present.astype(np.float32)
+    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
+    return rows
 
 
 @dataclass(frozen=True)
@@ -79,15 +80,22 @@ class LanguageModel:
     offset: np.ndarray
 
 
-def fit(rows: np.ndarray, labels: list[str]) -> LanguageModel:
+def fit(bits: np.ndarray, labels: list[str]) -> LanguageModel:
     """Nyström features over spread-out landmarks, then ridge regression of
-    each language against the rest, solved for all languages at once."""
+    each language against the rest, solved for all languages at once.
+
+    ``bits`` has the packed presence row of each text; only the landmarks and
+    one block of texts are unpacked at a time.
+    """
     languages = sorted(set(labels))
-    landmarks = rows[np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int)]
+    landmarks = kernel_rows(np.unpackbits(
+        bits[np.linspace(0, len(bits) - 1, min(LANDMARKS, len(bits))).astype(int)], axis=1))
+    kernel = np.concatenate([kernel_rows(np.unpackbits(bits[i:i + BLOCK_TEXTS], axis=1)) @ landmarks.T
+                             for i in range(0, len(bits), BLOCK_TEXTS)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     strong = values > 1e-6 * values[-1]
     whiten = vectors[:, strong] / np.sqrt(values[strong])
-    features = (rows @ landmarks.T) @ whiten
+    features = kernel @ whiten
     wanted = (np.array(labels)[:, None] == np.array(languages)).astype(np.float64)
     balance = 1 / wanted.sum(axis=0)[wanted.argmax(axis=1)]
     balance = (balance / balance.sum())[:, None]
@@ -95,7 +103,7 @@ def fit(rows: np.ndarray, labels: list[str]) -> LanguageModel:
     centred = features - mean
     solved = np.linalg.solve(centred.T @ (balance * centred) + RIDGE * np.eye(centred.shape[1]),
                              centred.T @ (balance * (wanted - offset)))
-    return LanguageModel(languages, (landmarks.T @ (whiten @ solved)).astype(np.float32), offset - mean @ solved)
+    return LanguageModel(languages, landmarks.T @ (whiten @ solved).astype(np.float32), offset - mean @ solved)
 
 
 def _sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +131,8 @@ def train(labelled: DataFrame, order: Column) -> LanguageModel | None:
     kept = [row for lang in counts for row in [r for r in rows if r[0] == lang][:SAMPLE_PER_LANGUAGE]]
     if not kept:
         return None
-    bits = np.unpackbits(np.frombuffer(b"".join(r[1] for r in kept), np.uint8).reshape(len(kept), -1), axis=1)
-    rows = bits.astype(np.float32)
-    return fit(rows / np.sqrt(rows.sum(axis=1, keepdims=True)), [r[0] for r in kept])
+    bits = np.frombuffer(b"".join(row[1] for row in kept), np.uint8).reshape(len(kept), -1)
+    return fit(bits, [row[0] for row in kept])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -148,7 +155,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 kept = [i for i, c in enumerate(codes) if c is not None]
                 if not kept:
                     continue
-                values = kernel_rows([codes[i] for i in kept]) @ model.weights + model.offset
+                values = kernel_rows(presence([codes[i] for i in kept])) @ model.weights + model.offset
                 for i, best, value in zip(kept, values.argmax(axis=1), values.max(axis=1)):
                     names[start + i], scores[start + i] = model.languages[best], min(max(value, 0.0), 1.0)
             yield pa.RecordBatch.from_arrays(
