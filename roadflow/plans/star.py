@@ -174,21 +174,26 @@ dim_time AS (
                CASE WHEN regexp_full_match(trip_timestamp, '[0-9]{8}-[0-9]{4}')
                     THEN try_strptime(trip_timestamp, '%Y%m%d-%H%M') END AS p
         FROM (SELECT DISTINCT trip_timestamp FROM stg_trips_raw))),
-trip_data AS (
-  SELECT t.trip_timestamp, t.route, t.stt, t.acc_stt,
-         CASE WHEN t.stt > 300 THEN 'Long Trip' WHEN t.stt <= 300 THEN 'Short Trip' ELSE 'Unknown' END AS trip_type,
-         j1.junction_name AS junction_start, j2.junction_name AS junction_end
-  FROM stg_trips_raw t
-  LEFT JOIN dim_routes r ON t.route = r.route AND t.link = r.link AND t.direction = r.direction
-  LEFT JOIN dim_junctions j1 ON t.tcs1 = j1.junction_id
-  LEFT JOIN dim_junctions j2 ON t.tcs2 = j2.junction_id
-  WHERE t.stt IS NOT NULL),
+observed AS (
+  SELECT trip_timestamp, route, link, direction, tcs1, tcs2, stt > 300 AS is_long, count(*) AS rows_seen,
+         sum(stt) AS seconds, min(stt) AS fastest, max(stt) AS slowest, sum(acc_stt) AS accumulated
+  FROM stg_trips_raw WHERE stt IS NOT NULL GROUP BY ALL),
+link_entries AS (
+  SELECT route, link, direction, count(*) AS entries FROM dim_routes GROUP BY ALL),
+weighted AS (
+  SELECT observed.*, coalesce(entries, 1) AS times FROM observed LEFT JOIN link_entries USING (route, link, direction)),
 fact_trips AS (
-  SELECT dt.date, dt.time, td.route, CAST(count(*) AS BIGINT) AS trip_count,
-         avg(td.stt) AS avg_travel_time, max(td.stt) AS max_travel_time, min(td.stt) AS min_travel_time,
-         sum(td.acc_stt) AS total_accumulated_stt, td.trip_type, td.junction_start, td.junction_end
-  FROM trip_data td LEFT JOIN dim_time dt ON dt.trip_timestamp = td.trip_timestamp
-  GROUP BY dt.date, dt.time, td.route, td.trip_type, td.junction_start, td.junction_end)
+  SELECT "date", "time", route, CAST(sum(rows_seen * times) AS BIGINT) AS trip_count,
+         sum(seconds * times) / sum(rows_seen * times) AS avg_travel_time,
+         max(slowest) AS max_travel_time, min(fastest) AS min_travel_time,
+         sum(accumulated * times) AS total_accumulated_stt,
+         if(is_long, 'Long Trip', 'Short Trip') AS trip_type,
+         origin.junction_name AS junction_start, destination.junction_name AS junction_end
+  FROM weighted
+  LEFT JOIN dim_time USING (trip_timestamp)
+  LEFT JOIN dim_junctions AS origin ON origin.junction_id = tcs1
+  LEFT JOIN dim_junctions AS destination ON destination.junction_id = tcs2
+  GROUP BY ALL)
 """
 
 

@@ -27,6 +27,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path that streams the table's files, whether it is one file or a
+    folder. A stream accepts a single file only as the match of a pattern, so
+    this is one that fits the table's name alone."""
+    return join_path(tables_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared column types.
 

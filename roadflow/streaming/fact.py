@@ -31,10 +31,9 @@ def trips_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1)
     """``trips_raw`` of a tables folder read as a file stream, oldest file first."""
     return (
         spark.readStream.schema(schemas.TRIPS_RAW)
-        .option("pathGlobFilter", "trips_raw*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(tables_dir)
+        .parquet(T.stream_path(tables_dir, "trips_raw"))
     )
 
 

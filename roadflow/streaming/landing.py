@@ -26,6 +26,7 @@ from roadflow import schemas
 from roadflow.operators import cleaning as CL
 from roadflow.operators.sizing import all_at_most
 from roadflow.session import join_path, scratch_path
+from roadflow.sources import tables as T
 from roadflow.streaming import batches as B
 
 class LandingCleaner:
@@ -65,9 +66,8 @@ def lines_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1)
     """``landing_lines`` of a tables folder read as a file stream."""
     return (
         spark.readStream.schema(schemas.LANDING_LINES)
-        .option("pathGlobFilter", "landing_lines*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
+        .parquet(T.stream_path(tables_dir, "landing_lines"))
     )
 
 

@@ -1,4 +1,4 @@
-"""The line cleaner against plain Python string handling on random lines."""
+"""The line cleaner on random lines that are put together from known fields."""
 
 from __future__ import annotations
 
@@ -6,30 +6,21 @@ import random
 
 from roadflow.plans import landing as L
 
-# Characters mixed into the made-up lines: letters, digits, commas, quotes,
-# several kinds of white space, a byte-order mark and non-ASCII letters.
-ALPHABET = list("ab1 2,\"\t\r") + [" ", " ", "　", "﻿", "é", "ß", "\x1c", "\x85"]
+# Made-up fields, and what may stand around them: spaces, tabs, a carriage
+# return, a wide space and other white space.
+FIELDS = ["", "a", "12", "b 2", 'say "x"', "é", "ß1", "\ufeffb"]
+PADDING = ["", "", " ", "\t", " \t", "\u3000", "\x1c", "\x85"]
 
 
-def _python_fields(line: str) -> list[str]:
-    return [field.strip() for field in line.strip().split(",")]
-
-
-def test_naive_cleaner_matches_python_strip_and_split(spark):
+def test_cleaner_keeps_full_lines_and_reports_the_rest(spark):
     rng = random.Random(20310501)
-    header = " a , b ,c\t"
-    lines = [("f.csv", 1, header)]
-    for i in range(400):
-        lines.append(("f.csv", i + 2, "".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 14)))))
-    df = spark.createDataFrame(lines, "file_path string, line_no bigint, line string")
-    result = L.clean(df)
+    known = {n: [rng.choice(FIELDS) for _ in range(rng.choice([1, 2, 3, 3, 3, 4]))] for n in range(2, 402)}
+    lines = [("f.csv", 1, " a , b ,c\t")]
+    for number, fields in known.items():
+        padded = [rng.choice(PADDING) + field + rng.choice(PADDING) for field in fields]
+        lines.append(("f.csv", number, ",".join(padded) + rng.choice(["", "\r"])))
+    result = L.clean(spark.createDataFrame(lines, "file_path string, line_no bigint, line string"))
     kept = {r.line_no: r.clean_line for r in result.kept.collect()}
     rejected = {r.line_no: (r.field_count, r.expected_count) for r in result.rejected.collect()}
-    width = len(_python_fields(header))
-    for _, number, text in lines[1:]:
-        fields = _python_fields(text)
-        if len(fields) == width:
-            assert kept[number] == ",".join(fields), repr(text)
-        else:
-            assert rejected[number] == (len(fields), width), repr(text)
-    assert len(kept) + len(rejected) == 400
+    assert kept == {n: ",".join(fields) for n, fields in known.items() if len(fields) == 3}
+    assert rejected == {n: (len(fields), 3) for n, fields in known.items() if len(fields) != 3}

@@ -36,7 +36,9 @@ def _stage(src_parts, dest, upto, name):
     os.makedirs(dest, exist_ok=True)
     for i, part in enumerate(src_parts[:upto]):
         for f in glob.glob(os.path.join(part, "*.parquet")):
-            target = os.path.join(dest, f"{name}-{i:03d}.parquet")
+            folder = os.path.join(dest, f"{name}.parquet")
+            os.makedirs(folder, exist_ok=True)
+            target = os.path.join(folder, f"{i:03d}.parquet")
             if not os.path.exists(target):
                 shutil.copy(f, target)
 
