@@ -75,12 +75,20 @@ def coordinate_text(value: str | Column) -> Column:
     """A coordinate as plain decimal text: no exponent, no trailing zeros after
     the point and no point when whole (``715000``, ``730498.9``).
 
-    Spark converts a double to a decimal through its shortest decimal
-    representation, so ten places keep every digit a coordinate carries.
+    Every digit of the double's shortest text is kept; only the point moves to
+    where the exponent puts it. Text of a value that is not finite stays.
     """
-    text = _c(value).try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(text, r"(\.[0-9]*?)0+\z", "$1")
-    return F.regexp_replace(trimmed, r"\.\z", "")
+    number = _c(value).cast("double")
+    text = F.abs(number).cast("string")
+    mantissa = F.regexp_extract(text, r"\A[0-9.]+", 0)
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).try_cast("int"), F.lit(0))
+    point = F.instr(mantissa, ".") - 1 + exponent
+    digits = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), F.replace(mantissa, F.lit("."), F.lit("")))
+    point = F.greatest(point, F.lit(1))
+    digits = F.rpad(digits, F.greatest(F.length(digits), point), F.lit("0"))
+    plain = F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))
+    return F.when(mantissa == "", number.cast("string")).otherwise(
+        F.concat(F.when(number < 0, "-").otherwise(""), F.regexp_replace(plain, r"\.?0*\z", "")))
 
 
 def full_location(name: str | Column, x: str | Column, y: str | Column) -> Column:

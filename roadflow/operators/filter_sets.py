@@ -19,8 +19,8 @@ and the peak hour); a set with one route looks up that route only. The grid
 is bounded by routes x types x days x 24, whatever the number of
 observations, and the lookups grow with sets x routes.
 
-Travel-time sums are kept as exact decimals, so differences of running
-totals are exact.
+Travel-time sums are kept as decimals with 18 places, so differences of
+running totals are exact.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ from roadflow.session import checkpoint_dir
 ALL_TYPES = "All"
 HOURS = range(24)
 SUM_TYPE = "decimal(38,18)"
+# A travel time (600 seconds at most) times its copies: the widest types whose
+# product Spark still types with all 18 decimals.
+MEAN_TYPE, COPIES_TYPE = "decimal(21,18)", "decimal(16,0)"
 MEASURES = ("n", "s", "c", "v")  # rows, sum of avg_travel_time, its count, summed trip_count
 
 
@@ -52,7 +55,7 @@ def cells(frame: DataFrame) -> DataFrame:
     w = copies(frame)
     finest = frame.groupBy("route", "trip_type", "date", "hour").agg(
         F.sum(w).alias("n"),
-        F.sum(att.cast(SUM_TYPE) * w).alias("s"),
+        F.sum(att.cast(MEAN_TYPE) * w.cast(COPIES_TYPE)).alias("s"),
         F.sum(F.when(att.isNotNull(), w)).alias("c"),
         F.sum(F.col("trip_count") * w).alias("v"),
     )
@@ -160,6 +163,12 @@ def _scopes(bounds: DataFrame, cube: DataFrame, per_route: bool) -> DataFrame:
     return chosen.select("set_id", "tkey", "lo_di", "hi_di", "h_lo", "h_hi", "all_routes", "route_key")
 
 
+def _signed_sum(measure: str) -> Column:
+    """Sum of a measure by ``sign``. Multiplying by the sign would cost a
+    decimal its last places."""
+    return F.sum(F.when(F.col("sign") > 0, F.col(measure)).otherwise(-F.col(measure)))
+
+
 def rectangle_sums(bounds: DataFrame, cube: DataFrame, per_route: bool) -> DataFrame:
     """Per (set, scope): the four measures over the set's days x hours, from
     four signed corners of the two-way running totals."""
@@ -178,7 +187,7 @@ def rectangle_sums(bounds: DataFrame, cube: DataFrame, per_route: bool) -> DataF
                                       *[f"p_{m}" for m in MEASURES]),
                           ["all_routes", "route_key", "tkey", "di", "hour"], "inner")
     return joined.groupBy("set_id", F.col("route_key").alias("route")).agg(
-        *[F.sum(F.col("sign") * F.col(f"p_{m}")).alias(m) for m in MEASURES]
+        *[_signed_sum(f"p_{m}").alias(m) for m in MEASURES]
     )
 
 
@@ -198,7 +207,7 @@ def hour_sums(bounds: DataFrame, cube: DataFrame) -> DataFrame:
                                    *[f"c_{m}" for m in MEASURES]),
                        ["all_routes", "route_key", "tkey", "di", "hour"], "inner")
     return joined.groupBy("set_id", "hour").agg(
-        *[F.sum(F.col("sign") * F.col(f"c_{m}")).alias(m) for m in MEASURES]
+        *[_signed_sum(f"c_{m}").alias(m) for m in MEASURES]
     )
 
 

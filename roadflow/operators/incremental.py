@@ -11,10 +11,14 @@ observation's stamp is, it lands in its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.fact import FACT_COLUMNS, FACT_GRAIN, enriched_trips, grouped_trips
+from roadflow.session import join_path
+from roadflow.sources import storage
 
 STATE_COLUMNS = (*FACT_GRAIN, "trip_count", "stt_sum", "max_travel_time", "min_travel_time",
                  "total_accumulated_stt")
@@ -66,63 +70,65 @@ def state_to_fact(state: DataFrame) -> DataFrame:
     )
 
 
-# Partition key of the stored state: the fact date, or this text for undated rows.
-UNDATED = "undated"
-PARTITION = "day"
-BATCH = "last_batch"
-STORE_SCHEMA = STATE_SCHEMA + f", {BATCH} bigint, {PARTITION} string"
+# A stored state is a folder of runs, ``run-<level>-<first>-<last>``: the partial
+# states of the batches from ``first`` to ``last``. So many runs of one level
+# are merged into one of the next.
+FOLD = 8
+RUN_NAME = re.compile(r"run-(\d+)-(\d+)-(\d+)")
 
 
-def _read(spark, location: str) -> DataFrame:
-    """The store read with its schema, so the day folders stay text."""
-    return spark.read.schema(STORE_SCHEMA).parquet(location)
+def current_runs(spark: SparkSession, location: str) -> list[tuple[int, int, int, str]]:
+    """(level, first batch, last batch, path) of the committed runs that make
+    up the state. Runs merged into a committed one of a higher level are out."""
+    named = [(name, RUN_NAME.fullmatch(name)) for name in storage.list_files(spark, location)]
+    runs = []
+    for level, first, last, name in sorted(
+            ((*map(int, found.groups()), name) for name, found in named if found), reverse=True):
+        if not covered(runs, first, last):
+            path = storage.current_version(spark, join_path(location, name))
+            if path is not None:
+                runs.append((level, first, last, path))
+    return runs
 
 
-def merge_into_store(partial: DataFrame, location: str, batch_id: int) -> int:
-    """Merge a partial state into the state stored at ``location``,
-    rewriting only the days the batch touches.
+def covered(runs: list[tuple[int, int, int, str]], first: int, last: int) -> bool:
+    return any(run[1] <= first and last <= run[2] for run in runs)
 
-    The store is Parquet partitioned by day; Spark's dynamic partition
-    overwrite replaces exactly the partitions written. Each partition keeps
-    the id of the last batch merged into it, so replaying a batch after a
-    failure skips the days it had already reached and merges the rest.
-    The merged days are checkpointed before the write, so the write never
-    reads the partitions it replaces. Returns the number of days rewritten.
-    """
-    from roadflow.session import checkpoint_dir
-    from roadflow.sources import storage
 
+def merge_into_store(partial: DataFrame, location: str, batch_id: int) -> bool:
+    """Add a batch's partial state to the state stored at ``location``.
+
+    The batch becomes a run of its own, which counts only once its write is
+    committed, and nothing stored before is touched: a job stopped at any
+    point loses nothing, and the batch can be replayed. A batch that is
+    already there is skipped (False). Ids must rise from batch to batch. Runs
+    are merged level by level, so that a state of n batches has about
+    ``FOLD`` * log(n) runs and each row is rewritten log(n) times.
+    """
     spark = partial.sparkSession
-    keyed = partial.withColumn(PARTITION, F.coalesce(F.col("date"), F.lit(UNDATED)))
-    days = keyed.select(PARTITION).distinct()
-    if storage.path_exists(spark, location):
-        stored = _read(spark, location)
-        reached = stored.join(F.broadcast(days), PARTITION, "left_semi").groupBy(PARTITION).agg(
-            F.max(BATCH).alias("reached")
-        )
-        todo = days.join(reached, PARTITION, "left").where(
-            F.col("reached").isNull() | (F.col("reached") < batch_id)
-        ).select(PARTITION)
-        old = stored.join(F.broadcast(todo), PARTITION, "left_semi").drop(BATCH)
-        new = keyed.join(F.broadcast(todo), PARTITION, "left_semi")
-        merged = merge_states(old.drop(PARTITION), new.drop(PARTITION))
-    else:
-        merged = merge_states(keyed.drop(PARTITION))
-    checkpoint_dir(spark)
-    out = merged.select(
-        *STATE_COLUMNS, F.coalesce(F.col("date"), F.lit(UNDATED)).alias(PARTITION),
-        F.lit(batch_id).cast("bigint").alias(BATCH),
-    ).checkpoint()
-    rewritten = out.select(PARTITION).distinct().count()
-    if rewritten:
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(location)
-    return rewritten
-
-
-def read_store(spark, location: str) -> DataFrame | None:
-    """The stored state (without its bookkeeping columns), or None."""
-    from roadflow.sources import storage
-
-    if not storage.path_exists(spark, location):
-        return None
-    return _read(spark, location).select(*STATE_COLUMNS)
+    runs = current_runs(spark, location)
+    added = not covered(runs, batch_id, batch_id)
+    if added:
+        storage.publish(partial.select(*STATE_COLUMNS), _run_location(location, 0, batch_id, batch_id))
+        runs = current_runs(spark, location)
+    level = 0
+    while len(full := [run for run in runs if run[0] == level]) >= FOLD:
+        level += 1
+        merged = merge_states(*[_read_run(spark, run[3]) for run in full])
+        storage.publish(merged, _run_location(location, level, min(r[1] for r in full), max(r[2] for r in full)))
+        runs = current_runs(spark, location)
+    return added
+
+
+def _run_location(location: str, level: int, first: int, last: int) -> str:
+    return join_path(location, f"run-{level}-{first}-{last}")
+
+
+def _read_run(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
+
+
+def read_store(spark: SparkSession, location: str) -> DataFrame | None:
+    """The stored state, its runs merged, or None if there is none."""
+    runs = current_runs(spark, location)
+    return merge_states(*[_read_run(spark, run[3]) for run in runs]) if runs else None

@@ -3,12 +3,11 @@ observations arrive as a stream.
 
 Each micro-batch is staged, enriched with the fixed route and junction
 dimensions (broadcast after a size check) and aggregated into a partial fact
-state, which is merged into the stored state partitioned by day: only the
-days the batch touches are rewritten (dynamic partition overwrite). Each day
-records the last batch merged into it, so a batch replayed after a restart
-skips the days it had already reached, and Spark's checkpoint makes the
-source resume after the last committed batch. No watermark is used: every
-observation counts, however late its stamp.
+state, which is added to the stored state under the batch's id. A batch
+replayed after a restart is skipped if its state was committed and written
+anew if not, and Spark's checkpoint makes the source resume after the last
+committed batch. No watermark is used: every observation counts, however late
+its stamp.
 """
 
 from __future__ import annotations

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadflow.operators import incremental as INC
 from roadflow.plans import checks as K
 from roadflow.plans import dashboard as D
 from roadflow.plans import landing as L
@@ -99,31 +101,41 @@ def test_incremental_merge_equals_rebuild(spark, sf_small, scratch):
     trips = T.trips_raw(spark, sf_small).withColumn("_h", F.xxhash64("timestamp", "route", "stt"))
     first, second = trips.where("_h >= 0").drop("_h"), trips.where("_h < 0").drop("_h")
     location = scratch + "/merge-state"
-    merge_observations(spark, sf_small, first, location)
-    merged = merge_observations(spark, sf_small, second, location)
+    merge_observations(spark, sf_small, first, location, batch_id=0)
+    merged = merge_observations(spark, sf_small, second, location, batch_id=1)
     assert_same_rows(spark_rows(merged), spark_rows(S.star(spark, sf_small).fact), rel=1e-9)
 
 
-def test_store_replay_skips_days_already_merged(spark, sf_small, scratch):
-    from roadflow.operators import dimensions as Dm
-    from roadflow.operators import incremental as INC
-    from roadflow.operators import staging as St
-
-    location = scratch + "/store-replay"
-    routes, junctions = T.routes(spark, sf_small), T.junctions(spark, sf_small)
-    dim_routes = Dm.dim_routes(St.stg_routes(routes))
-    dim_junctions = Dm.dim_junctions(St.stg_junctions(junctions))
-    trips = T.trips_raw(spark, sf_small)
-
-    def partial(rows):
-        return INC.partial_state(St.stg_trips(rows), dim_routes, dim_junctions)
-
-    early = trips.where("timestamp < '20310515'")
-    late = trips.where("timestamp >= '20310515' OR timestamp IS NULL")
-    INC.merge_into_store(partial(early), location, 0)
-    INC.merge_into_store(partial(late), location, 1)
-    before = spark_rows(INC.state_to_fact(INC.read_store(spark, location)))
-    # Replaying batch 1 after it was fully merged rewrites nothing.
-    assert INC.merge_into_store(partial(late), location, 1) == 0
-    assert_same_rows(spark_rows(INC.state_to_fact(INC.read_store(spark, location))), before)
-    assert_same_rows(before, spark_rows(S.star(spark, sf_small).fact), rel=1e-9)
+def _state_rows(spark, *rows):
+    """Made-up partial states: (route, trips, travel time of each)."""
+    return spark.createDataFrame(
+        [(None, None, route, "Short Trip", "a", "b", n, n * stt, stt, stt, None) for route, n, stt in rows],
+        INC.STATE_SCHEMA)
+
+
+def test_merge_stopped_inside_its_write_loses_and_doubles_nothing(spark, scratch):
+    location = scratch + "/stopped"
+    INC.merge_into_store(_state_rows(spark, (1, 2, 10.0), (2, 1, 5.0)), location, 0)
+    new = _state_rows(spark, (1, 1, 40.0), (3, 4, 7.0)).repartition(2, "route")
+    failing = new.withColumn("trip_count", F.when(F.col("route") == 3, F.raise_error(F.lit("stopped")).cast("bigint"))
+                             .otherwise(F.col("trip_count")))
+    with pytest.raises(Exception, match="stopped"):
+        INC.merge_into_store(failing, location, 1)
+    before = {r.route: r.trip_count for r in INC.read_store(spark, location).collect()}
+    assert before == {1: 2, 2: 1}
+    assert INC.merge_into_store(new, location, 1)
+    assert not INC.merge_into_store(new, location, 1)
+    fact = INC.state_to_fact(INC.read_store(spark, location)).collect()
+    assert {r.route: (r.trip_count, r.avg_travel_time) for r in fact} == {1: (3, 20.0), 2: (1, 5.0), 3: (4, 7.0)}
+
+
+def test_many_batches_are_folded_into_few_runs(spark, scratch):
+    location = scratch + "/folded"
+    batches = INC.FOLD * 2 + 1
+    for batch in range(batches):
+        INC.merge_into_store(_state_rows(spark, (1, 1, float(batch))), location, batch)
+    assert not INC.merge_into_store(_state_rows(spark, (1, 1, 0.0)), location, 3)
+    assert [run[:3] for run in INC.current_runs(spark, location)] == [
+        (1, INC.FOLD, 2 * INC.FOLD - 1), (1, 0, INC.FOLD - 1), (0, 2 * INC.FOLD, 2 * INC.FOLD)]
+    [row] = INC.read_store(spark, location).collect()
+    assert (row.trip_count, row.stt_sum, row.max_travel_time) == (batches, sum(range(batches)), batches - 1)
