@@ -54,6 +54,14 @@ def hourly_volume(sel: DataFrame) -> DataFrame:
     return sel.groupBy("hour").agg(_volume(sel).alias("trip_count"))
 
 
+def peak_hour_by_route(sel: DataFrame) -> DataFrame:
+    """Per route, the hour with the largest summed trip_count (the earliest on a tie) and that sum."""
+    hours = sel.where(F.col("route").isNotNull()).groupBy("route", "hour").agg(_volume(sel).alias("trip_count"))
+    peak = F.max_by(F.struct("hour", "trip_count"), F.struct("trip_count", -F.col("hour")))
+    return hours.groupBy("route").agg(peak.alias("p")).select(
+        "route", F.col("p.hour").alias("peak_hour"), "p.trip_count")
+
+
 def weekday_volume(sel: DataFrame) -> DataFrame:
     """Summed ``trip_count`` per weekday: always seven rows, Monday first,
     0 for a weekday without rows."""

@@ -85,6 +85,10 @@ def hourly_volume(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     return C.hourly_volume(compact_selection(spark, tables_dir, **filters))
 
 
+def peak_hour_by_route(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return C.peak_hour_by_route(compact_selection(spark, tables_dir, **filters))
+
+
 def weekday_volume(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     return C.weekday_volume(compact_selection(spark, tables_dir, **filters))
 
@@ -216,6 +220,11 @@ ANALYSIS_FRAME_SQL = _w("SELECT * FROM analysis_frame")
 FILTERED_SELECTION_SQL = _w("SELECT * FROM sel")
 DASHBOARD_KPIS_SQL = _kpi_sql("sel")
 KPIS_WITHOUT_FAN_OUT_SQL = _kpi_sql("plain_sel")
+PEAK_HOUR_BY_ROUTE_SQL = _w("""
+SELECT route, hour AS peak_hour, CAST(volume AS BIGINT) AS trip_count
+FROM (SELECT route, hour, sum(trip_count) AS volume FROM sel WHERE route IS NOT NULL GROUP BY route, hour)
+QUALIFY row_number() OVER (PARTITION BY route ORDER BY volume DESC, hour) = 1
+""")
 WEIGHTED_KPIS_SQL = _w("""
 SELECT CAST(coalesce(sum(trip_count), 0) AS BIGINT) AS total_trips,
        sum(avg_travel_time * trip_count) / sum(trip_count) AS average_travel_time,

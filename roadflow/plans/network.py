@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import approx as AP
 from roadflow.operators import graph as G
+from roadflow.operators import profiles as PR
 from roadflow.operators import staging as ST
 from roadflow.plans.dashboard import compact_selection
-from roadflow.plans.star import star
+from roadflow.plans.star import STG_TRIPS_SQL, star
 from roadflow.sources import tables as T
 
 
@@ -18,6 +19,11 @@ def approx_travel_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return AP.travel_time_quantiles(ST.stg_trips(T.trips_raw(spark, tables_dir)))
 
 
+def route_link_travel_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route link, direction and hour: exact mean and 90th percentile of stt."""
+    return PR.link_profile(ST.stg_trips(T.trips_raw(spark, tables_dir)))
+
+
 def approx_observed_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route: approximate number of distinct valid minutes observed."""
     return AP.observed_minutes(T.trips_raw(spark, tables_dir))
@@ -40,3 +46,13 @@ def shortest_travel_times(spark: SparkSession, tables_dir: str, source: int | No
     edges = G.travel_edges(ST.stg_trips(T.trips_raw(spark, tables_dir)))
     start = source if source is not None else edges.agg(F.min("src")).first()[0]
     return G.shortest_times(edges, start)
+
+
+ROUTE_LINK_TRAVEL_TIME_PROFILE_SQL = f"""
+SELECT route, link, direction, CAST(substr(trip_timestamp, 10, 2) AS INTEGER) AS hour, count(*) AS observations,
+       avg(stt) AS mean_stt, quantile_disc(stt, 0.9) AS p90_stt
+FROM ({STG_TRIPS_SQL})
+WHERE regexp_full_match(trip_timestamp, '[0-9]{{8}}-[0-9]{{4}}') AND try_strptime(trip_timestamp, '%Y%m%d-%H%M') IS NOT NULL
+  AND route IS NOT NULL AND link IS NOT NULL AND direction IS NOT NULL AND stt IS NOT NULL
+GROUP BY ALL
+"""

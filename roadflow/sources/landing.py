@@ -19,13 +19,14 @@ file is written by many tasks in parallel.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.cleaning import cleaned_file_name
 from roadflow.operators.sizing import all_at_most, maybe_broadcast
-from roadflow.session import checkpoint_dir
+from roadflow.session import checkpoint_dir, join_path
 from roadflow.sources import storage
 
 # Lines per part file of a cleaned copy.
@@ -109,14 +110,23 @@ def publish_cleaned_files(kept: DataFrame, header_rows: DataFrame, location: str
     """Publish the cleaned copies under ``location`` (atomically, as one
     version). Each (copy, chunk) is written by exactly one task, sorted by
     line number, so every part file starts with its header."""
+    spark = kept.sparkSession
     rows = cleaned_rows(kept, header_rows, chunk_lines, broadcast_headers)
     ordered = rows.repartition("cleaned_file", "chunk").sortWithinPartitions("cleaned_file", "chunk", "line_no")
+
+    def name_copies(version: str) -> None:
+        for written in storage.list_files(spark, version):
+            if not written.startswith("cleaned_file="):
+                continue
+            copy = join_path(version, unquote(written.removeprefix("cleaned_file=")))
+            for chunk in storage.list_files(spark, join_path(version, written)):
+                for part in storage.list_files(spark, join_path(version, written, chunk)):
+                    storage.move_into(spark, join_path(version, written, chunk, part),
+                                      join_path(copy, f"part-{int(chunk.removeprefix('chunk=')):06d}.csv"))
+                storage.remove_empty(spark, join_path(version, written, chunk))
+            storage.remove_empty(spark, join_path(version, written))
+
     return storage.publish(
         ordered.select("cleaned_file", "chunk", "value"), location,
-        partition_by=["cleaned_file", "chunk"], fmt="text",
+        partition_by=["cleaned_file", "chunk"], fmt="text", arrange=name_copies,
     )
-
-
-def read_cleaned_file(spark: SparkSession, version_path: str, cleaned_file: str) -> DataFrame:
-    """The lines of one published cleaned copy, header lines included, as text."""
-    return spark.read.text(version_path).where(F.col("cleaned_file") == cleaned_file)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -58,9 +59,11 @@ def current_version(spark: SparkSession, location: str) -> str | None:
 
 
 def publish(df: DataFrame, location: str, partition_by: list[str] | None = None,
-            fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+            fmt: str = "parquet", options: dict[str, str] | None = None,
+            arrange: Callable[[str], None] | None = None) -> str:
     """Write ``df`` as the new content of the table at ``location`` and make
-    it visible atomically. Returns the version path."""
+    it visible atomically. ``arrange`` may move files of the new version before
+    it becomes visible. Returns the version path."""
     spark = df.sparkSession
     version = _new_version_id()
     target = join_path(location, f"v-{version}")
@@ -70,6 +73,8 @@ def publish(df: DataFrame, location: str, partition_by: list[str] | None = None,
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(target)
+    if arrange is not None:
+        arrange(target)
     fs, marker = _fs(spark, join_path(location, COMMITS, version))
     stream = fs.create(marker, False)
     stream.write(bytearray(f"v-{version}\n", "utf-8"))
@@ -114,6 +119,20 @@ def rename_file(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to ``target``, making the folders that it needs."""
+    fs, folder = _fs(spark, target.rsplit("/", 1)[0])
+    fs.mkdirs(folder)
+    if not rename_file(spark, source, target):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def remove_empty(spark: SparkSession, folder: str) -> None:
+    """Remove a folder; one that still holds something raises an error."""
+    fs, jpath = _fs(spark, folder)
+    fs.delete(jpath, False)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` fully qualified with its file-system scheme, as a URI string
     (the form Spark reports in ``_metadata.file_path``)."""

@@ -17,6 +17,7 @@ CASES = [
     (D.date_bounds, D.DATE_BOUNDS_SQL),
     (D.hourly_travel_time, D.HOURLY_TRAVEL_TIME_SQL),
     (D.hourly_volume, D.HOURLY_VOLUME_SQL),
+    (D.peak_hour_by_route, D.PEAK_HOUR_BY_ROUTE_SQL),
     (D.weekday_volume, D.WEEKDAY_VOLUME_SQL),
     (D.travel_time_histogram, D.TRAVEL_TIME_HISTOGRAM_SQL),
     (D.junction_pair_counts, D.JUNCTION_PAIR_COUNTS_SQL),

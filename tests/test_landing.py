@@ -78,11 +78,13 @@ def test_cleaned_copies_start_with_header(spark, scratch):
     from roadflow.sources import landing as LD
     location = scratch + "/cleaned-copies"
     version = LD.publish_cleaned_files(result.kept, result.headers, location, chunk_lines=3)
-    text = spark.read.text(version)
-    names = {r.cleaned_file for r in text.select("cleaned_file").distinct().collect()}
-    assert names == {"landing/x/a_cleaned.csv", "landing/sub/b_cleaned.csv", "landing/sub/empty_cleaned.csv"}
-    back = spark.read.csv(version + "/cleaned_file=landing%2Fx%2Fa_cleaned.csv", header=True)
-    assert back.count() == 6
+    assert storage.list_files(spark, version) == ["_SUCCESS", "landing"]
+    assert storage.list_files(spark, version + "/landing/sub") == ["b_cleaned.csv", "empty_cleaned.csv"]
+    back = spark.read.csv(version + "/landing/x/a_cleaned.csv", header=True, quote="")
+    assert back.columns == ["a", "b", "c"]
+    kept = [r.clean_line for r in result.kept.where("file_path = 'landing/x/a.csv'").orderBy("line_no").collect()]
+    assert sorted(",".join(value or "" for value in row) for row in back.collect()) == sorted(kept)
+    assert spark.read.csv(version + "/landing/sub/empty_cleaned.csv", header=True).columns == ["only", "header"]
     assert storage.current_version(spark, location) == version
 
 
