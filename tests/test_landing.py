@@ -112,5 +112,5 @@ def test_load_raw_tables_reports_each_table(spark, odd_dir):
     rows = {r.table_name: r for r in L.load_raw_tables(spark, odd_dir).collect()}
     assert set(rows) == {"trips_raw", "routes", "junctions"}
     kept = spark_rows(L.clean_landing_files(spark, odd_dir, publish=False).where("file_path like 'landing/trips/%'"))
-    if rows["trips_raw"].status == "loaded":
-        assert rows["trips_raw"].rows_loaded == len(kept)
+    assert {row.status for row in rows.values()} == {"loaded"}
+    assert rows["trips_raw"].rows_loaded == len(kept)

@@ -32,7 +32,7 @@ def test_full_refresh_twice_and_after_a_stop(spark, odd_dir, scratch):
     root = scratch + "/refresh"
     first = sorted(spark_rows(R.full_refresh(spark, odd_dir, root=root)))
     statuses = {name: status for name, _, status in first}
-    assert set(statuses.values()) <= {"loaded", "built", "failed", "skipped"}
+    assert sorted(statuses.values()) == ["built"] * 7 + ["loaded"] * 3
     assert len(first) == 10
 
     class Stop(Exception):
