@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 Each task replays the vocabulary's merges over the distinct words of the
-texts it holds, not text by text. An inverted index leads from a pair's rank
+texts it holds, each word once, not text by text. An inverted index leads from a pair's rank
 to every place where the pair stands; ranks are taken in ascending order, all
 places of a rank are merged at once, and only the pairs beside them are
 looked up anew. The texts are then spelled with their words' ids. No row is
@@ -14,6 +14,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bytes of text whose distinct words are merged together.
 BLOCK_BYTES = 4_000_000
+# Bytes of distinct words whose ids a task keeps for its next blocks.
+REMEMBERED_BYTES = 8_000_000
 
 NO_RANK = np.int32(2**31 - 1)
 
@@ -164,19 +167,41 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary, pattern: regex.Pattern) -> list[np.ndarray]:
-    """Token ids of each text, by merging the texts' distinct words once."""
-    numbers = Numbers()
-    spelled = [np.array(list(map(numbers.__getitem__, pattern.findall(text))), dtype=np.int64) for text in texts]
-    words = [word.encode("utf-8", "surrogatepass") for word in numbers]
-    known = np.fromiter((vocabulary.ranks.get(word, -1) for word in words), np.int32, len(words))
-    rest = np.flatnonzero(known < 0)
-    merged, merged_counts = merge_words([words[i] for i in rest], vocabulary)
-    ids = np.concatenate((known, merged))
-    starts, counts = np.arange(len(words)), np.ones(len(words), dtype=np.int64)
-    starts[rest] = len(words) + np.cumsum(merged_counts) - merged_counts
-    counts[rest] = merged_counts
-    return [ids[spread(starts[at], counts[at])] for at in spelled]
+class Encoder:
+    """Encodes block after block of texts, merging only words that no earlier
+    block of the task held."""
+
+    def __init__(self, vocabulary: Vocabulary, pattern: regex.Pattern):
+        self.vocabulary, self.pattern = vocabulary, pattern
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.word_bytes = Numbers(), 0
+        self.ids = np.zeros(0, np.int32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the ids of newly numbered words, in the order of their numbers."""
+        known = np.fromiter((self.vocabulary.ranks.get(word, -1) for word in words), np.int32, len(words))
+        rest = np.flatnonzero(known < 0)
+        merged, merged_counts = merge_words([words[i] for i in rest], self.vocabulary)
+        starts, counts = np.arange(len(words)), np.ones(len(words), dtype=np.int64)
+        starts[rest] = len(words) + np.cumsum(merged_counts) - merged_counts
+        counts[rest] = merged_counts
+        self.starts = np.concatenate((self.starts, len(self.ids) + starts))
+        self.counts = np.concatenate((self.counts, counts))
+        self.ids = np.concatenate((self.ids, known, merged))
+        self.word_bytes += sum(map(len, words))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        if self.word_bytes > REMEMBERED_BYTES:
+            self._forget()
+        before = len(self.numbers)
+        spelled = [np.array(list(map(self.numbers.__getitem__, self.pattern.findall(text))), dtype=np.int64)
+                   for text in texts]
+        self._learn([word.encode("utf-8", "surrogatepass") for word in islice(self.numbers, before, None)])
+        return [self.ids[spread(self.starts[at], self.counts[at])] for at in spelled]
 
 
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
@@ -192,9 +217,9 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, pattern = Vocabulary(parse_ranks(content)), regex.compile(SPLIT_PATTERN)
+        encoder = Encoder(Vocabulary(parse_ranks(content)), regex.compile(SPLIT_PATTERN))
         for block in (block for batch in batches for block in text_blocks(batch, at, BLOCK_BYTES)):
-            ids = encode_texts([text or "" for text in block.column(at).to_pylist()], vocabulary, pattern)
+            ids = encoder.encode([text or "" for text in block.column(at).to_pylist()])
             packed = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [*block.columns, packed, pa.array(map(len, ids), pa.int64())],

@@ -8,6 +8,7 @@ import math
 from collections import Counter
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs):
         assert row.n_tokens == len(ids) and bytes(row.decoded).decode() == (row.text or "")
 
 
+@pytest.mark.parametrize("remembered", [0, 8_000_000])
+def test_words_of_earlier_blocks_are_encoded_alike(monkeypatch, remembered):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", remembered)
+    ranks = bpe.parse_ranks(bpe.read_ranks(bpe.multilingual_ranks()))
+    wanted = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={}, mergeable_ranks=ranks)
+    encoder = bpe.Encoder(bpe.Vocabulary(ranks), regex.compile(bpe.SPLIT_PATTERN))
+    texts = [text or "" for text in TEXTS]
+    for block in (texts[:6], [], texts[4:], texts, [""]):
+        assert [ids.tolist() for ids in encoder.encode(block)] == [wanted.encode_ordinary(text) for text in block]
+
+
 def test_a_line_stays_in_its_first_document_only(docs):
     def key(line):
         return line.strip(" \t\n\x0b\x0c\r").lower()
