@@ -380,9 +380,16 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
     return results
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    """Compute every dashboard result in one run; one row per result with its
-    row count."""
-    results = dashboard_results(spark, tables_dir, **filters)
-    rows = [(name, df.count()) for name, df in results.items()]
-    return spark.createDataFrame(rows, "result_name string, row_count bigint")
+def dashboard_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, **filters) -> DataFrame:
+    """Compute every dashboard result in one run and publish each as the table
+    ``refresh_<result name>``; one row per result with its stored row count."""
+    from roadflow.sources import storage
+
+    counts = []
+    for name, result in dashboard_results(spark, tables_dir, **filters).items():
+        if name != "export":  # stored already, as its file
+            location = storage.table_location(spark, f"refresh_{name}", root)
+            storage.publish(result, location)
+            result = storage.read_current(spark, location)
+        counts.append((name, result.count()))
+    return spark.createDataFrame(counts, "result_name string, row_count bigint")

@@ -53,16 +53,29 @@ def clean(lines: DataFrame, quote_aware: bool = False) -> Cleaned:
                    CL.header_summary(lines, header_rows, classified), small)
 
 
+def publish_cleaned(cleaned: Cleaned, location: str) -> None:
+    """Write the cleaned copy of every landed file as one new version."""
+    LD.publish_cleaned_files(cleaned.kept, cleaned.headers, location, broadcast_headers=cleaned.broadcast_headers)
+
+
 def clean_landing_files(spark: SparkSession, tables_dir: str, publish: bool = True) -> DataFrame:
     """Kept lines of every landed file, stripped and re-joined; with
     ``publish`` the cleaned copies are written as one new version."""
     result = clean(T.landing_lines(spark, tables_dir))
     if publish:
-        location = storage.table_location(spark, "cleaned_landing")
-        LD.publish_cleaned_files(result.kept, result.headers, location, broadcast_headers=result.broadcast_headers)
+        publish_cleaned(result, storage.table_location(spark, "cleaned_landing"))
     return result.kept
 
 
+def clean_landing_folder(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Clean every CSV file below a landing folder and publish the copies at
+    ``location`` (default: the table ``cleaned_landing``). Returns per file its
+    header and how many lines were kept and rejected."""
+    result = clean(LD.scan_landing(spark, folder))
+    publish_cleaned(result, location or storage.table_location(spark, "cleaned_landing"))
+    return result.summary
+
+
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines rejected for a field count that differs from the header's."""
     return clean(T.landing_lines(spark, tables_dir)).rejected

@@ -20,7 +20,6 @@ works for local paths and for any cluster file system.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 
@@ -42,8 +41,11 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return join_path(root or warehouse_dir(spark), "roadflow", name)
 
 
-def _new_version_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:10]}"
+def _next_version_id(last: str | None) -> str:
+    """An id that sorts after the committed version at ``last``, whatever the
+    clock says."""
+    number = int(last.rsplit("/v-", 1)[1].split("-")[0]) + 1 if last else 1
+    return f"{number:020d}-{uuid.uuid4().hex[:10]}"
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
@@ -65,7 +67,7 @@ def publish(df: DataFrame, location: str, partition_by: list[str] | None = None,
     it visible atomically. ``arrange`` may move files of the new version before
     it becomes visible. Returns the version path."""
     spark = df.sparkSession
-    version = _new_version_id()
+    version = _next_version_id(current_version(spark, location))
     target = join_path(location, f"v-{version}")
     writer: DataFrameWriter = df.write.mode("errorifexists").format(fmt)
     if partition_by:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from roadflow.plans import dashboard as D
 from roadflow.plans import network as N
 from roadflow.plans import published as P
+from roadflow.sources import storage
 from tests.compare import check_against_sql
 
 
@@ -22,5 +23,15 @@ def test_results_come_from_the_published_tables(spark, sf_small, scratch):
     assert cells["dashboard_kpis", "", "total_trips"] == D.dashboard_kpis(spark, sf_small).first().total_trips
 
 
+def test_a_refresh_stores_every_result(spark, sf_small, scratch):
+    root = scratch + "/refreshed"
+    counts = {r.result_name: r.row_count for r in D.dashboard_refresh(spark, sf_small, root=root, route=46).collect()}
+    stored = {name: storage.read_current(spark, storage.table_location(spark, f"refresh_{name}", root))
+              for name in counts if name != "export"}
+    assert len(stored) == 12 and all(counts[name] == result.count() for name, result in stored.items())
+    for name, single in (("kpis", D.dashboard_kpis), ("hourly_volume", D.hourly_volume), ("slowest_routes", D.slowest_routes)):
+        assert sorted(map(str, stored[name].collect())) == sorted(map(str, single(spark, sf_small, route=46).collect()))
+
+
 def test_link_profile_matches_sql(spark, odd_dir):
     check_against_sql(N.route_link_travel_time_profile(spark, odd_dir), odd_dir, N.ROUTE_LINK_TRAVEL_TIME_PROFILE_SQL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from roadflow.plans import landing as L
+from roadflow.sources import storage
 from roadflow.sources.landing import scan_landing
 
 
@@ -39,3 +40,16 @@ def test_scan_numbers_lines_across_splits(spark, scratch):
     summary = {r.file_path: (r.header, r.data_lines, r.kept_lines) for r in result.summary.collect()}
     assert summary["landing/routes.csv"] == ("route,link,wkt", 2, 1)
     assert summary["landing/trips/2031-05/part-1.csv"] == ("timestamp,route,link", 3000, 3000)
+
+
+def test_a_landing_folder_becomes_cleaned_copies(spark, scratch):
+    root, location = os.path.join(scratch, "folder", "landing"), os.path.join(scratch, "folder", "cleaned")
+    # Made-up landed file with one line too short.
+    _write(os.path.join(root, "trips", "may.csv"), ["a, b", " 1 ,2", "3", "4,5"])
+    for run in range(2):
+        found = L.clean_landing_folder(spark, root, location).collect()
+        assert [(r.file_path, r.header, r.kept_lines, r.rejected_lines) for r in found] == [
+            ("landing/trips/may.csv", "a,b", 2, 1)]
+        copy = storage.current_version(spark, location) + "/landing/trips/may_cleaned.csv"
+        assert sorted(map(tuple, spark.read.csv(copy, header=True).collect())) == [("1", "2"), ("4", "5")]
+        assert os.path.basename(storage.current_version(spark, location)).startswith(f"v-{run + 1:020d}-")
