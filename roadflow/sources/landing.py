@@ -35,7 +35,8 @@ CHUNK_LINES = 1_000_000
 
 def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder`` as (file_path, line_no, line),
-    ``file_path`` relative to ``folder``'s parent and ``line_no`` from 1.
+    ``file_path`` relative to ``folder``'s parent and ``line_no`` from 1. A file
+    that cannot be read fails the scan.
 
     The scan is checkpointed before numbering: the per-split positions depend
     on how the files were split, so both numbering passes must see the same
@@ -43,7 +44,6 @@ def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("ignoreCorruptFiles", "true")
         .option("lineSep", "\n")
         .text(folder)
         .select(

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from roadflow.plans import landing as L
 from roadflow.sources import storage
 from roadflow.sources.landing import scan_landing
@@ -53,3 +56,12 @@ def test_a_landing_folder_becomes_cleaned_copies(spark, scratch):
         copy = storage.current_version(spark, location) + "/landing/trips/may_cleaned.csv"
         assert sorted(map(tuple, spark.read.csv(copy, header=True).collect())) == [("1", "2"), ("4", "5")]
         assert os.path.basename(storage.current_version(spark, location)).startswith(f"v-{run + 1:020d}-")
+
+
+def test_an_unreadable_file_fails_the_scan(spark, scratch):
+    root = os.path.join(scratch, "unreadable", "landing")
+    _write(os.path.join(root, "good.csv"), ["a,b", "1,2"])
+    # Deliberately broken for this test: named as compressed, but plain text.
+    _write(os.path.join(root, "broken.csv.gz"), ["a,b", "1,2"])
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        scan_landing(spark, root)
