@@ -16,8 +16,11 @@ from roadflow.session import join_path, scratch_path
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language (without a letter), and fill in the
-    language where it is missing."""
+    language where it is missing. It stays missing if no text has one to learn
+    from."""
     model = language.train(docs, F.col("doc_id"))
+    if model is None:
+        return language.with_letters(docs)
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

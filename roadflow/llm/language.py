@@ -166,6 +166,17 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         [*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter."""
+    at = docs.columns.index("text")
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield part.filter(pa.array([text_codes(t or "") is not None for t in part.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out() -> Column:
     """A fifth of all documents, by a checksum of their id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

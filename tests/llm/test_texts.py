@@ -12,6 +12,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadflow.llm import bpe, language, lines, mixing, near_texts, scoring
 
 DOCS = "doc_id long, text string, lang string, source string, n_lines string, score string"
@@ -149,6 +150,14 @@ def test_texts_without_letters_have_no_language(docs, no_docs):
     assert language.train(no_docs, F.col("doc_id")) is None
 
 
+def test_documents_stay_when_no_text_has_a_language(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.identify_languages(spark, unlabelled, "")
+    assert got.columns == docs.columns
+    wanted = Counter(r for r in unlabelled.collect() if any(map(str.isalpha, r.text or "")))
+    assert wanted and Counter(got.collect()) == wanted
+
+
 def test_empty_tables(no_docs):
     assert bpe.encode(no_docs, bpe.multilingual_ranks()).count() == 0
     assert language.identify(no_docs, None).count() == 0
