@@ -1,10 +1,11 @@
 """Near-duplicate texts: an n-gram Jaccard join over a MinHash LSH forest.
 
 Texts are compared as sets of five-word shingles. Equal sets become one node.
-Every node stands in several sorted tries, each keyed by its own MinHash
-signature; two nodes are candidates if they share a long enough prefix in any
-trie. The prefix starts at full length and is shortened until the expected
-share of found pairs reaches the target. Nodes joined by candidate pairs form
+Every node stands in several tries, each keyed by its own MinHash signature;
+two nodes are candidates if they share a long enough prefix in any trie. The
+prefix is shortened from full length until the expected share of found pairs
+reaches the target, and the tries are joined at that level only: nodes that
+share a longer prefix share this one too. Nodes joined by candidate pairs form
 clusters, and within a cluster every pair is compared exactly, block against
 block: a cluster of any size is counted in full, but pairs are never rows.
 """
@@ -26,8 +27,8 @@ from roadflow.session import checkpoint_dir
 
 WORDS = 5
 SIMILARITY = 0.8
-RECALL = 0.99
-TREES = 16
+RECALL = 0.99999
+TREES = 32
 FULL_DEPTH = 8
 # Texts and shingles of a block; two blocks are compared by one task.
 BLOCK_TEXTS = 2048
@@ -207,7 +208,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id`` and ``n_links``.
 
     Two texts are linked if their shingle sets have a Jaccard similarity of
-    0.8 or more. ``class_id`` is the smallest ``doc_id`` that links lead to,
+    0.8 or more. Links are found by hashed signatures: two texts at 0.8 that
+    no third text connects are missed with a chance of 3 in a million, more
+    similar ones less often; what is found is exact. ``class_id`` is the smallest ``doc_id`` that links lead to,
     the row's own included; ``n_links`` counts the other rows linked to it
     directly, exact copies too. A text without words (null, empty, blank)
     links with nothing. Rows without a ``doc_id`` take part, and have a null

@@ -98,6 +98,13 @@ def test_near_duplicates_equal_all_pairs(docs, monkeypatch):
     assert Counter(map(tuple, near_texts.near_duplicates(docs).collect())) == wanted
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    # 13 made-up words, and the same with another last one: 8 of 10 shingles are shared.
+    rows = [(2 * i + j, " ".join([*(f"w{i}x{k}" for k in range(12)), f"end{j}"])) for i in range(3000) for j in (0, 1)]
+    found = near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_links != 1 or class_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_one_of_each_class_stays(docs):
     kept = [r.doc_id for r in near_texts.one_of_each_class(docs).collect()]
     assert len(kept) == len(set(kept)) and 4 in kept and not {5, 6, 7} & set(kept)
