@@ -166,13 +166,15 @@ def main_blocks(page: Page) -> list[bool]:
     return [p == place for p in page.places]
 
 
-def candidates(page: Page) -> list[tuple[int, int, int]]:
-    """Counted elements within the main text that hold less than half of it: a
-    larger one is the content."""
+def main_elements(page: Page) -> dict[int, bool]:
+    """Counted elements with main text, and whether they hold less than half
+    of it: a larger one may be the content, so this page does not speak for
+    its being a template."""
     kept = main_blocks(page)
     sizes = [len(block) * k for block, k in zip(page.blocks, kept)]
     total = sum(sizes)
-    return [c for c in page.counted if 0 < 2 * sum(sizes[c[1]:c[2]]) < total]
+    held = {element: sum(sizes[first:end]) for element, first, end in page.counted}
+    return {element: 2 * size < total for element, size in held.items() if size}
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,18 +183,18 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, host, markup in zip(*[column.to_pylist() for column in block.columns]):
             page = read_page(markup)
             content = xxhash.xxh3_64_intdigest("\n".join(page.blocks).encode("utf-8", "surrogatepass")) - 2**63
-            rows.extend((key, host, element, content) for element in {c[0] for c in candidates(page)})
-        columns = list(zip(*rows)) or [()] * 4
+            rows.extend((key, host, element, content, minor) for element, minor in main_elements(page).items())
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.string() if i == 1 else pa.int64()) for i, c in enumerate(columns)],
-            names=["page", "host", "element", "content"])
+            list(map(pa.array, columns, kinds)), names=["page", "host", "element", "content", "minor"])
 
 
 def templates_on_pages(pages: DataFrame) -> DataFrame:
     """(``page``, ``element``) hashes of the template elements of each page."""
     elements = pages.where("html is not null").select(F.xxhash64("url", "html"), host_of(F.col("url")), "html") \
-        .mapInArrow(_elements, "page long, host string, element long, content long").distinct().checkpoint()
-    templates = elements.groupBy("host", "element").agg(F.count_distinct("content").alias("pages")) \
+        .mapInArrow(_elements, "page long, host string, element long, content long, minor boolean").distinct().checkpoint()
+    templates = elements.where("minor").groupBy("host", "element").agg(F.count_distinct("content").alias("pages")) \
         .where(F.col("pages") >= TEMPLATE_PAGES).select("host", "element")
     return elements.join(templates, ["host", "element"]).select("page", "element").checkpoint()
 

@@ -47,6 +47,13 @@ def test_elements_that_recur_on_a_host_go(spark):
     assert got == {i: f"Shared passage. {'' if i < 6 else 'Try our app '}Own text {i}" for i in range(9)}
 
 
+def test_a_template_goes_from_short_articles_too(spark):
+    block = "<div>Try our app, it is free for all readers</div>"
+    rows = [(i, f"http://a.org/{i}", f"<article>{block}<p>Text {i}{' and more of it' * 9 * (i < 5)}</p></article>") for i in range(7)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Text {i}{' and more of it' * 9 * (i < 5)}" for i in range(7)}
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
