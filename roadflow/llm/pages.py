@@ -4,8 +4,8 @@ Elements that say what they are (menus, footers, forms, adverts, comments)
 go at once. What a site repeats without saying so is found by counting: the
 markup of each remaining element is hashed, Spark counts on how many different
 pages of a host each hash stands, and elements that recur on many are deleted.
-Headings and paragraphs of an article are never counted, so passages that
-articles share stay.
+Headings and plain paragraphs, without a class or id, are never counted, so
+passages that articles share stay.
 """
 
 from __future__ import annotations
@@ -55,7 +55,9 @@ NAMED_WORDS = COMMENT_WORDS | frozenset(
     "ad ads adbox advert adverts advertisement sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar footer masthead cookie cookies consent gdpr notice notices banner popup modal overlay newsletter subscribe "
     "signup share sharing social related recommended widget toolbar login search".split())
-KEPT_TAGS = frozenset("html body main p h1 h2 h3 h4 h5 h6".split())
+# Headings that a class can mark as no content; their ids repeat what they say.
+# The title (h1) stays whatever its class.
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -63,6 +65,7 @@ class Element:
     tag: str
     start: int
     first: int
+    counted: bool
     dropped: bool
     article: int
 
@@ -86,13 +89,19 @@ def _is_apart(tag: str, attributes: str, article: int) -> bool:
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "role" and value in ROLES):
             return True
-        if name in ("class", "id") and tag not in KEPT_TAGS:
+        if tag != "h1" and (name == "class" or name == "id" and tag not in SUBHEADINGS):
             words = re.findall(r"[a-z]+", value)
             if not (COMMENT_WORDS if tag == "article" else NAMED_WORDS).isdisjoint(words):
                 return True
     return False
 
 
+def _is_counted(tag: str, attributes: str) -> bool:
+    """Whether an element is a template if it recurs."""
+    return tag in COUNTED or tag == "p" and any(
+        name.lower() in ("class", "id") for name, *_ in ATTRIBUTES.findall(attributes))
+
+
 def read_page(markup: str) -> Page:
     """Blocks of text outside elements that are known to be no content."""
     page, open_elements, text = Page(), [], []
@@ -111,7 +120,7 @@ def read_page(markup: str) -> Page:
             element = open_elements.pop()
             if element.tag not in INLINE and not dropped:
                 end_block()
-            if element.tag in COUNTED and not dropped and len(page.blocks) > element.first:
+            if element.counted and not dropped and len(page.blocks) > element.first:
                 content = xxhash.xxh3_64_intdigest(markup[element.start:end].encode("utf-8", "surrogatepass"))
                 page.counted.append((content - 2**63, element.first, len(page.blocks)))
             dropped = element.dropped
@@ -148,7 +157,7 @@ def read_page(markup: str) -> Page:
                     end_block()
         if tag in EMPTY or token.group(4).endswith("/") and tag in ("path", "rect"):
             continue
-        open_elements.append(Element(tag, token.start(), len(page.blocks), dropped, article))
+        open_elements.append(Element(tag, token.start(), len(page.blocks), _is_counted(tag, token.group(4)), dropped, article))
         dropped = dropped or _is_apart(tag, token.group(4), article)
         if not dropped and tag in ("article", "main"):
             article = max(article, 2 if tag == "article" else 1)

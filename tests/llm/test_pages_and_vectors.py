@@ -31,6 +31,7 @@ def test_rules_and_aliases(spark):
     ("<body><nav>menu</nav><article><h1>T &amp; t</h1><p>fo<b>o</b>\n bar<br>x<p>y</article><footer>f", "T & t foo bar x y"),
     ("<main><header><h1>T</h1></header><p>a <div class='user-comments'><p>no</div><p>b</main>tail", "T a b"),
     ("<article><p>a<script>if (a<b) '</p>'</script><!-- <p>c --><ul><li>1<li>2</ul><form>f</form></article>", "a 1 2"),
+    ("<article><h1 class=banner>T</h1><p class='notice'>no<p>a<h2 class=ad>no</h2><h2 id=search>S</h2><p id=ad-1>no</article>", "T a S"),
     ("3 < 4 <a title='>'>link</a>", "3 < 4 link"), ("<article><p>cut <a hre", "cut"), ("", ""), (None, ""),
 ])
 def test_main_text(spark, markup, text):
@@ -54,6 +55,12 @@ def test_a_template_goes_from_short_articles_too(spark):
     assert got == {i: f"Text {i}{' and more of it' * 9 * (i < 5)}" for i in range(7)}
 
 
+def test_recurring_paragraphs_with_a_class_go(spark):
+    rows = [(i, f"http://a.org/{i}", f"<article><p>Shared passage.<p class=x7>Try our app<p class=x8>Own text {i}</article>") for i in range(6)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Shared passage. Own text {i}" for i in range(6)}
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
