@@ -165,6 +165,18 @@ def test_documents_stay_when_no_text_has_a_language(spark, docs):
     assert wanted and Counter(got.collect()) == wanted
 
 
+def test_wrong_languages_are_corrected(spark, sf_mid):
+    documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    true = {r.doc_id: r.lang for r in documents.select("doc_id", "lang").collect()}
+    # Every 40th document is given a wrong language for this test.
+    other = F.when(F.col("lang") == "en", "de").otherwise("en")
+    mixed_up = documents.withColumn("lang", F.when(F.col("doc_id") % 40 == 0, other).otherwise(F.col("lang")))
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, mixed_up, "").select("doc_id", "lang").collect()}
+    wrong = [i for i in got if i % 40 == 0]
+    assert sum(got[i] == true[i] for i in wrong) > len(wrong) / 2
+    assert all(got[i] == true[i] for i in got if i % 40)
+
+
 def test_empty_tables(no_docs):
     assert bpe.encode(no_docs, bpe.multilingual_ranks()).count() == 0
     assert language.identify(no_docs, None).count() == 0
