@@ -342,13 +342,14 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
 
     The compact selection is checkpointed once to the shared checkpoint
     folder, so the fact and frame are computed a single time and every result
-    below reads the materialised rows; only the export expands them. With a route filter the route's daily trend is
+    below reads the materialised rows; only the export expands them, into a
+    folder of CSV parts with headers that are written in parallel. With a route filter the route's daily trend is
     shown, otherwise the daily trend of the three busiest routes.
     """
     import datetime as _dt
 
     from roadflow import schemas
-    from roadflow.session import checkpoint_dir
+    from roadflow.session import checkpoint_dir, join_path
     from roadflow.sources import export, storage
 
     checkpoint_dir(spark)
@@ -375,7 +376,8 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
     }
     day = as_of if as_of is not None else _dt.date.today()
     rows = FR.expand(sel, attrs, small)
-    path = export.export_csv(rows, export_folder or storage.table_location(spark, "exports"), day)
+    location = join_path(export_folder or storage.table_location(spark, "exports"), export.export_name(day))
+    path = storage.publish(rows, location, fmt="csv", options=export.CSV_OPTIONS)
     results["export"] = export.read_export(spark, path, schemas.ANALYSIS_FRAME)
     return results
 
@@ -387,7 +389,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, root: str | None = N
 
     counts = []
     for name, result in dashboard_results(spark, tables_dir, **filters).items():
-        if name != "export":  # stored already, as its file
+        if name != "export":  # stored already, as CSV
             location = storage.table_location(spark, f"refresh_{name}", root)
             storage.publish(result, location)
             result = storage.read_current(spark, location)

@@ -35,3 +35,15 @@ def test_a_refresh_stores_every_result(spark, sf_small, scratch):
 
 def test_link_profile_matches_sql(spark, odd_dir):
     check_against_sql(N.route_link_travel_time_profile(spark, odd_dir), odd_dir, N.ROUTE_LINK_TRAVEL_TIME_PROFILE_SQL)
+
+
+def test_refresh_exports_the_selection_in_parts(spark, sf_small, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        exported = D.dashboard_results(spark, sf_small, export_folder=str(tmp_path), route=46)["export"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(exported.inputFiles()) > 1
+    wanted = D.selection(spark, sf_small, route=46)
+    assert exported.count() == wanted.count() > 0
+    assert exported.exceptAll(wanted).count() == 0
