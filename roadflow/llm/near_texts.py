@@ -180,7 +180,13 @@ def classes(docs: DataFrame) -> DataFrame:
 
     places = nodes.select("node", F.explode("keys").alias("key"))
     hubs = places.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = places.join(hubs, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    # A text has a hub in every trie. It and its other hubs are linked to the
+    # smallest of them: the same clusters as with an edge to each, and far fewer
+    # edges, as the texts of a large group share their hubs.
+    reached = places.join(hubs, "key").groupBy("node").agg(
+        F.min("hub").alias("first"), F.collect_set("hub").alias("hubs"))
+    pairs = reached.select(F.explode(F.array_append("hubs", F.col("node"))).alias("a"), F.col("first").alias("b")) \
+        .where("a != b").distinct()
     clusters = connected_components(undirected_pairs(pairs, "a", "b"))
 
     members = clusters.join(nodes.drop("keys"), "node")
