@@ -120,3 +120,21 @@ def stamp_outcome(stamp: str | Column) -> Column:
         .when(~valid_stamp(s), F.lit("impossible"))
         .otherwise(F.lit("valid"))
     )
+
+
+MINUTES_A_DAY = 1440
+
+
+def stamp_minute(stamp: str | Column) -> Column:
+    """Minutes from 1970-01-01 00:00 to a valid stamp as BIGINT, else NULL. No
+    time zone takes part, so a difference of two is the time between them."""
+    moment = parse_stamp(stamp)
+    days = F.unix_date(moment.cast("date")).cast("bigint")
+    return days * MINUTES_A_DAY + F.hour(moment) * 60 + F.minute(moment)
+
+
+def minute_time(minute: str | Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` that ``stamp_minute`` counted to."""
+    m = _c(minute)
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+        days=F.floor(m / MINUTES_A_DAY).cast("int"), mins=F.pmod(m, F.lit(MINUTES_A_DAY)).cast("int"))

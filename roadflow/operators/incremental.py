@@ -12,8 +12,10 @@ observation's stamp is, it lands in its own group.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.fact import FACT_COLUMNS, FACT_GRAIN, enriched_trips, grouped_trips
@@ -29,6 +31,22 @@ STATE_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class StateLayout:
+    """What a stored state holds: group keys, and for every measure the
+    aggregate that merges two partial values of it."""
+
+    schema: str
+    keys: tuple[str, ...]
+    merges: dict[str, Callable[[str], Column]]
+
+
+FACT_STATE = StateLayout(STATE_SCHEMA, FACT_GRAIN, {
+    "trip_count": F.sum, "stt_sum": F.sum, "max_travel_time": F.max, "min_travel_time": F.min,
+    "total_accumulated_stt": F.sum,
+})
+
+
 def partial_state(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
                   broadcast_dims: bool = False) -> DataFrame:
     """The fact state of a set of staged observations (grouped on compact
@@ -46,18 +64,13 @@ def partial_state(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: Da
     return enriched.groupBy(*FACT_GRAIN).agg(*measures).select(*STATE_COLUMNS)
 
 
-def merge_states(*states: DataFrame) -> DataFrame:
-    """Merge fact states group by group (NULL keys group together)."""
-    union = states[0].select(*STATE_COLUMNS)
+def merge_states(*states: DataFrame, layout: StateLayout = FACT_STATE) -> DataFrame:
+    """Merge states group by group (NULL keys group together)."""
+    columns = [*layout.keys, *layout.merges]
+    union = states[0].select(*columns)
     for other in states[1:]:
-        union = union.unionByName(other.select(*STATE_COLUMNS))
-    return union.groupBy(*FACT_GRAIN).agg(
-        F.sum("trip_count").cast("bigint").alias("trip_count"),
-        F.sum("stt_sum").alias("stt_sum"),
-        F.max("max_travel_time").alias("max_travel_time"),
-        F.min("min_travel_time").alias("min_travel_time"),
-        F.sum("total_accumulated_stt").alias("total_accumulated_stt"),
-    ).select(*STATE_COLUMNS)
+        union = union.unionByName(other.select(*columns))
+    return union.groupBy(*layout.keys).agg(*[merge(name).alias(name) for name, merge in layout.merges.items()])
 
 
 def state_to_fact(state: DataFrame) -> DataFrame:
@@ -95,7 +108,7 @@ def covered(runs: list[tuple[int, int, int, str]], first: int, last: int) -> boo
     return any(run[1] <= first and last <= run[2] for run in runs)
 
 
-def merge_into_store(partial: DataFrame, location: str, batch_id: int) -> bool:
+def merge_into_store(partial: DataFrame, location: str, batch_id: int, layout: StateLayout = FACT_STATE) -> bool:
     """Add a batch's partial state to the state stored at ``location``.
 
     The batch becomes a run of its own, which counts only once its write is
@@ -109,12 +122,12 @@ def merge_into_store(partial: DataFrame, location: str, batch_id: int) -> bool:
     runs = current_runs(spark, location)
     added = not covered(runs, batch_id, batch_id)
     if added:
-        storage.publish(partial.select(*STATE_COLUMNS), _run_location(location, 0, batch_id, batch_id))
+        storage.publish(partial.select(*layout.keys, *layout.merges), _run_location(location, 0, batch_id, batch_id))
         runs = current_runs(spark, location)
     level = 0
     while len(full := [run for run in runs if run[0] == level]) >= FOLD:
         level += 1
-        merged = merge_states(*[_read_run(spark, run[3]) for run in full])
+        merged = merge_states(*[_read_run(spark, run[3], layout) for run in full], layout=layout)
         storage.publish(merged, _run_location(location, level, min(r[1] for r in full), max(r[2] for r in full)))
         runs = current_runs(spark, location)
     return added
@@ -124,11 +137,11 @@ def _run_location(location: str, level: int, first: int, last: int) -> str:
     return join_path(location, f"run-{level}-{first}-{last}")
 
 
-def _read_run(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+def _read_run(spark: SparkSession, path: str, layout: StateLayout) -> DataFrame:
+    return spark.read.schema(layout.schema).parquet(path)
 
 
-def read_store(spark: SparkSession, location: str) -> DataFrame | None:
+def read_store(spark: SparkSession, location: str, layout: StateLayout = FACT_STATE) -> DataFrame | None:
     """The stored state, its runs merged, or None if there is none."""
     runs = current_runs(spark, location)
-    return merge_states(*[_read_run(spark, run[3]) for run in runs]) if runs else None
+    return merge_states(*[_read_run(spark, run[3], layout) for run in runs], layout=layout) if runs else None

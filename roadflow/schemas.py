@@ -24,6 +24,8 @@ TRIPS_RAW = _s(
     ("tcs1", IntegerType()), ("tcs2", IntegerType()),
 )
 
+TRIP_ARRIVALS = StructType([StructField("batch_id", LongType(), True), *TRIPS_RAW.fields])
+
 ROUTES = _s(
     ("route", IntegerType()), ("link", IntegerType()), ("direction", IntegerType()),
     ("tcs1", IntegerType()), ("tcs2", IntegerType()), ("wkt", StringType()),

@@ -20,6 +20,7 @@ KNOWN = {
     "junctions": schemas.JUNCTIONS,
     "landing_lines": schemas.LANDING_LINES,
     "filter_sets": schemas.FILTER_SETS,
+    "trip_arrivals": schemas.TRIP_ARRIVALS,
 }
 
 
@@ -64,3 +65,7 @@ def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "filter_sets")
+
+
+def trip_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "trip_arrivals")

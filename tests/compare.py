@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("trips_raw", "routes", "junctions", "landing_lines", "filter_sets")
+TABLES = ("trips_raw", "routes", "junctions", "landing_lines", "filter_sets", "trip_arrivals")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,10 +14,11 @@ from roadflow.plans import dashboard as D
 from roadflow.plans import landing as L
 from roadflow.plans import star as S
 from roadflow.sources import tables as T
+from roadflow.streaming import delays as SD
 from roadflow.streaming import fact as SF
 from roadflow.streaming import landing as SL
 from roadflow.streaming import quality as SQ
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import assert_same_rows, check_against_sql, spark_rows
 
 
 def _split_feed(spark, df, folder, parts):
@@ -139,3 +140,32 @@ def test_many_batches_are_folded_into_few_runs(spark, scratch):
         (1, INC.FOLD, 2 * INC.FOLD - 1), (1, 0, INC.FOLD - 1), (0, 2 * INC.FOLD, 2 * INC.FOLD)]
     [row] = INC.read_store(spark, location).collect()
     assert (row.trip_count, row.stt_sum, row.max_travel_time) == (batches, sum(range(batches)), batches - 1)
+
+
+def test_link_delays_do_not_depend_on_batches_or_restarts(spark, sf_small, scratch):
+    check_against_sql(SD.streaming_link_delays(spark, sf_small), sf_small, SD.LINK_DELAYS_SQL)
+    parts = _split_feed(spark, T.trip_arrivals(spark, sf_small), scratch + "/feed-arrivals", 10)
+    source, location = scratch + "/arrivals-src", scratch + "/stream-delays"
+    for upto in (3, 10):
+        _stage(parts, source, upto, "trip_arrivals")
+        SD.run_delay_stream(SD.arrivals_stream(spark, source), T.trips_raw(spark, sf_small), location)
+    check_against_sql(SD.current_delays(spark, location), sf_small, SD.LINK_DELAYS_SQL)
+    assert len(INC.current_runs(spark, location + "/delays")) == 3  # eight batches folded into one run, and two more
+
+
+def test_link_delays_stopped_inside_a_batch(spark, sf_small, scratch, monkeypatch):
+    source, location = scratch + "/stopped-src", scratch + "/stopped-delays"
+    parts = _split_feed(spark, T.trip_arrivals(spark, sf_small), scratch + "/feed-stopped", 3)
+    _stage(parts, source, 3, "trip_arrivals")
+
+    def add_then_stop(partial, where, batch_id, layout):
+        INC.merge_into_store(partial, where, batch_id, layout)
+        if batch_id == 1:
+            raise RuntimeError("stopped after the write, before the stream noted it")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(SD, "merge_into_store", add_then_stop)
+        with pytest.raises(Exception, match="stopped after the write"):
+            SD.run_delay_stream(SD.arrivals_stream(spark, source), T.trips_raw(spark, sf_small), location)
+    SD.run_delay_stream(SD.arrivals_stream(spark, source), T.trips_raw(spark, sf_small), location)
+    check_against_sql(SD.current_delays(spark, location), sf_small, SD.LINK_DELAYS_SQL)
