@@ -68,12 +68,21 @@ def clean_landing_files(spark: SparkSession, tables_dir: str, publish: bool = Tr
 
 
 def clean_landing_folder(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Clean every CSV file below a landing folder and publish the copies at
-    ``location`` (default: the table ``cleaned_landing``). Returns per file its
-    header and how many lines were kept and rejected."""
-    result = clean(LD.scan_landing(spark, folder))
-    publish_cleaned(result, location or storage.table_location(spark, "cleaned_landing"))
-    return result.summary
+    """Clean every file below a landing folder and publish the copies at
+    ``location`` (default: the table ``cleaned_landing``) and the rejected lines
+    at ``<location>_rejects``.
+
+    Returns per file whether it was ``readable``, its header and how many lines
+    were kept and rejected. A file that cannot be read has no copy and does not
+    keep the others from theirs.
+    """
+    location = location or storage.table_location(spark, "cleaned_landing")
+    lines, unreadable = LD.scan_landing(spark, folder)
+    result = clean(lines)
+    publish_cleaned(result, location)
+    storage.publish(result.rejected, f"{location}_rejects")
+    skipped = spark.createDataFrame([(path, False) for path in unreadable], "file_path string, readable boolean")
+    return result.summary.withColumn("readable", F.lit(True)).unionByName(skipped, allowMissingColumns=True)
 
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Landed CSV files: scanning a landing folder into numbered lines, and
 publishing the cleaned copies.
 
-Scanning reads every file under a folder (sub-folders included, no
-extension filter, unreadable files skipped) as text and numbers each file's
-lines from 1 without moving any line between tasks: lines are counted per
-file split, a running total over the splits of each file (one small table)
-gives every split its first line number, and each line adds its position
-within the split.
+Scanning reads every file under a folder (sub-folders included, whatever a
+file is called) as text and numbers each file's lines from 1 without moving
+any line between tasks: lines are counted per file split, a running total over
+the splits of each file (one small table) gives every split its first line
+number, and each line adds its position within the split. A file that cannot
+be read, or is not UTF-8 text, is left out and named.
 
 Publishing writes each landed file's kept lines as its cleaned copy
 ``<base name>_cleaned.csv`` (every ``.csv`` of the base name replaced), in
@@ -19,58 +19,112 @@ file is written by many tasks in parallel.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.cleaning import cleaned_file_name
 from roadflow.operators.sizing import all_at_most, maybe_broadcast
-from roadflow.session import checkpoint_dir, join_path
+from roadflow.session import checkpoint_dir, join_path, scratch_path
 from roadflow.sources import storage
 
 # Lines per part file of a cleaned copy.
 CHUNK_LINES = 1_000_000
+# Copies that are given their names at the same time.
+RENAME_THREADS = 16
 
 
-def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
+# Names that Spark passes over (hidden files and folders), takes for a pattern
+# or would decompress.
+SPECIAL_NAME = re.compile(r"(^|/)[_.]|[][{}*?\\]|\.(gz|gzip|bz2|deflate|zst|snappy|lz4)$", re.IGNORECASE)
+
+
+def scan_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     """Every line of every file under ``folder`` as (file_path, line_no, line),
-    ``file_path`` relative to ``folder``'s parent and ``line_no`` from 1. A file
-    that cannot be read fails the scan.
+    and the files that could not be read.
+
+    ``file_path`` is relative to ``folder``'s parent, ``line_no`` counts from 1.
+    A carriage return, a newline or the two together end a line. Files under
+    special names are read through copies in the scratch folder.
 
     The scan is checkpointed before numbering: the per-split positions depend
     on how the files were split, so both numbering passes must see the same
     split layout.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("full_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
     checkpoint_dir(spark)
-    raw = raw.checkpoint(eager=True)
+    root = _without_scheme(storage.qualified_uri(spark, folder)).rstrip("/")
+    copies = scratch_path(spark, "landed")
+    plain, copied, unreadable = [], [], []
+    for path in map(_without_scheme, storage.files_below(spark, folder)):
+        relative = path[len(root) + 1:]
+        if not SPECIAL_NAME.search(relative):
+            plain.append(path)
+            continue
+        copy = join_path(copies, *[f"~{part}" for part in relative.split("/")]) + ".text"
+        try:
+            storage.copy_file(spark, path, copy)
+            copied = [copies]
+        except Py4JJavaError:
+            unreadable.append(path)
+    raw = _readable_lines(spark, plain, copied, unreadable)
     splits = raw.groupBy("full_path", "block").agg(
-        F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
-    )
+        F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.bool_and(F.is_valid_utf8("line")).alias("text"))
+    # Spark gives paths percent-encoded.
+    splits = splits.withColumn(
+        "file_path", _landed_name(F.url_decode(F.replace("full_path", F.lit("+"), F.lit("%2B"))), root, copies))
+    no_text = splits.where("not text").select("file_path").distinct()
     by_file = Window.partitionBy("full_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(by_file), F.lit(0))) \
+        .join(no_text, "file_path", "left_anti")
     splits = maybe_broadcast(splits, all_at_most([splits]))
     numbered = raw.join(splits, ["full_path", "block"]).select(
-        "full_path",
+        "file_path",
         (F.col("before") + (F.col("row_id") - F.col("first_id")) + 1).cast("bigint").alias("line_no"),
         "line",
     )
-    root = _without_scheme(storage.qualified_uri(spark, folder)).rstrip("/")
     name = root.rsplit("/", 1)[-1]
-    path = F.regexp_replace(F.col("full_path"), SCHEME_AND_AUTHORITY, "")
-    relative = F.substring(path, len(root) + 2, 1 << 30)
-    return numbered.select(F.concat(F.lit(name + "/"), relative).alias("file_path"), "line_no", "line")
+    return numbered, sorted([name + path[len(root):] for path in unreadable] + [row.file_path for row in no_text.collect()])
+
+
+def _readable_lines(spark: SparkSession, files: list[str], folders: list[str], unreadable: list[str]) -> DataFrame:
+    """Checkpointed lines of ``files`` and of all files in ``folders``. When
+    reading fails on one of ``files``, it moves to ``unreadable`` and the rest
+    is read anew."""
+    while files or folders:
+        lines = spark.read.option("recursiveFileLookup", "true").text([*files, *folders]).select(
+            F.col("_metadata.file_path").alias("full_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line"),
+        )
+        try:
+            return lines.checkpoint()
+        except Py4JJavaError as error:
+            path = _failed_file(error)
+            if path not in files:
+                raise
+            files.remove(path)
+            unreadable.append(path)
+    return spark.createDataFrame([], "full_path string, block bigint, row_id bigint, line string")
+
+
+def _failed_file(error: Py4JJavaError) -> str | None:
+    """The file whose reading made a job fail, None if it failed otherwise."""
+    found = re.search(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (.+?)\. ", str(error))
+    return found and unquote(_without_scheme(found.group(1)))
+
+
+def _landed_name(full_path: Column, root: str, copies: str) -> Column:
+    """Path of a file relative to the parent of the folder at ``root``."""
+    path = F.regexp_replace(full_path, SCHEME_AND_AUTHORITY, "")
+    copied = _without_scheme(copies)
+    relative = F.when(path.startswith(copied + "/"), F.regexp_replace(
+        F.regexp_replace(F.substring(path, len(copied) + 1, 1 << 30), "/~", "/"), r"\.text\z", "")
+    ).otherwise(F.substring(path, len(root) + 1, 1 << 30))
+    return F.concat(F.lit(root.rsplit("/", 1)[-1]), relative)
 
 
 # A URI's scheme and authority (``file:``, ``file://``, ``hdfs://host:8020``).
@@ -115,18 +169,35 @@ def publish_cleaned_files(kept: DataFrame, header_rows: DataFrame, location: str
     ordered = rows.repartition("cleaned_file", "chunk").sortWithinPartitions("cleaned_file", "chunk", "line_no")
 
     def name_copies(version: str) -> None:
-        for written in storage.list_files(spark, version):
-            if not written.startswith("cleaned_file="):
-                continue
-            copy = join_path(version, unquote(written.removeprefix("cleaned_file=")))
-            for chunk in storage.list_files(spark, join_path(version, written)):
-                for part in storage.list_files(spark, join_path(version, written, chunk)):
-                    storage.move_into(spark, join_path(version, written, chunk, part),
-                                      join_path(copy, f"part-{int(chunk.removeprefix('chunk=')):06d}.csv"))
-                storage.remove_empty(spark, join_path(version, written, chunk))
-            storage.remove_empty(spark, join_path(version, written))
+        with ThreadPoolExecutor(RENAME_THREADS) as threads:
+            list(threads.map(lambda written: name_copy(version, written), storage.list_files(spark, version)))
+
+    def name_copy(version: str, written: str) -> None:
+        if not written.startswith("cleaned_file="):
+            return
+        copy = join_path(version, unquote(written.removeprefix("cleaned_file=")))
+        for chunk in storage.list_files(spark, join_path(version, written)):
+            for part in storage.list_files(spark, join_path(version, written, chunk)):
+                storage.move_into(spark, join_path(version, written, chunk, part),
+                                  join_path(copy, f"part-{int(chunk.removeprefix('chunk=')):06d}.csv"))
+            storage.remove_empty(spark, join_path(version, written, chunk))
+        storage.remove_empty(spark, join_path(version, written))
 
     return storage.publish(
         ordered.select("cleaned_file", "chunk", "value"), location,
         partition_by=["cleaned_file", "chunk"], fmt="text", arrange=name_copies,
     )
+
+
+def read_cleaned_files(spark: SparkSession, location: str) -> DataFrame:
+    """The data lines of the current cleaned copies: ``file_path`` of the landed
+    file, ``copy_name`` and ``clean_line``."""
+    lines, unreadable = scan_landing(spark, storage.current_version(spark, location))
+    if unreadable:
+        raise OSError(f"cannot read cleaned copies: {unreadable}")
+    # A copy is a folder of parts, each with the header as its first line.
+    folder = F.regexp_extract("file_path", r"(?s)\A[^/]*/(.*/)?[^/]*/[^/]*\z", 1)
+    copy_name = F.regexp_extract("file_path", r"(?s)([^/]*)/[^/]*\z", 1)
+    return lines.where("line_no > 1").select(
+        F.concat(folder, F.replace(copy_name, F.lit("_cleaned.csv"), F.lit(".csv"))).alias("file_path"),
+        copy_name.alias("copy_name"), F.col("line").alias("clean_line"))

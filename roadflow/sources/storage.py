@@ -114,6 +114,24 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def files_below(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of all files in ``folder`` and its sub-folders, whatever
+    their names."""
+    fs, jpath = _fs(spark, folder)
+    found, names = fs.listFiles(jpath, True), []
+    while found.hasNext():
+        names.append(str(found.next().getPath().toString()))
+    return sorted(names)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, making the folders that the target needs."""
+    source_fs, src = _fs(spark, source)
+    target_fs, dst = _fs(spark, target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(source_fs, src, target_fs, dst, False, conf)
+
+
 def rename_file(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a file; the target must not exist."""
     fs, src = _fs(spark, source)

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import os
 
-import pytest
-from py4j.protocol import Py4JJavaError
-
 from roadflow.plans import landing as L
 from roadflow.sources import storage
-from roadflow.sources.landing import scan_landing
+from roadflow.sources.landing import read_cleaned_files, scan_landing
 
 
 def _write(path, lines):
@@ -29,14 +26,14 @@ def test_scan_numbers_lines_across_splits(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        lines = scan_landing(spark, root)
+        lines, unreadable = scan_landing(spark, root)
         got = {(r.file_path, r.line_no): r.line for r in lines.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     expected = {("landing/trips/2031-05/part-1.csv", i + 1): text for i, text in enumerate(trips)}
-    expected.update({("landing/routes.csv", 1): "route, link ,wkt", ("landing/routes.csv", 2): "1,2,string\r",
+    expected.update({("landing/routes.csv", 1): "route, link ,wkt", ("landing/routes.csv", 2): "1,2,string",
                      ("landing/routes.csv", 3): "3,4", ("landing/seed/notes/only-header.csv", 1): "a,b"})
-    assert got == expected
+    assert got == expected and not unreadable
 
     result = L.clean(spark.createDataFrame([(p, n, t) for (p, n), t in got.items()],
                                            "file_path string, line_no bigint, line string"))
@@ -58,10 +55,31 @@ def test_a_landing_folder_becomes_cleaned_copies(spark, scratch):
         assert os.path.basename(storage.current_version(spark, location)).startswith(f"v-{run + 1:020d}-")
 
 
-def test_an_unreadable_file_fails_the_scan(spark, scratch):
-    root = os.path.join(scratch, "unreadable", "landing")
+def test_unreadable_files_are_skipped_and_named(spark, scratch):
+    root, location = os.path.join(scratch, "unreadable", "landing"), os.path.join(scratch, "unreadable", "cleaned")
     _write(os.path.join(root, "good.csv"), ["a,b", "1,2"])
-    # Deliberately broken for this test: named as compressed, but plain text.
-    _write(os.path.join(root, "broken.csv.gz"), ["a,b", "1,2"])
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        scan_landing(spark, root)
+    # Deliberately broken for this test: contents that do not fit their checksum, and bytes that are no text.
+    _write(os.path.join(root, "sub", "broken.csv"), ["a,b", "1,2"])
+    with open(os.path.join(root, "sub", ".broken.csv.crc"), "wb") as handle:
+        handle.write(b"crc\0\0\0\2\0\1\2\3\4")
+    with open(os.path.join(root, "packed.csv"), "wb") as handle:
+        handle.write(b"a,b\n\xff\xfe,2\n")
+    found = {r.file_path: (r.readable, r.kept_lines) for r in L.clean_landing_folder(spark, root, location).collect()}
+    assert found == {"landing/good.csv": (True, 1), "landing/sub/broken.csv": (False, None), "landing/packed.csv": (False, None)}
+    assert [tuple(r) for r in read_cleaned_files(spark, location).collect()] == [("landing/good.csv", "good_cleaned.csv", "1,2")]
+
+
+def test_every_name_and_line_ending_counts(spark, scratch):
+    root, location = os.path.join(scratch, "names", "landing"), os.path.join(scratch, "names", "cleaned")
+    names = ["a.csv", "x/a.csv", "_hidden.csv", ".dot/deep/er/b", "plain.csv.gz", "two words%20 \u00e9.CSV", "a.csv.csv"]
+    for number, name in enumerate(names):  # made-up files with all three line endings, one line too long
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(f"h , i\r\n{number}, 1\r{number},2\n\n{number},2\n1,2,3")
+    summary = L.clean_landing_folder(spark, root, location).collect()
+    assert sorted((r.file_path, r.header, r.kept_lines, r.rejected_lines) for r in summary) == \
+        sorted((f"landing/{name}", "h,i", 3, 2) for name in names)
+    copies = [("landing/" + name, name.rsplit("/", 1)[-1].replace(".csv", "_cleaned.csv"), line)
+              for number, name in enumerate(names) for line in (f"{number},1", f"{number},2", f"{number},2")]
+    assert sorted(tuple(r) for r in read_cleaned_files(spark, location).collect()) == sorted(copies)
+    assert storage.read_current(spark, location + "_rejects").count() == 2 * len(names)
