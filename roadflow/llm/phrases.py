@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import read_table, text_blocks
+from roadflow.llm.common import read_table, runs_of_rows, text_blocks
+from roadflow.llm.scoring import packed_keys, unpacked_keys
 from roadflow.session import scratch_path
 
 LONGEST = 5
@@ -33,6 +34,10 @@ LONGEST = 5
 BLOCK_BYTES = 4_000_000
 HELD_WORDS = 500_000
 BLOCK_POSITIONS = 4_000_000
+# Parts into which candidates are dealt to be added up, and blocks' shares of a
+# part that are added at once.
+PARTS = 512
+SHARES = 64
 
 # A-Z to lower case, tabs to spaces, and all that ends a piece to a newline.
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
@@ -139,16 +144,31 @@ class Trie:
 
 
 def candidate_counts(trie: Trie, words: np.ndarray, length: int) -> pa.RecordBatch:
-    """Candidates of ``length`` words in a stretch of text: the state of all but
-    the last word, the last word, and the number of times."""
+    """Candidates of ``length`` words in a stretch of text and how often they
+    occur. A candidate is the state of all but the last word and the last word,
+    as one number; each part of the states has a row of packed numbers."""
     states = words
     for depth in range(1, length - 1):
         states = np.append(trie.step(states[:-1], words[depth:]), np.int32(0))[:len(words) - depth]
     accepted = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
-    keys, counts = np.unique((states[accepted].astype(np.int64) << 32) | words[accepted + length - 1], return_counts=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array((keys >> 32).astype(np.int32)), pa.array((keys & 0xFFFFFFFF).astype(np.int32)), pa.array(counts.astype(np.int64))],
-        names=["state", "word", "a"])
+    keys, counts = np.unique(
+        states[accepted].astype(np.uint64) * np.uint64(trie.words + 1) + words[accepted + length - 1].astype(np.uint64),
+        return_counts=True)
+    span = len(trie.check) // PARTS + 1
+    cuts = np.searchsorted(keys, np.arange(PARTS + 1, dtype=np.uint64) * np.uint64(span * (trie.words + 1)))
+    full = np.flatnonzero(np.diff(cuts))
+    return pa.RecordBatch.from_arrays([
+        pa.array(full.astype(np.int32)), pa.array([packed_keys(keys[cuts[i]:cuts[i + 1]]) for i in full], pa.binary()),
+        pa.array([packed_counts(counts[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())], names=["part", "keys", "counts"])
+
+
+def packed_counts(counts: np.ndarray) -> bytes:
+    kind = np.min_scalar_type(counts.max())
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1)
 
 
 def counter(shared, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -167,6 +187,32 @@ def counter(shared, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return count
 
 
+def adder(words: int, min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up the blocks' counts of each part, its rows coming one after
+    another, and keeps what is frequent. Holds the distinct candidates of one part."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, keys, counts = None, np.zeros(0, np.uint64), np.zeros(0)
+
+        def frequent() -> pa.RecordBatch:
+            found = counts >= min_count
+            states, last = np.divmod(keys[found], np.uint64(words + 1))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(states.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(counts[found].astype(np.int64))],
+                names=["state", "word", "a"])
+
+        for rows in runs_of_rows(batches, 0, limit=SHARES):
+            if rows["part"][0].as_py() != part:
+                yield frequent()
+                part, keys, counts = rows["part"][0].as_py(), keys[:0], counts[:0]
+            keys, place = np.unique(
+                np.concatenate([keys, *map(unpacked_keys, rows["keys"].to_pylist())]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, *map(unpacked_counts, rows["counts"].to_pylist())]))
+        yield frequent()
+
+    return add
+
+
 def frequent_phrases(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``LONGEST`` words that occur ``min_count`` times or
     more (``lang``, ``size``, ``phrase``, ``a``), and per ``lang`` all its words, ``n``."""
@@ -178,13 +224,14 @@ def frequent_phrases(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataF
     words = counted.where(F.col("a") >= min_count).toArrow()
     levels = [pa.table({"lang": words["lang"], "size": pa.array([1] * len(words), pa.int32()), "phrase": words["word"], "a": words["a"]})]
     path = scratch_path(spark, "numbered")
-    numbered_texts(texts, words).write.parquet(path)
+    numbered_texts(texts, words).write.option("compression", "zstd").parquet(path)
     numbered, trie = spark.read.parquet(path), Trie(len(words))
     slots = np.arange(1, len(words) + 1, dtype=np.int32)
     for length in range(2, LONGEST + 1):
         shared = spark.sparkContext.broadcast(trie)
-        found = numbered.mapInArrow(counter(shared, length), "state int, word int, a long").groupBy("state", "word") \
-            .agg(F.sum("a").alias("a")).where(F.col("a") >= min_count).toArrow()
+        found = numbered.mapInArrow(counter(shared, length), "part int, keys binary, counts binary") \
+            .repartition("part").sortWithinPartitions("part") \
+            .mapInArrow(adder(len(words), min_count), "state int, word int, a long").toArrow()
         if not len(found):
             break
         states, last = found["state"].to_numpy(), found["word"].to_numpy()

@@ -43,6 +43,7 @@ def _brute_force(rows, min_count, top, share=100):
 def test_collocations_equal_brute_force(spark, monkeypatch, share):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 500)
     monkeypatch.setattr(phrases, "BLOCK_POSITIONS", 300)
+    monkeypatch.setattr(phrases, "SHARES", 2)
     choose = random.Random(5)
     words = ["New", "york", "a", "a", "the", "City", "of", "é", "x y", "ÄB"]
     rows = [(choose.choice(["en", "fr", None]), "".join(
