@@ -31,6 +31,7 @@ from roadflow.llm.common import keep_row_columns, read_table, text_blocks
 SAMPLE = 1000
 PREFIXES = (4, 5, 6)
 CHUNK = 128
+SUSPICIOUS = 0.2
 ROUNDS = 20
 BLOCK_BYTES = 4_000_000
 REMEMBERED_WORDS = 500_000
@@ -157,12 +158,12 @@ def toxic_features(documents: list[np.ndarray], toxic: np.ndarray, size: int) ->
 
 
 def document_evidence(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per text how surely it holds a toxic word, from its words' probabilities:
-    the logarithm of their failures to be toxic, added up. The fourth powers
-    are taken, so that faint doubts about many words of a long text do not count."""
-    failing = -np.log1p(-np.minimum(toxic, 1 - 1e-12) ** 4)
+    """Per text how surely it holds a toxic word: the logarithm of how unlikely
+    it is that none of its suspicious words is one. Words below ``SUSPICIOUS``
+    do not count, or the many faint doubts of a long clean text would add up."""
+    failing = np.where(toxic >= SUSPICIOUS, -np.log1p(-np.minimum(toxic, 1 - 1e-12)), 0.0)
     sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), weights=failing, minlength=len(lengths))
-    return np.log(sums + 1e-3)
+    return np.log(sums + 1e-2)
 
 
 def fit(texts: list[str], labels: list[int]) -> Model:
@@ -189,7 +190,7 @@ def fit(texts: list[str], labels: list[int]) -> Model:
     before = np.roll(tags, 1)
     before[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
     wanted = np.bincount(2 * before + tags, minlength=4).reshape(2, 2)
-    weights, moves = np.zeros(len(numbers)), np.log((wanted + 1) / (wanted + 1).sum(axis=1, keepdims=True))
+    weights, moves = np.where(known, 3.0, 0.0), np.log((wanted + 1) / (wanted + 1).sum(axis=1, keepdims=True))
     speed, squares = 0.5, np.zeros(len(numbers))
     for _ in range(ROUNDS):
         found, pairs = marginals(np.add.reduceat(weights[features], first)[tokens], lengths, np.exp(moves))
