@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -117,18 +117,20 @@ def _sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(labelled: DataFrame, order: Column) -> LanguageModel | None:
     """Fit on at most ``SAMPLE_PER_LANGUAGE`` texts a language, those with the
-    smallest hash of ``order``. Tasks send presence bits, never texts, so the
+    smallest hash of ``order`` and the text. Tasks send presence bits, never texts, so the
     driver holds 4 KB per sampled text. None if no row has a label and a
     letter.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64(order).alias("at"))
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64(order, "text").alias("at"))
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
         return None
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.2 * SAMPLE_PER_LANGUAGE / n)])
     drawn = labelled.where(F.shiftrightunsigned("at", 11) * F.lit(2.0**-53) < chance[F.col("lang")])
-    rows = sorted(map(tuple, drawn.select("lang", "text").mapInArrow(_sample, "lang string, bits binary").collect()))
-    kept = [row for lang in counts for row in [r for r in rows if r[0] == lang][:SAMPLE_PER_LANGUAGE]]
+    # Rows with equal hashes, such as copies without an id, are all drawn or none.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
+    sample = drawn.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE).select("lang", "text")
+    kept = sorted(map(tuple, sample.mapInArrow(_sample, "lang string, bits binary").collect()))
     if not kept:
         return None
     bits = np.frombuffer(b"".join(row[1] for row in kept), np.uint8).reshape(len(kept), -1)

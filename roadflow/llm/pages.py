@@ -55,6 +55,9 @@ NAMED_WORDS = COMMENT_WORDS | frozenset(
     "ad ads adbox advert adverts advertisement sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar footer masthead cookie cookies consent gdpr notice notices banner popup modal overlay newsletter subscribe "
     "signup share sharing social related recommended widget toolbar login search".split())
+# Words that say nothing of their own beside those.
+CONTAINER_WORDS = frozenset("area bar block box button buttons container form inner items link links list post posts section "
+                            "slot text title top unit wrap wrapper user".split())
 # Headings that a class can mark as no content; their ids repeat what they say.
 # The title (h1) stays whatever its class.
 SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
@@ -90,9 +93,11 @@ def _is_apart(tag: str, attributes: str, article: int) -> bool:
         if name == "hidden" or (name == "role" and value in ROLES):
             return True
         if tag != "h1" and (name == "class" or name == "id" and tag not in SUBHEADINGS):
-            words = re.findall(r"[a-z]+", value)
-            if not (COMMENT_WORDS if tag == "article" else NAMED_WORDS).isdisjoint(words):
-                return True
+            known = COMMENT_WORDS if tag == "article" else NAMED_WORDS
+            # Within an article the whole name must say so: "share-of-income" may be a chapter.
+            for words in map(re.compile("[a-z]+").findall, value.split() if article == 2 else [value]):
+                if not known.isdisjoint(words) and (article < 2 or known.union(CONTAINER_WORDS).issuperset(words)):
+                    return True
     return False
 
 

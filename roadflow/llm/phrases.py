@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.common import read_table, runs_of_rows, text_blocks
-from roadflow.llm.scoring import packed_keys, unpacked_keys
+from roadflow.llm.scoring import packed_counts, packed_keys, unpacked_counts, unpacked_keys
 from roadflow.session import scratch_path
 
 LONGEST = 5
@@ -162,15 +162,6 @@ def candidate_counts(trie: Trie, words: np.ndarray, length: int) -> pa.RecordBat
         pa.array([packed_counts(counts[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())], names=["part", "keys", "counts"])
 
 
-def packed_counts(counts: np.ndarray) -> bytes:
-    kind = np.min_scalar_type(counts.max())
-    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
-
-
-def unpacked_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{data[0]}", offset=1)
-
-
 def counter(shared, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -69,7 +69,7 @@ def bigrams(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _counted(keys: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and how often each stands in a learnt text."""
     distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place[learnt], minlength=len(distinct)).astype(np.uint32)
+    return distinct, np.bincount(place[learnt], minlength=len(distinct))
 
 
 def _ranges(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -98,20 +98,30 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(gaps.view("<u8").ravel(), dtype=np.uint64) + np.frombuffer(data, np.uint64, count=1, offset=1)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts in as many bytes as the largest needs, up to 64 bits."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1)
+
+
 def _slices(order: int, block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
     cuts = _ranges(keys, ranges)
     full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
     return pa.table({
         "range": pa.array([order * ranges + i for i in full], pa.int64()), "block": pa.array([block] * len(full), pa.int64()),
         "keys": pa.array([packed_keys(keys[cuts[i]:cuts[i + 1]]) for i in full], pa.binary()),
-        "counts": pa.array([counts[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
+        "counts": pa.array([packed_counts(counts[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())})
 
 
 def _totals(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Corpus counts of a range: distinct keys' totals, the place of every
     block's key among them, and how many keys each block sent."""
     parts = [unpacked_keys(k) for k in slices["keys"].to_pylist()]
-    counts = np.frombuffer(b"".join(slices["counts"].to_pylist()), np.uint32)
+    counts = np.concatenate(list(map(unpacked_counts, slices["counts"].to_pylist())))
     _, place = np.unique(np.concatenate(parts), return_inverse=True)
     return np.bincount(place, weights=counts), place, list(map(len, parts))
 
@@ -163,14 +173,14 @@ def score(docs: DataFrame, learnt: Column) -> DataFrame:
 
     def add(slices: pa.Table) -> pa.Table:
         totals, place, sizes = _totals(slices)
-        found = np.split(totals[place].astype(np.uint32), np.cumsum(sizes)[:-1])
+        found = np.split(totals[place].astype(np.uint64), np.cumsum(sizes)[:-1])
         return pa.table({"block": slices["block"], "range": slices["range"],
-                         "totals": pa.array([part.tobytes() for part in found], pa.binary())})
+                         "totals": pa.array(list(map(packed_counts, found)), pa.binary())})
 
     def traverse(rows: pa.Table, arcs: pa.Table) -> pa.Table:
         words, starts = tokens(rows["text"], TokenHashes())
         parts = sorted(zip(arcs["range"].to_pylist(), arcs["totals"].to_pylist()))
-        totals = np.frombuffer(b"".join(part for _, part in parts), np.uint32).astype(np.float64)
+        totals = np.concatenate([unpacked_counts(part) for _, part in parts]).astype(np.float64)
         single, word_at = np.unique(words, return_inverse=True)
         _, pair_at = np.unique(bigrams(words, starts), return_inverse=True)
         word_count, pair_count = totals[:len(single)], totals[len(single):]

@@ -45,11 +45,22 @@ def path_of(url: Column) -> Column:
     return _part(url, r"://[^/?#]*([^?#]*)")
 
 
+def resolved_path(path: Column) -> Column:
+    """A path without ``.`` and ``..`` in it."""
+    kept = F.aggregate(
+        F.split(F.substring(path, 2, 1 << 30), "/"), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    ending = F.when(path.rlike(r"/\.\.?$") & (F.size(kept) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"), ending)).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """What names a page whatever the scheme and fragment; null without a host."""
-    path = path_of(url)
-    return F.when(host_of(url) != "", F.concat(
-        host_of(url), F.when(path == "", "/").otherwise(path), _part(url, r"://[^?#]*(\?[^#]*)")))
+    """What names a page whatever the scheme, its usual port and the fragment;
+    null without a host."""
+    path, host = path_of(url), F.regexp_replace(host_of(url), ":(80|443)?$", "")
+    return F.when(host != "", F.concat(
+        host, F.when(path == "", "/").otherwise(resolved_path(path)), _part(url, r"://[^?#]*(\?[^#]*)")))
 
 
 def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...]) -> Column:
@@ -67,7 +78,9 @@ def target(url: Column, link: Column) -> Column:
     link = F.replace(link, F.lit("&amp;"), F.lit("&"))
     site = F.concat(F.lit("http://"), host_of(url))
     folder = F.regexp_extract(path_of(url), r"^(.*/)", 1)
-    return F.when(link == "", None).when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link) \
+    return F.when((link == "") | F.startswith(link, F.lit("#")), None) \
+        .when(F.startswith(link, F.lit("?")), F.concat(site, path_of(url), link)) \
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link) \
         .when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link)) \
         .when(F.startswith(link, F.lit("/")), F.concat(site, link)) \
         .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))

@@ -27,11 +27,22 @@ def test_rules_and_aliases(spark):
         10: ("www.example.com", "/en/q", "www.example.com/en/", "allow")}
 
 
+@pytest.mark.parametrize(("link", "verdict"), [
+    ("../es/1", "block"), ("./../../es/./x/../1", "block"), ("http://a.net:80/es/1", "block"), ("//A.net:443/es/1", "block"),
+    ("1", "allow"), ("#es", "allow"), ("?p=1", "allow"), ("/es", "allow"), ("/es/1?x", "block"), ("/en/../es/1#x", "block"),
+])
+def test_links_to_a_blocked_page(spark, link, verdict):
+    rows = [(1, "http://a.net/en/2", f'<link rel=canonical href="{link}">'), (2, "http://a.net/es/1", "")]
+    got = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: verdict, 2: "block"}
+
+
 @pytest.mark.parametrize(("markup", "text"), [
     ("<body><nav>menu</nav><article><h1>T &amp; t</h1><p>fo<b>o</b>\n bar<br>x<p>y</article><footer>f", "T & t foo bar x y"),
     ("<main><header><h1>T</h1></header><p>a <div class='user-comments'><p>no</div><p>b</main>tail", "T a b"),
     ("<article><p>a<script>if (a<b) '</p>'</script><!-- <p>c --><ul><li>1<li>2</ul><form>f</form></article>", "a 1 2"),
     ("<article><h1 class=banner>T</h1><p class='notice'>no<p>a<h2 class=ad>no</h2><h2 id=search>S</h2><p id=ad-1>no</article>", "T a S"),
+    ("<article><section id='related-work'>r</section><div class='share-of-income'>s</div><div class='wide share-buttons'>no</div></article>", "r s"),
     ("3 < 4 <a title='>'>link</a>", "3 < 4 link"), ("<article><p>cut <a hre", "cut"), ("", ""), (None, ""),
 ])
 def test_main_text(spark, markup, text):

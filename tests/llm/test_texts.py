@@ -7,6 +7,8 @@ import itertools
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -190,3 +192,21 @@ def test_digests(spark, odd_dir):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text")
     got = {r.doc_id: r.decoded_sha256 for r in bpe.token_digests(spark, odd_dir).collect()}
     assert got == {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in documents.collect()}
+
+
+def test_counts_of_any_size_are_packed_whole():
+    for largest in (0, 255, 256, 2**32 - 1, 2**32, 2**53):
+        counts = np.array([0, 1, largest], dtype=np.uint64)
+        assert (scoring.unpacked_counts(scoring.packed_counts(counts)) == counts).all()
+    slices = pa.table({"keys": [scoring.packed_keys(np.array([5], np.uint64))] * 3,
+                       "counts": [scoring.packed_counts(np.array([2**32 - 1], np.uint64))] * 3})
+    assert scoring._totals(slices)[0].tolist() == [3 * (2**32 - 1)]
+
+
+def test_language_sample_is_bounded_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 20)
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda bits, labels: seen.append(len(labels)))
+    rows = [(None, "en", f"some text number {i}") for i in range(500)] + [(None, "fr", "la même chose")] * 500
+    language.train(spark.createDataFrame(rows, "doc_id long, lang string, text string"), F.col("doc_id"))
+    assert seen and seen[0] <= 40
