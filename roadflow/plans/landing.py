@@ -145,8 +145,9 @@ def typed_rows(kept: DataFrame, schema: StructType) -> DataFrame:
 def load_table(kept: DataFrame, lines: DataFrame, table_name: str, root: str | None = None) -> dict:
     """Load one raw table from the kept lines of its files and replace it.
 
-    Returns ``{"table_name", "files", "rows_loaded", "status"}``; on failure
-    the previous content stays visible.
+    Returns ``{"table_name", "files", "rows_loaded", "status"}``. If a value does
+    not convert, the status is ``failed`` and the previous content stays
+    visible; any other error is raised.
     """
     spark = kept.sparkSession
     schema = schemas.RAW_TABLES[table_name]
@@ -155,7 +156,9 @@ def load_table(kept: DataFrame, lines: DataFrame, table_name: str, root: str | N
     location = storage.table_location(spark, table_name, root)
     try:
         version = storage.publish(rows, location)
-    except Exception:
+    except Exception as error:
+        if "USER_RAISED_EXCEPTION" not in str(error):
+            raise
         return {"table_name": table_name, "files": files, "rows_loaded": 0, "status": "failed"}
     loaded = spark.read.schema(schema).parquet(version).count()
     return {"table_name": table_name, "files": files, "rows_loaded": loaded, "status": "loaded"}

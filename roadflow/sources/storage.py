@@ -10,8 +10,8 @@ table is a folder of versions:
 A publish writes a new version folder with an ordinary Spark write and, only
 after that job has committed, creates the marker. Readers take the newest
 marker's version, so they see either the complete old content or the
-complete new content, never a mix; a stopped publish leaves an unmarked
-folder that nobody reads, and the next run simply writes a new version.
+complete new content, never a mix. A publish that fails removes what it wrote; one that
+is killed leaves an unmarked folder that nobody reads.
 Old versions are kept (nothing is deleted), like a table's history.
 
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code
@@ -74,9 +74,14 @@ def publish(df: DataFrame, location: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
-    writer.save(target)
-    if arrange is not None:
-        arrange(target)
+    try:
+        writer.save(target)
+        if arrange is not None:
+            arrange(target)
+    except BaseException:
+        fs, unfinished = _fs(spark, target)
+        fs.delete(unfinished, True)
+        raise
     fs, marker = _fs(spark, join_path(location, COMMITS, version))
     stream = fs.create(marker, False)
     stream.write(bytearray(f"v-{version}\n", "utf-8"))

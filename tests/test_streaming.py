@@ -122,6 +122,7 @@ def test_merge_stopped_inside_its_write_loses_and_doubles_nothing(spark, scratch
                              .otherwise(F.col("trip_count")))
     with pytest.raises(Exception, match="stopped"):
         INC.merge_into_store(failing, location, 1)
+    assert os.listdir(location + "/run-0-1-1") == []
     before = {r.route: r.trip_count for r in INC.read_store(spark, location).collect()}
     assert before == {1: 2, 2: 1}
     assert INC.merge_into_store(new, location, 1)
