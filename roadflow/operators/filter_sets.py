@@ -8,7 +8,8 @@ ranges would cost sets x rows. Instead the frame is summarised once:
    of ``avg_travel_time`` and the summed ``trip_count``, rolled up from that
    finest level to the all-routes and all-types totals;
 2. a dense (scope, type key, day, hour) grid of running totals: over days
-   for each hour, and over days and hours together.
+   for each hour, and over days and hours together. Only days with rows count,
+   so a single stray date long ago adds one day, not the years since.
 
 A set's day x hour rectangle is then four signed corners of the two-way
 running totals, and its volume in one hour is the running total at its last
@@ -17,7 +18,8 @@ grid, with narrow rows. Sets that keep all routes look up every route scope
 (for the busiest and slowest routes) and the all-routes scope (for totals
 and the peak hour); a set with one route looks up that route only. The grid
 is bounded by routes x types x days x 24, whatever the number of
-observations, and the lookups grow with sets x routes.
+observations. Sets that select the same rows are looked up once, so the
+lookups grow with different selections x routes.
 
 Travel-time sums are kept as decimals with 18 places, so differences of
 running totals are exact.
@@ -94,14 +96,23 @@ def summarise(frame: DataFrame) -> DataFrame:
     return cells(frame).checkpoint()
 
 
-def day_axis(summary: DataFrame) -> tuple[Column, Column]:
-    """First day and number of days of the frame, as scalar subqueries."""
-    first_day = summary.agg(F.min("date")).scalar()
-    days = summary.agg(F.datediff(F.max("date"), F.min("date")) + 1).scalar()
-    return first_day, days
+def day_numbers(summary: DataFrame, sets: DataFrame) -> DataFrame:
+    """For every date of the frame and every bound of a set, ``day``: how many
+    observed days there are up to it, and whether it is ``observed`` itself (1 or 0).
 
+    The running count goes over distinct dates, which the calendar bounds."""
+    observed = summary.where(F.col("date").isNotNull()).select("date", F.lit(1).alias("observed"))
+    asked = sets.select(F.explode(F.array(_bound("start_date"), _bound("end_date"))).alias("date"), F.lit(0).alias("observed"))
+    dates = observed.unionByName(asked.where(F.col("date").isNotNull())).groupBy("date").agg(
+        F.max("observed").alias("observed"))
+    return dates.withColumn("day", F.sum("observed").over(Window.orderBy("date")).cast("int"))
 
-def grid(summary: DataFrame, first_day: Column, days: Column) -> DataFrame:
+
+def _bound(column: str) -> Column:
+    return F.col(column).try_cast("date")
+
+
+def grid(summary: DataFrame, numbers: DataFrame) -> DataFrame:
     """Running totals on a dense (scope, type key, day index, hour) grid.
 
     ``c_*``: totals over days up to and including the day, for that hour
@@ -111,11 +122,12 @@ def grid(summary: DataFrame, first_day: Column, days: Column) -> DataFrame:
     holds scopes x types x days x 24 rows whatever the number of
     observations.
     """
-    indexed = summary.withColumn("di", F.datediff("date", first_day))
+    indexed = summary.join(numbers.select("date", F.col("day").alias("di")), "date")
+    days = numbers.agg(F.max("day")).scalar()
     keys = summary.select("all_routes", "route_key", "tkey").distinct()
     spine = keys.select(
         "*",
-        F.explode(F.sequence(F.lit(0), days - 1)).alias("di"),
+        F.explode(F.sequence(F.lit(1), days)).alias("di"),
     ).select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     scope = ["all_routes", "route_key", "tkey"]
     dense = spine.join(indexed.drop("date"), [*scope, "di", "hour"], "left")
@@ -133,34 +145,31 @@ def grid(summary: DataFrame, first_day: Column, days: Column) -> DataFrame:
     )
 
 
-def set_bounds(sets: DataFrame, first_day: Column, days: Column) -> DataFrame:
-    """Each set with its day-index bounds ``lo_di`` (day before the first
-    day) and ``hi_di`` (last day), clamped hours and an ``empty`` flag."""
-    start = F.col("start_date").try_cast("date")
-    end = F.col("end_date").try_cast("date")
-    lo_di = F.when(start.isNull(), F.lit(-1)).otherwise(F.datediff(start, first_day) - 1)
-    hi_di = F.when(end.isNull(), days - 1).otherwise(F.least(F.datediff(end, first_day), days - 1))
-    lo_di = F.greatest(lo_di, F.lit(-1))
-    hour_lo = F.greatest(F.col("hour_lo"), F.lit(0))
-    hour_hi = F.least(F.col("hour_hi"), F.lit(23))
-    return sets.select(
-        "set_id", "route", "trip_type",
-        lo_di.alias("lo_di"), hi_di.alias("hi_di"), hour_lo.alias("h_lo"), hour_hi.alias("h_hi"),
-        ((hi_di <= lo_di) | (hour_lo > hour_hi) | days.isNull()).alias("empty"),
-    )
+SELECTION = ("all_routes", "route_key", "tkey", "lo_di", "hi_di", "h_lo", "h_hi")
+
+
+def set_bounds(sets: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The sets that select anything, with their scope, the numbers of the day
+    before their first (``lo_di``) and of their last day (``hi_di``), and clamped
+    hours."""
+    first = numbers.select(F.col("date").alias("first"), (F.col("day") - F.col("observed")).alias("before"))
+    last = numbers.select(F.col("date").alias("last"), F.col("day").alias("until"))
+    days = F.coalesce(numbers.agg(F.max("day")).scalar(), F.lit(0))
+    dated = sets.join(first, _bound("start_date") == F.col("first"), "left").join(
+        last, _bound("end_date") == F.col("last"), "left")
+    return dated.select(
+        "set_id", F.col("route").isNull().alias("all_routes"), F.coalesce("route", F.lit(0)).alias("route_key"),
+        F.col("trip_type").alias("tkey"), F.coalesce("before", F.lit(0)).alias("lo_di"), F.coalesce("until", days).alias("hi_di"),
+        F.greatest("hour_lo", F.lit(0)).alias("h_lo"), F.least("hour_hi", F.lit(23)).alias("h_hi"),
+    ).where("lo_di < hi_di AND h_lo <= h_hi")
 
 
-def _scopes(bounds: DataFrame, cube: DataFrame, per_route: bool) -> DataFrame:
-    """(set, scope) pairs: the set's own scope, or every route scope of it."""
-    b = bounds.where(~F.col("empty")).withColumnRenamed("trip_type", "tkey")
-    if per_route:
-        routes = cube.where(~F.col("all_routes")).select("route_key", "tkey").distinct()
-        chosen = b.join(routes, "tkey").where(F.col("route").isNull() | (F.col("route") == F.col("route_key")))
-        chosen = chosen.withColumn("all_routes", F.lit(False))
-    else:
-        chosen = b.select("*", F.col("route").isNull().alias("all_routes"),
-                          F.coalesce(F.col("route"), F.lit(0)).alias("route_key"))
-    return chosen.select("set_id", "tkey", "lo_di", "hi_di", "h_lo", "h_hi", "all_routes", "route_key")
+def _per_route(selections: DataFrame, cube: DataFrame) -> DataFrame:
+    """(selection, route) pairs: the selection's own route, or every route."""
+    routes = cube.where(~F.col("all_routes")).select("tkey", F.col("route_key").alias("one_route")).distinct()
+    return selections.join(routes, "tkey").where(F.col("all_routes") | (F.col("route_key") == F.col("one_route"))).select(
+        "selection", F.lit(False).alias("all_routes"), F.col("one_route").alias("route_key"), "tkey",
+        "lo_di", "hi_di", "h_lo", "h_hi")
 
 
 def _signed_sum(measure: str) -> Column:
@@ -169,71 +178,70 @@ def _signed_sum(measure: str) -> Column:
     return F.sum(F.when(F.col("sign") > 0, F.col(measure)).otherwise(-F.col(measure)))
 
 
-def rectangle_sums(bounds: DataFrame, cube: DataFrame, per_route: bool) -> DataFrame:
-    """Per (set, scope): the four measures over the set's days x hours, from
-    four signed corners of the two-way running totals."""
-    chosen = _scopes(bounds, cube, per_route)
-    corners = chosen.select(
-        "set_id", "all_routes", "route_key", "tkey",
+def rectangle_sums(selections: DataFrame, cube: DataFrame) -> DataFrame:
+    """Per (selection, route): the four measures over the selection's days x
+    hours, from four signed corners of the two-way running totals."""
+    corners = _per_route(selections, cube).select(
+        "selection", "all_routes", "route_key", "tkey",
         F.explode(F.array(
             F.struct(F.col("hi_di").alias("di"), F.col("h_hi").alias("hour"), F.lit(1).alias("sign")),
             F.struct(F.col("lo_di").alias("di"), F.col("h_hi").alias("hour"), F.lit(-1).alias("sign")),
             F.struct(F.col("hi_di").alias("di"), (F.col("h_lo") - 1).alias("hour"), F.lit(-1).alias("sign")),
             F.struct(F.col("lo_di").alias("di"), (F.col("h_lo") - 1).alias("hour"), F.lit(1).alias("sign")),
         )).alias("k"),
-    ).select("set_id", "all_routes", "route_key", "tkey", "k.di", "k.hour", "k.sign")
+    ).select("selection", "all_routes", "route_key", "tkey", "k.di", "k.hour", "k.sign")
     # Corners before the first day or hour are zero and have no grid row.
     joined = corners.join(cube.select("all_routes", "route_key", "tkey", "di", "hour",
                                       *[f"p_{m}" for m in MEASURES]),
                           ["all_routes", "route_key", "tkey", "di", "hour"], "inner")
-    return joined.groupBy("set_id", F.col("route_key").alias("route")).agg(
+    return joined.groupBy("selection", F.col("route_key").alias("route")).agg(
         *[_signed_sum(f"p_{m}").alias(m) for m in MEASURES]
     )
 
 
-def hour_sums(bounds: DataFrame, cube: DataFrame) -> DataFrame:
-    """Per (set, hour of its range): the measures over the set's days, on
-    the set's own scope."""
-    chosen = _scopes(bounds, cube, per_route=False)
-    hours = chosen.select("*", F.explode(F.sequence("h_lo", "h_hi")).alias("hour"))
+def hour_sums(selections: DataFrame, cube: DataFrame) -> DataFrame:
+    """Per (selection, hour of its range): the measures over the selection's
+    days, on its own scope."""
+    hours = selections.select("*", F.explode(F.sequence("h_lo", "h_hi")).alias("hour"))
     ends = hours.select(
-        "set_id", "all_routes", "route_key", "tkey", "hour",
+        "selection", "all_routes", "route_key", "tkey", "hour",
         F.explode(F.array(
             F.struct(F.col("hi_di").alias("di"), F.lit(1).alias("sign")),
             F.struct(F.col("lo_di").alias("di"), F.lit(-1).alias("sign")),
         )).alias("k"),
-    ).select("set_id", "all_routes", "route_key", "tkey", "hour", "k.di", "k.sign")
+    ).select("selection", "all_routes", "route_key", "tkey", "hour", "k.di", "k.sign")
     joined = ends.join(cube.select("all_routes", "route_key", "tkey", "di", "hour",
                                    *[f"c_{m}" for m in MEASURES]),
                        ["all_routes", "route_key", "tkey", "di", "hour"], "inner")
-    return joined.groupBy("set_id", "hour").agg(
+    return joined.groupBy("selection", "hour").agg(
         *[_signed_sum(f"c_{m}").alias(m) for m in MEASURES]
     )
 
 
-def _prepare(frame: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _prepare(frame: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The different selections, which selection each set makes, and the grid."""
     summary = summarise(frame)
-    first_day, days = day_axis(summary)
-    cube = grid(summary, first_day, days).checkpoint()
-    return set_bounds(sets, first_day, days), cube
+    numbers = day_numbers(summary, sets).checkpoint()
+    bounds = set_bounds(sets, numbers)
+    selections = bounds.groupBy(*SELECTION).agg(F.min("set_id").alias("selection")).checkpoint()
+    members = bounds.join(selections, list(SELECTION)).select("set_id", "selection")
+    return selections, members, grid(summary, numbers).checkpoint()
 
 
 def kpis_per_set(frame: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per filter set: set_id, total_trips, average_travel_time,
     peak_hour, busiest_route (0 and NULLs for an empty selection)."""
-    bounds, cube = _prepare(frame, sets)
-    hourly = hour_sums(bounds, cube)
-    figures = hourly.groupBy("set_id").agg(
+    selections, members, cube = _prepare(frame, sets)
+    figures = hour_sums(selections, cube).groupBy("selection").agg(
         F.sum("n").alias("total_trips"),
         F.try_divide(F.sum("s").cast("double"), F.sum("c")).alias("average_travel_time"),
         F.min_by("hour", F.when(F.col("n") > 0, F.struct((-F.col("v")).alias("k"), F.col("hour")))).alias("peak_hour"),
     )
-    routes = route_measures(bounds, cube)
-    busiest = routes.groupBy("set_id").agg(
+    busiest = route_measures(selections, cube).groupBy("selection").agg(
         F.min_by("route", F.struct((-F.col("rows")).alias("k"), F.col("route"))).alias("busiest_route")
     )
-    out = sets.select("set_id").join(figures, "set_id", "left").join(busiest, "set_id", "left")
-    return out.select(
+    found = members.join(figures.join(busiest, "selection", "left"), "selection")
+    return sets.select("set_id").join(found, "set_id", "left").select(
         "set_id",
         F.coalesce("total_trips", F.lit(0)).cast("bigint").alias("total_trips"),
         F.when(F.col("total_trips") > 0, F.col("average_travel_time")).alias("average_travel_time"),
@@ -242,12 +250,11 @@ def kpis_per_set(frame: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def route_measures(bounds: DataFrame, cube: DataFrame) -> DataFrame:
-    """Per (set, route with rows in its selection): rows, mean of
-    avg_travel_time and summed trip_count."""
-    per_route = rectangle_sums(bounds, cube, per_route=True)
-    return per_route.select(
-        "set_id", "route",
+def route_measures(selections: DataFrame, cube: DataFrame) -> DataFrame:
+    """Per (selection, route with rows in it): rows, mean of avg_travel_time
+    and summed trip_count."""
+    return rectangle_sums(selections, cube).select(
+        "selection", "route",
         F.col("n").alias("rows"),
         F.try_divide(F.col("s").cast("double"), F.col("c")).alias("avg_travel_time"),
         F.col("v").cast("bigint").alias("trip_count"),
@@ -256,11 +263,11 @@ def route_measures(bounds: DataFrame, cube: DataFrame) -> DataFrame:
 
 def slowest_routes_per_set(frame: DataFrame, sets: DataFrame, k: int = 10) -> DataFrame:
     """Per filter set, the k routes with the highest mean travel time in its
-    selection (ties by ascending route); the ranking window holds one set's
-    routes at a time."""
-    bounds, cube = _prepare(frame, sets)
-    routes = route_measures(bounds, cube)
-    order = Window.partitionBy("set_id").orderBy(F.desc("avg_travel_time"), F.asc("route"))
-    ranked = routes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("set_id", F.col("rank").cast("int").alias("rank"), F.col("route").cast("int").alias("route"),
-                         "avg_travel_time", "trip_count")
+    selection (ties by ascending route); the ranking window holds one
+    selection's routes at a time."""
+    selections, members, cube = _prepare(frame, sets)
+    order = Window.partitionBy("selection").orderBy(F.desc("avg_travel_time"), F.asc("route"))
+    ranked = route_measures(selections, cube).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return members.join(ranked, "selection").select(
+        "set_id", F.col("rank").cast("int").alias("rank"), F.col("route").cast("int").alias("route"),
+        "avg_travel_time", "trip_count")
