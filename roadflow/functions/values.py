@@ -113,8 +113,3 @@ def weekday_name(date: str | Column) -> Column:
     # dayofweek is 1 for Sunday ... 7 for Saturday; shift to Monday = 1.
     number = ((F.dayofweek(d) + 5) % 7) + 1
     return F.element_at(F.array(*[F.lit(n) for n in WEEKDAYS]), number)
-
-
-def weekday_number(date: str | Column) -> Column:
-    """1 for Monday ... 7 for Sunday."""
-    return ((F.dayofweek(_c(date)) + 5) % 7) + 1

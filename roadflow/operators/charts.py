@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import values as V
 from roadflow.operators.frame import FRAME_COLUMNS, copies
-from roadflow.operators.sizing import broadcast_if_small
 
 HISTOGRAM_BINS = 50
 
@@ -117,19 +116,16 @@ def sample_rows(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
     sample is always exact and uniform. The final merge sees about n rows,
     not n rows from every task.
     """
-    key = F.rand(seed) if seed is not None else F.rand()
-    keyed = df.withColumn("_u", key)
+    keyed = df.withColumn("_u", F.rand(seed) if seed is not None else F.rand())
     total = df.count()
     if total <= n:
         return df
-    margin = n + 10.0 * (n ** 0.5) + 100.0
-    share = min(1.0, margin / total)
+    share = (n + 10.0 * (n ** 0.5) + 100.0) / total
     if share < 1.0:
         from roadflow.session import checkpoint_dir
 
         checkpoint_dir(df.sparkSession)
-        keyed = keyed.checkpoint()
-        candidates = keyed.where(F.col("_u") < share)
+        candidates = keyed.where(F.col("_u") < share).checkpoint()
         if candidates.count() >= n:
             keyed = candidates
     return keyed.orderBy("_u").limit(n).drop("_u")
@@ -243,26 +239,23 @@ def preview_rows(sel: DataFrame, n: int = 100, route_attributes: DataFrame | Non
     return _ranked(sel.select(*FRAME_COLUMNS), order, n, name="position")
 
 
-def default_routes(fact: DataFrame, n: int = 3) -> DataFrame:
-    """The n smallest distinct non-NULL routes of the fact table."""
-    routes = fact.where(F.col("route").isNotNull()).select("route").distinct()
+def default_routes(trips: DataFrame, n: int = 3) -> DataFrame:
+    """The n smallest distinct non-NULL routes of ``trips``."""
+    routes = trips.where(F.col("route").isNotNull()).select("route").distinct()
     return _ranked(routes, [F.asc("route")], n, name="position")
 
 
-def daily_travel_time_for_routes(fact: DataFrame, routes: DataFrame) -> DataFrame:
+def daily_travel_time_for_routes(fact: DataFrame, routes: list[int]) -> DataFrame:
     """Daily plain mean of ``avg_travel_time`` over the fact rows of the
-    chosen routes (a one-column ``route`` DataFrame), pooled across them;
-    undated rows are ignored."""
-    chosen = broadcast_if_small(routes.select(F.col("route").alias("chosen")).distinct())
-    rows = fact.where(F.col("date").isNotNull()).join(chosen, F.col("route") == F.col("chosen"), "left_semi")
+    chosen routes, pooled across them; undated rows are ignored. The list is a
+    filter that reaches the scan."""
+    rows = fact.where(F.col("date").isNotNull() & F.col("route").isin(routes))
     return rows.groupBy("date").agg(F.avg("avg_travel_time").alias("avg_travel_time"))
 
 
-def route_volume(fact: DataFrame, routes: DataFrame) -> DataFrame:
+def route_volume(fact: DataFrame, routes: list[int]) -> DataFrame:
     """Summed ``trip_count`` per chosen route over all its fact rows, undated ones included."""
-    chosen = broadcast_if_small(routes.select(F.col("route").alias("chosen")).distinct())
-    rows = fact.join(chosen, F.col("route") == F.col("chosen"), "left_semi")
-    return rows.groupBy("route").agg(F.sum("trip_count").cast("bigint").alias("trip_count"))
+    return fact.where(F.col("route").isin(routes)).groupBy("route").agg(F.sum("trip_count").cast("bigint").alias("trip_count"))
 
 
 def fact_row_cap(fact: DataFrame, n: int = 200_000) -> DataFrame:

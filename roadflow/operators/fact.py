@@ -94,7 +94,7 @@ def name_dictionary(dim_junctions: DataFrame) -> DataFrame:
 
 
 def grouped_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
-                  measures: list) -> DataFrame:
+                  measures: list, dated: bool = False) -> DataFrame:
     """Observations with a travel time aggregated on the fact grain with
     ``measures``, grouped on compact keys.
 
@@ -102,10 +102,10 @@ def grouped_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: Da
     minute), the route, a long-trip flag and dictionary numbers of the
     junction names; the text columns are decoded on the aggregated rows, so
     the per-observation work is a few integer joins and the shuffle carries
-    short rows. Dated and undated observations are aggregated in separate
-    branches, which keeps the validity test out of every later date or hour
-    condition that Catalyst pushes down to the scan. The dimensions must be
-    proven small: all four joins are broadcast.
+    short rows. ``dated`` says that every stamp is known to be valid: the key is
+    then the stamp itself, which keeps the validity test out of every later date
+    or hour condition that Catalyst pushes down to the scan. The dimensions must
+    be proven small: all four joins are broadcast.
     """
     dictionary = F.broadcast(name_dictionary(dim_junctions))
     keyed = dim_junctions.select("junction_id", "junction_name").join(dictionary, "junction_name", "left")
@@ -125,12 +125,9 @@ def grouped_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: Da
         .join(ends, F.col("tcs2") == F.col("e_id"), "left")
     )
     keys = ["route", (F.col("stt") > V.LONG_TRIP_SECONDS).alias("long_trip"), "start_key", "end_key"]
-    valid = S.valid_stamp("trip_timestamp")
-    dated = joined.where(valid).groupBy(F.col("trip_timestamp").alias("stamp"), *keys).agg(*measures)
-    undated = joined.where(~valid).groupBy(*keys).agg(*measures).select(
-        F.lit(None).cast("string").alias("stamp"), "*"
-    )
-    grouped = dated.unionByName(undated)
+    stamp = F.col("trip_timestamp")
+    grouped = joined.groupBy(
+        (stamp if dated else F.when(S.valid_stamp(stamp), stamp)).alias("stamp"), *keys).agg(*measures)
     start_names = dictionary.select(F.col("name_key").alias("sk"), F.col("junction_name").alias("junction_start"))
     end_names = dictionary.select(F.col("name_key").alias("ek"), F.col("junction_name").alias("junction_end"))
     decoded = grouped.join(start_names, F.col("start_key") == F.col("sk"), "left").join(
@@ -160,14 +157,17 @@ FACT_MEASURES = (
 
 
 def fact_trips(stg_trips: DataFrame, dim_routes: DataFrame, dim_junctions: DataFrame,
-               broadcast_dims: bool = False) -> DataFrame:
+               broadcast_dims: bool = False, dated: bool = False) -> DataFrame:
     """Fact table: one row per (date, time, route, trip type, start name, end name).
+    ``dated`` leaves out observations without a valid stamp.
 
     With dimensions proven small (``broadcast_dims``) the grain is grouped on
     compact keys (``grouped_trips``); otherwise the text keys are grouped
     directly after joins the planner chooses.
     """
+    if dated:
+        stg_trips = stg_trips.where(S.valid_stamp("trip_timestamp"))
     if not broadcast_dims:
         return aggregate_trips(enriched_trips(stg_trips, dim_routes, dim_junctions, broadcast_dims))
     measures = [make().alias(name) for name, make in FACT_MEASURES]
-    return grouped_trips(stg_trips, dim_routes, dim_junctions, measures).select(*FACT_COLUMNS)
+    return grouped_trips(stg_trips, dim_routes, dim_junctions, measures, dated).select(*FACT_COLUMNS)

@@ -15,7 +15,9 @@ from roadflow.operators import charts as C
 from roadflow.operators import dimensions as D
 from roadflow.operators import frame as FR
 from roadflow.operators import kpis as K
+from roadflow.operators import staging as ST
 from roadflow.plans.star import STAR_CTES_SQL, star
+from roadflow.sources import tables as T
 
 
 def frame(spark: SparkSession, tables_dir: str, fan_out: bool = True, compact: bool = False) -> DataFrame:
@@ -28,8 +30,8 @@ def frame(spark: SparkSession, tables_dir: str, fan_out: bool = True, compact: b
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes) if fan_out else None
     if compact:
-        return FR.compact_frame(models.fact, attrs, broadcast_attributes=models.dims_broadcast)
-    return FR.analysis_frame(models.fact, attrs, fan_out=fan_out, broadcast_attributes=models.dims_broadcast)
+        return FR.compact_frame(models.dated_fact, attrs, broadcast_attributes=models.dims_broadcast)
+    return FR.analysis_frame(models.dated_fact, attrs, fan_out=fan_out, broadcast_attributes=models.dims_broadcast)
 
 
 def selection(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
@@ -151,31 +153,29 @@ def daily_route_trend(spark: SparkSession, tables_dir: str, route=None, **filter
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 100, **filters) -> DataFrame:
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes)
-    compact = FR.apply_filters(FR.compact_frame(models.fact, attrs, models.dims_broadcast), **filters)
+    compact = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, models.dims_broadcast), **filters)
     return C.preview_rows(compact, n, attrs, models.dims_broadcast)
 
 
 def default_routes(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    return C.default_routes(star(spark, tables_dir).fact, n)
+    """The smallest route ids of the fact table. A route is in the fact when an
+    observation of it has a travel time, so the fact itself isn't built."""
+    return C.default_routes(ST.stg_trips(T.trips_raw(spark, tables_dir)).where(F.col("stt").isNotNull()), n)
 
 
-def _chosen_routes(spark: SparkSession, fact: DataFrame, routes) -> DataFrame:
-    if routes is None:
-        return C.default_routes(fact).select("route")
-    return spark.createDataFrame([(int(r),) for r in routes], "route int")
+def _chosen_routes(spark: SparkSession, tables_dir: str, routes) -> list[int]:
+    return [row.route for row in default_routes(spark, tables_dir).collect()] if routes is None else list(routes)
 
 
 def daily_travel_time_for_routes(spark: SparkSession, tables_dir: str, routes=None) -> DataFrame:
     """Daily mean over a list of routes on the plain fact (default: the three
     smallest route ids)."""
-    fact = star(spark, tables_dir).fact
-    return C.daily_travel_time_for_routes(fact, _chosen_routes(spark, fact, routes))
+    return C.daily_travel_time_for_routes(star(spark, tables_dir).dated_fact, _chosen_routes(spark, tables_dir, routes))
 
 
 def route_volume(spark: SparkSession, tables_dir: str, routes=None) -> DataFrame:
     """Summed trip count per chosen route on the plain fact."""
-    fact = star(spark, tables_dir).fact
-    return C.route_volume(fact, _chosen_routes(spark, fact, routes))
+    return C.route_volume(star(spark, tables_dir).fact, _chosen_routes(spark, tables_dir, routes))
 
 
 def fact_row_cap(spark: SparkSession, tables_dir: str, n: int = 200_000) -> DataFrame:
@@ -356,7 +356,7 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes)
     small = models.dims_broadcast
-    sel = FR.apply_filters(FR.compact_frame(models.fact, attrs, small), **filters).checkpoint()
+    sel = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, small), **filters).checkpoint()
     route = filters.get("route", FR.ALL)
     one_route = route is not None and not (isinstance(route, str) and route == FR.ALL)
     figures = K.kpis(sel)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from roadflow import schemas
+from roadflow.functions import values as V
 from roadflow.operators import charts as C
 from roadflow.operators import dimensions as D
 from roadflow.operators import frame as FR
@@ -45,10 +46,13 @@ def publish_models(spark: SparkSession, tables_dir: str, root: str | None = None
 
 
 def published_selection(spark: SparkSession, root: str | None = None, **filters) -> DataFrame:
-    """The filtered frame in compact form, from the published tables alone."""
+    """The filtered frame in compact form, from the published tables alone. The
+    fact may have been published by another tool: a row whose time is no
+    ``HH:MM:SS`` text is left out."""
     fact = storage.read_current(spark, storage.table_location(spark, "fact_trips", root), schemas.FACT_TRIPS)
+    timed = fact.where(V.hour_of_time("time").isNotNull())
     dim_routes = storage.read_current(spark, storage.table_location(spark, "dim_routes", root))
-    return FR.apply_filters(FR.compact_frame(fact, D.route_attributes(dim_routes)), **filters)
+    return FR.apply_filters(FR.compact_frame(timed, D.route_attributes(dim_routes)), **filters)
 
 
 def store_results(spark: SparkSession, root: str | None = None, **filters) -> None:

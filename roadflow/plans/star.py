@@ -38,6 +38,11 @@ class Star:
     fact: DataFrame
     dims_broadcast: bool = False
 
+    @property
+    def dated_fact(self) -> DataFrame:
+        """The fact rows with a date, all that the analysis frame holds."""
+        return FT.fact_trips(self.stg_trips, self.dim_routes, self.dim_junctions, self.dims_broadcast, dated=True)
+
 
 def star_from_raw(trips_raw: DataFrame, routes: DataFrame, junctions: DataFrame, check_sizes: bool = True) -> Star:
     """Build the models from the three raw tables.
@@ -127,8 +132,6 @@ def route_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.route_attributes(star(spark, tables_dir).dim_routes)
 
 
-FACT_SCHEMA = schemas.FACT_TRIPS
-
 # ---------------------------------------------------------------------------
 # The models in plain SQL over the raw tables trips_raw, routes, junctions.
 # Each constant is a list of named common table expressions; the queries

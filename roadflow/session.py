@@ -10,7 +10,6 @@ none (local runs and tests).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,15 +73,3 @@ def join_path(base: str, *parts: str) -> str:
     for part in parts:
         out = out + "/" + part.strip("/")
     return out
-
-
-def local_fs_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from roadflow.plans import dashboard as D
 from roadflow.plans import network as N
 from roadflow.plans import published as P
@@ -47,3 +49,13 @@ def test_refresh_exports_the_selection_in_parts(spark, sf_small, tmp_path):
     wanted = D.selection(spark, sf_small, route=46)
     assert exported.count() == wanted.count() > 0
     assert exported.exceptAll(wanted).count() == 0
+
+
+def test_rows_without_a_proper_time_are_left_out(spark, sf_small, scratch):
+    root = scratch + "/foreign"
+    P.publish_models(spark, sf_small, root)
+    location = storage.table_location(spark, "fact_trips", root)
+    fact = storage.read_current(spark, location).where("date IS NOT NULL").limit(3).checkpoint()
+    storage.publish(fact.withColumn("time", F.explode(F.array(*map(F.lit, ["08:15:30", "8:15", "", "25:00:00"])))), location)
+    found = P.published_selection(spark, root).select("time", "hour").distinct().collect()
+    assert [tuple(r) for r in found] == [("08:15:30", 8)]

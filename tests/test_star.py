@@ -28,3 +28,8 @@ def test_model_matches_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_model_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_the_fact_reads_the_observations_once(spark, sf_small):
+    plan = S.star(spark, sf_small).fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [timestamp#") == 1
