@@ -3,10 +3,11 @@
 Vectors of a label are compared block against block, where the blocks'
 distances to the pivots leave room for a link. Each vector has a code, the
 signs of its components after a random rotation, and a correction factor, the
-inner product of vector and code. Code times vector over factor estimates a
-cosine without bias, with an error bound that the factor gives; only pairs
-whose bound reaches the threshold are computed in full. Equal vectors are one
-node, and pairs are counted inside the tasks, never written as rows.
+inner product of vector and code; the index stores both. Code times vector over
+factor estimates a cosine without bias, with an error bound that the factor
+gives; only pairs whose bound reaches the threshold are computed in full. Equal
+vectors are one node, and pairs are counted inside the tasks, never written as
+rows.
 """
 
 from __future__ import annotations
@@ -18,19 +19,26 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadflow.llm.clusters import LINKS, across, node_classes, summarise
-from roadflow.llm.common import read_table
+from roadflow.llm.common import read_table, runs_of_rows
 from roadflow.llm.vectors import blocks, choose_pivots, matrix_of, packed, unpacked
 from roadflow.session import checkpoint_dir
 
 COSINE = 0.98
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
+# Blocks that are sent to a task together.
+TILE_BLOCKS = 16
+# Tasks that share the search for a label's meetings.
+LABEL_SHARES = 16
 # Width of the error bound in standard deviations of the estimate: it misses
 # fewer than one link in a million.
 CONFIDENCE = 5.0
 # Pairs computed in full at once.
 EXACT_PAIRS = 200_000
+# What a block's comparison needs of each of its vectors.
+PAYLOAD = ["node", "weight", "vec", "code", "factor"]
 
 
 def rotation(width: int) -> np.ndarray:
@@ -62,23 +70,73 @@ def unit_vectors(embeddings: DataFrame, width: int) -> DataFrame:
         run, "vec_id long, part int, node binary, vec binary")
 
 
-def linked(left: np.ndarray, right: np.ndarray, turn: np.ndarray) -> np.ndarray:
-    """Which unit vectors of ``left`` have a cosine of at least ``COSINE``
-    with which of ``right``."""
-    width = left.shape[1]
-    turned = left @ turn
-    codes = np.where(turned >= 0, 1.0, -1.0) / np.sqrt(width)
-    factor = (codes * turned).sum(axis=1)
-    error = np.sqrt(np.maximum(1 - factor**2, 0)) / factor / np.sqrt(max(width - 1, 1))
-    estimate = (codes.astype(np.float32) @ (right @ turn).T.astype(np.float32)) / factor[:, None]
-    close = np.flatnonzero(estimate >= (COSINE - CONFIDENCE * error - 1e-5)[:, None])
+def with_codes(nodes: DataFrame, turn: np.ndarray) -> DataFrame:
+    """``nodes`` with the ``code`` of each ``vec``, a bit per component, and
+    its correction ``factor``."""
+    at = nodes.columns.index("vec")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turned = unpacked(batch.column(at), len(turn)) @ turn
+            codes = np.packbits(turned >= 0, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([code.tobytes() for code in codes], pa.binary()),
+                 pa.array(np.abs(turned).sum(axis=1) / np.sqrt(len(turn)))], names=[*batch.schema.names, "code", "factor"])
+
+    return nodes.mapInArrow(run, StructType([*nodes.schema.fields, *StructType.fromDDL("code binary, factor double").fields]))
+
+
+class Block:
+    """One block of the index, unpacked once for all its comparisons."""
+
+    def __init__(self, row: dict[str, pa.ListScalar], turn: np.ndarray):
+        width = len(turn)
+        self.nodes = row["node"].as_py()
+        self.weights = np.array(row["weight"].as_py())
+        self.rows = unpacked(row["vec"].values, width)
+        self.turned = (self.rows @ turn).astype(np.float32)
+        bits = np.frombuffer(b"".join(row["code"].as_py()), dtype=np.uint8).reshape(len(self.nodes), -1)
+        self.codes = (2 * np.unpackbits(bits, axis=1, count=width).astype(np.float32) - 1) / np.float32(np.sqrt(width))
+        self.factor = np.array(row["factor"].as_py())
+
+
+def linked(left: Block, right: Block) -> np.ndarray:
+    """Which vectors of ``left`` have a cosine of at least ``COSINE`` with
+    which of ``right``."""
+    error = np.sqrt(np.maximum(1 - left.factor**2, 0)) / left.factor / np.sqrt(max(left.rows.shape[1] - 1, 1))
+    least = (COSINE - CONFIDENCE * error - 1e-5) * left.factor
+    estimate = left.codes @ right.turned.T
+    close = np.flatnonzero(estimate >= least[:, None].astype(np.float32))
     found = np.zeros(estimate.shape, dtype=bool)
     for start in range(0, len(close), EXACT_PAIRS):
-        a, b = np.divmod(close[start: start + EXACT_PAIRS], len(right))
-        found[a, b] = np.einsum("ij,ij->i", left[a], right[b]) >= COSINE
+        a, b = np.divmod(close[start: start + EXACT_PAIRS], len(right.rows))
+        found[a, b] = np.einsum("ij,ij->i", left.rows[a], right.rows[b]) >= COSINE
     return found
 
 
+def tiles(index: DataFrame) -> DataFrame:
+    """(``tile``, ``other_tile``, ``block``, ``partners``): the blocks that
+    each pair of tiles needs, and which others each of them has to meet there.
+
+    A tile is up to ``TILE_BLOCKS`` blocks that follow each other. A block is
+    sent once to each pair of tiles, not once for every other block it meets.
+    Blocks of a label that most rows have are dealt to several tasks.
+    """
+    ranges = index.select("part", "block", "nearest", "farthest", F.pmod("block", F.lit(LABEL_SHARES)).cast("int").alias("share"))
+    others = index.select("part", *[F.col(c).alias(f"other_{c}") for c in ("block", "nearest", "farthest")],
+                          F.explode(F.sequence(F.lit(0), F.lit(LABEL_SHARES - 1))).alias("share"))
+    gap = F.greatest(F.array_max(F.zip_with("nearest", "other_farthest", lambda a, b: a - b)),
+                     F.array_max(F.zip_with("other_nearest", "farthest", lambda a, b: a - b)))
+    reach = float(np.sqrt(2 - 2 * COSINE)) + 1e-6
+    tile = F.floor(F.col("block") / TILE_BLOCKS).alias("tile")
+    other_tile = F.floor(F.col("other_block") / TILE_BLOCKS).alias("other_tile")
+    return ranges.join(others, ["part", "share"]).where((F.col("block") <= F.col("other_block")) & (gap <= reach)) \
+        .select(tile, other_tile, F.explode(F.array(
+            F.struct("block", F.col("other_block").alias("partner")),
+            F.struct(F.col("other_block").alias("block"), F.lit(None).cast("long").alias("partner")))).alias("x")) \
+        .groupBy("tile", "other_tile", "x.block").agg(F.collect_list("x.partner").alias("partners"))
+
+
 def near_duplicates(embeddings: DataFrame, width: int) -> DataFrame:
     """One row per row of ``embeddings`` (``vec_id``, ``embedding``,
     ``label``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -97,36 +155,29 @@ def near_duplicates(embeddings: DataFrame, width: int) -> DataFrame:
         F.first("part").alias("part"), F.first("vec").alias("vec")).checkpoint()
     turn = rotation(width)
     pivots = choose_pivots(nodes, width)
-    index = blocks(nodes.drop("min_id"), pivots, width, BLOCK_ROWS) if len(pivots) else None
-    if index is None:
+    if not len(pivots):
         compared = rows.sparkSession.createDataFrame([], LINKS)
     else:
-        ranges = index.select("part", "block", "nearest", "farthest")
-        others = ranges.select("part", *[F.col(c).alias(f"other_{c}") for c in ranges.columns[1:]])
-        gap = F.greatest(F.array_max(F.zip_with("nearest", "other_farthest", lambda a, b: a - b)),
-                         F.array_max(F.zip_with("other_nearest", "farthest", lambda a, b: a - b)))
-        reach = float(np.sqrt(2 - 2 * COSINE)) + 1e-6
-        meetings = ranges.join(others, "part").where((F.col("block") <= F.col("other_block")) & (gap <= reach)) \
-            .select("block", "other_block")
-        payload = index.select("block", "node", "weight", "vec")
-        pairs = meetings.join(payload, "block").join(
-            payload.select(*[F.col(c).alias(f"other_{c}") for c in payload.columns]), "other_block")
+        index = blocks(with_codes(nodes.drop("min_id"), turn), pivots, width, BLOCK_ROWS, one_pivot=False)
+        met = tiles(index).join(index.select("block", *PAYLOAD), "block").select("tile", "other_tile", "block", "partners", *PAYLOAD) \
+            .repartition("tile", "other_tile").sortWithinPartitions("tile", "other_tile")
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    nodes, weights = batch["node"][row].as_py(), batch["weight"][row].as_py()
-                    left = unpacked(batch["vec"][row].values, width)
-                    if batch["block"][row].as_py() == batch["other_block"][row].as_py():
-                        found = np.triu(linked(left, left, turn), 1)
-                        yield summarise(nodes, np.array(weights), found | found.T)
-                        continue
-                    found = linked(left, unpacked(batch["other_vec"][row].values, width), turn)
-                    if found.any():
-                        yield summarise(nodes + batch["other_node"][row].as_py(),
-                                        np.array(weights + batch["other_weight"][row].as_py()), across(found))
-
-        compared = pairs.mapInArrow(compare, LINKS).checkpoint()
+            for run in runs_of_rows(batches, 0, 1):
+                known = {block: Block({name: run[name][at] for name in PAYLOAD}, turn)
+                         for at, block in enumerate(run["block"].to_pylist())}
+                for block, partners in zip(run["block"].to_pylist(), run["partners"].to_pylist()):
+                    left = known[block]
+                    for partner in partners:
+                        right = known[partner]
+                        found = linked(left, right)
+                        if partner == block:
+                            found = np.triu(found, 1)
+                            yield summarise(left.nodes, left.weights, found | found.T)
+                        elif found.any():
+                            yield summarise(left.nodes + right.nodes, np.concatenate([left.weights, right.weights]), across(found))
+
+        compared = met.mapInArrow(compare, LINKS).checkpoint()
     known = node_classes(nodes, compared)
     component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("class_id"))
     return rows.select("vec_id", "node").join(known, "node", "left").select(

@@ -56,9 +56,13 @@ def choose_pivots(vectors: DataFrame, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(row["vec"]) for row in rows), dtype=np.float64).reshape(len(rows), width)
 
 
-def blocks(vectors: DataFrame, pivots: np.ndarray, width: int, size: int) -> DataFrame:
+def blocks(vectors: DataFrame, pivots: np.ndarray, width: int, size: int, one_pivot: bool = True) -> DataFrame:
     """``vectors`` in blocks of up to ``size`` rows of one ``part``.
 
+    A block keeps to one pivot's vectors, or goes on with the next pivot's if
+    not ``one_pivot``: then few vectors make few blocks, and ``pivot`` is only
+    the first vector's.
+
     ``vectors`` has ``part`` (int), ``vec`` (doubles as bytes) and any other
     columns. A block has ``block`` (its number), ``part``, ``pivot``, the
     range of distances to each pivot ``nearest`` and ``farthest``, the longest
@@ -79,7 +83,7 @@ def blocks(vectors: DataFrame, pivots: np.ndarray, width: int, size: int) -> Dat
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for run in runs_of_rows(batches, 0, 1, limit=size):
+        for run in runs_of_rows(batches, *((0, 1) if one_pivot else (0,)), limit=size):
             rows = unpacked(run["vec"], width)
             away = distances(rows, pivots)
             lists = [pa.array([run[name].to_pylist()], pa.list_(run.schema.field(name).type))
