@@ -4,6 +4,9 @@ Elements that say what they are (menus, footers, forms, adverts, comments)
 go at once. What a site repeats without saying so is found by counting: the
 markup of each remaining element is hashed, Spark counts on how many different
 pages of a host each hash stands, and elements that recur on many are deleted.
+Menus whose entries differ from page to page recur by their shape: on pages
+without an ``article``, an element that is mostly links is also counted by its
+tags and classes alone.
 Headings and plain paragraphs, without a class or id, are never counted, so
 passages that articles share stay.
 """
@@ -14,6 +17,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -71,16 +75,26 @@ class Element:
     counted: bool
     dropped: bool
     article: int
+    classes: str
+    inner: list[str] = field(default_factory=list)
 
 
 @dataclass
 class Page:
     """Text blocks, whether each is in an article (2), ``main`` (1) or neither
-    (0), and counted elements as (hash, first block, end)."""
+    (0), which are mostly links, counted elements as (hash, first block, end),
+    and those of the hashes that stand for a shape."""
 
     blocks: list[str] = field(default_factory=list)
     places: list[int] = field(default_factory=list)
+    links: list[bool] = field(default_factory=list)
     counted: list[tuple[int, int, int]] = field(default_factory=list)
+    shapes: set[int] = field(default_factory=set)
+
+    def is_menu(self, first: int) -> bool:
+        """Whether the blocks from ``first`` on are outside articles and mostly links."""
+        sizes = [len(block) * (1 if link else -1) for block, link in zip(self.blocks[first:], self.links[first:])]
+        return sum(sizes) > 0 and max(self.places[first:]) < 2
 
 
 def _is_apart(tag: str, attributes: str, article: int) -> bool:
@@ -107,27 +121,55 @@ def _is_counted(tag: str, attributes: str) -> bool:
         name.lower() in ("class", "id") for name, *_ in ATTRIBUTES.findall(attributes))
 
 
+def _classes(attributes: str) -> str:
+    return " ".join("".join(values) for name, *values in ATTRIBUTES.findall(attributes) if name.lower() == "class") \
+        if attributes else ""
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - 2**63
+
+
 def read_page(markup: str) -> Page:
     """Blocks of text outside elements that are known to be no content."""
     page, open_elements, text = Page(), [], []
     dropped, article, at = False, 0, 0
+    open_links, size, link_size = 0, 0, 0
+
+    def add(end: int) -> None:
+        nonlocal size, link_size
+        text.append(markup[at:end])
+        size += end - at
+        link_size += (end - at) * (open_links > 0)
 
     def end_block() -> None:
+        nonlocal size, link_size
         words = html.unescape("".join(text)).split()
         text.clear()
         if words:
             page.blocks.append(" ".join(words))
             page.places.append(article)
+            page.links.append(2 * link_size > size)
+        size = link_size = 0
 
     def close(count: int, end: int) -> None:
-        nonlocal dropped, article
+        nonlocal dropped, article, open_links
         for _ in range(count):
             element = open_elements.pop()
             if element.tag not in INLINE and not dropped:
                 end_block()
+            open_links -= element.tag == "a"
+            shape = ""
+            if element.tag not in INLINE:
+                # Neighbours of one shape count once, so menus of any length are alike.
+                shape = f"{element.tag}.{element.classes}({' '.join(key for key, _ in groupby(element.inner))})"
+                if open_elements:
+                    open_elements[-1].inner.append(f"{_digest(shape):x}")
             if element.counted and not dropped and len(page.blocks) > element.first:
-                content = xxhash.xxh3_64_intdigest(markup[element.start:end].encode("utf-8", "surrogatepass"))
-                page.counted.append((content - 2**63, element.first, len(page.blocks)))
+                page.counted.append((_digest(markup[element.start:end]), element.first, len(page.blocks)))
+                if page.is_menu(element.first):
+                    page.shapes.add(_digest(shape))
+                    page.counted.append((_digest(shape), element.first, len(page.blocks)))
             dropped = element.dropped
             article = element.article
 
@@ -143,7 +185,7 @@ def read_page(markup: str) -> Page:
 
     for token in TOKENS.finditer(markup):
         if not dropped and token.start() > at:
-            text.append(markup[at:token.start()])
+            add(token.start())
         at = token.end()
         tag = (token.group(3) or "").lower()
         if not tag:
@@ -162,12 +204,15 @@ def read_page(markup: str) -> Page:
                     end_block()
         if tag in EMPTY or token.group(4).endswith("/") and tag in ("path", "rect"):
             continue
-        open_elements.append(Element(tag, token.start(), len(page.blocks), _is_counted(tag, token.group(4)), dropped, article))
+        open_links += tag == "a"
+        open_elements.append(Element(
+            tag, token.start(), len(page.blocks), _is_counted(tag, token.group(4)), dropped, article,
+            "" if tag in INLINE else _classes(token.group(4))))
         dropped = dropped or _is_apart(tag, token.group(4), article)
         if not dropped and tag in ("article", "main"):
             article = max(article, 2 if tag == "article" else 1)
     if not dropped:
-        text.append(markup[at:])
+        add(len(markup))
     close(len(open_elements), len(markup))
     end_block()
     return page
@@ -183,12 +228,16 @@ def main_blocks(page: Page) -> list[bool]:
 def main_elements(page: Page) -> dict[int, bool]:
     """Counted elements with main text, and whether they hold less than half
     of it: a larger one may be the content, so this page does not speak for
-    its being a template."""
+    its being a template. One known by its shape alone is then left out, as a
+    page may consist of links."""
     kept = main_blocks(page)
     sizes = [len(block) * k for block, k in zip(page.blocks, kept)]
     total = sum(sizes)
-    held = {element: sum(sizes[first:end]) for element, first, end in page.counted}
-    return {element: 2 * size < total for element, size in held.items() if size}
+    held: dict[int, int] = {}
+    for element, first, end in page.counted:
+        held[element] = max(held.get(element, 0), sum(sizes[first:end]))
+    return {element: 2 * size < total for element, size in held.items()
+            if size and (2 * size < total or element not in page.shapes)}
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +245,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for key, host, markup in zip(*[column.to_pylist() for column in block.columns]):
             page = read_page(markup)
-            content = xxhash.xxh3_64_intdigest("\n".join(page.blocks).encode("utf-8", "surrogatepass")) - 2**63
+            content = _digest("\n".join(page.blocks))
             rows.extend((key, host, element, content, minor) for element, minor in main_elements(page).items())
         columns = list(zip(*rows)) or [()] * 5
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]

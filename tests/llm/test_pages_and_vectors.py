@@ -72,6 +72,19 @@ def test_recurring_paragraphs_with_a_class_go(spark):
     assert got == {i: f"Shared passage. Own text {i}" for i in range(6)}
 
 
+def test_menus_in_plain_elements_go_by_their_shape(spark):
+    def page(i):
+        menu = "".join(f"<li><a href=/{i}{k}>topic {i} {k}</a></li>" for k in range(2 + i % 3))
+        own = f"<h1>Title {i}</h1><p>Own text {i} with <a href=/x>a link</a> and more words than its menu has, for it is an article.</p>"
+        return i, f"http://a.org/{i}", f"<div class=top><ul>{menu}</ul></div><div class=text>{own}</div><div>All rights reserved</div>"
+
+    links = (9, "http://a.org/9", "<div class=top><ul>" + "".join(f"<li><a>entry {k}</a>" for k in range(3)) + "</ul></div>")
+    frame = spark.createDataFrame([*map(page, range(6)), links], "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in pages.extract(frame).collect()}
+    assert got == {9: "entry 0 entry 1 entry 2"} | {
+        i: f"Title {i} Own text {i} with a link and more words than its menu has, for it is an article." for i in range(6)}
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
