@@ -45,7 +45,9 @@ def observed_minutes(trips_raw: DataFrame, rsd: float = DISTINCT_RSD, exact_belo
     valid = trips_raw.where(F.col("route").isNotNull() & S.valid_stamp("timestamp")).select(
         "route", F.col("timestamp").alias("stamp")
     )
-    sketch = valid.groupBy("route").agg(F.approx_count_distinct("stamp", rsd).alias("estimate"))
+    checkpoint_dir(trips_raw.sparkSession)
+    # One row per route, used three times below.
+    sketch = valid.groupBy("route").agg(F.approx_count_distinct("stamp", rsd).alias("estimate")).checkpoint()
     small = sketch.where(F.col("estimate") < exact_below).select(F.col("route").alias("small_route"))
     small = maybe_broadcast(small, all_at_most([small]))
     exact = (

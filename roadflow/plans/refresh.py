@@ -126,11 +126,13 @@ def full_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
 def publish_partitioned_fact(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write the fact table partitioned by its date text and read it back.
 
-    Undated rows form their own partition. The read uses the fact's schema,
-    so the partition column comes back as text, not as an inferred date.
+    Undated rows form their own partition. Rows are gathered by date first, so
+    that a date has few files; a date with very many rows is split over tasks.
+    The read uses the fact's schema, so the partition column comes back as
+    text, not as an inferred date.
     """
     fact = star(spark, tables_dir).fact
     location = storage.table_location(spark, "fact_trips_by_date", root)
-    version = storage.publish(fact, location, partition_by=["date"])
+    version = storage.publish(fact.hint("rebalance", "date"), location, partition_by=["date"])
     back = spark.read.schema(schemas.FACT_TRIPS).parquet(version)
     return back.select(*[f.name for f in schemas.FACT_TRIPS.fields])
