@@ -46,6 +46,7 @@ def test_refresh_exports_the_selection_in_parts(spark, sf_small, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(exported.inputFiles()) > 1
+    assert all(name.endswith(".csv.gz") for name in exported.inputFiles())
     wanted = D.selection(spark, sf_small, route=46)
     assert exported.count() == wanted.count() > 0
     assert exported.exceptAll(wanted).count() == 0
