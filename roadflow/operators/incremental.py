@@ -108,8 +108,10 @@ def covered(runs: list[tuple[int, int, int, str]], first: int, last: int) -> boo
     return any(run[1] <= first and last <= run[2] for run in runs)
 
 
-def merge_into_store(partial: DataFrame, location: str, batch_id: int, layout: StateLayout = FACT_STATE) -> bool:
-    """Add a batch's partial state to the state stored at ``location``.
+def merge_into_store(partial: DataFrame, location: str, batch_id: int, layout: StateLayout = FACT_STATE,
+                     first: int | None = None) -> bool:
+    """Add a batch's partial state to the state stored at ``location``. One that
+    sums up several batches names the ``first`` of them too.
 
     The batch becomes a run of its own, which counts only once its write is
     committed, and nothing stored before is touched: a job stopped at any
@@ -120,9 +122,10 @@ def merge_into_store(partial: DataFrame, location: str, batch_id: int, layout: S
     """
     spark = partial.sparkSession
     runs = current_runs(spark, location)
-    added = not covered(runs, batch_id, batch_id)
+    first = batch_id if first is None else first
+    added = not covered(runs, first, batch_id)
     if added:
-        storage.publish(partial.select(*layout.keys, *layout.merges), _run_location(location, 0, batch_id, batch_id))
+        storage.publish(partial.select(*layout.keys, *layout.merges), _run_location(location, 0, first, batch_id))
         runs = current_runs(spark, location)
     level = 0
     while len(full := [run for run in runs if run[0] == level]) >= FOLD:

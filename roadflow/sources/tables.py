@@ -23,6 +23,9 @@ KNOWN = {
     "trip_arrivals": schemas.TRIP_ARRIVALS,
 }
 
+# Size of the files that a stream takes into one batch when it catches up.
+BATCH_BYTES = 1 << 30
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
@@ -35,6 +38,21 @@ def stream_path(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parque[t]")
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Table ``name`` as a stream, oldest file first.
+
+    A batch takes ``files_per_batch`` files or, with None, as many as hold
+    ``BATCH_BYTES``: a batch has costs of its own, so much input in small files
+    is caught up with in few batches.
+    """
+    reader = spark.readStream.schema(KNOWN[name])
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(tables_dir, name))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared column types.
 

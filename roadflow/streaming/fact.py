@@ -26,14 +26,10 @@ from roadflow.session import join_path, scratch_path
 from roadflow.sources import storage
 from roadflow.sources import tables as T
 
-def trips_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """``trips_raw`` of a tables folder read as a file stream, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.TRIPS_RAW)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(T.stream_path(tables_dir, "trips_raw"))
-    )
+
+def trips_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """``trips_raw`` of a tables folder as a stream (see ``tables.stream_table``)."""
+    return T.stream_table(spark, tables_dir, "trips_raw", files_per_batch)
 
 
 class FactMerger:
@@ -82,8 +78,8 @@ def streaming_fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``trips_raw`` through the fact job and return the fact table it
     maintains (a fresh state and checkpoint under the checkpoint folder)."""
     work = scratch_path(spark, "stream-fact")
-    run_fact_stream(trips_stream(spark, tables_dir), T.routes(spark, tables_dir), T.junctions(spark, tables_dir),
-                    join_path(work, "state"), join_path(work, "checkpoint"))
+    run_fact_stream(trips_stream(spark, tables_dir, None), T.routes(spark, tables_dir),
+                    T.junctions(spark, tables_dir), join_path(work, "state"), join_path(work, "checkpoint"))
     return current_fact(spark, join_path(work, "state"))
 
 
@@ -92,8 +88,8 @@ def streaming_dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the figures after the available input is consumed."""
     work = scratch_path(spark, "stream-kpis")
     kpis = join_path(work, "kpis")
-    run_fact_stream(trips_stream(spark, tables_dir), T.routes(spark, tables_dir), T.junctions(spark, tables_dir),
-                    join_path(work, "state"), join_path(work, "checkpoint"), kpi_location=kpis)
+    run_fact_stream(trips_stream(spark, tables_dir), T.routes(spark, tables_dir),
+                    T.junctions(spark, tables_dir), join_path(work, "state"), join_path(work, "checkpoint"), kpi_location=kpis)
     version = storage.current_version(spark, kpis)
     if version is None:
         return K.kpis(spark.createDataFrame([], schemas.ANALYSIS_FRAME))

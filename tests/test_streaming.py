@@ -65,6 +65,19 @@ def test_streaming_fact_with_restart(spark, sf_small, scratch):
     assert_same_rows(kpis, spark_rows(D.dashboard_kpis(spark, sf_small)), rel=1e-9)
 
 
+@pytest.mark.parametrize("module, query, table", [
+    (SF, "streaming_fact_trips", "trips_raw"),
+])
+def test_many_small_files_are_caught_up_with_in_one_batch(spark, sf_small, scratch, monkeypatch, module, query, table):
+    source, work = f"{scratch}/small-files-{query}", f"{scratch}/few-batches-{query}"
+    for name in {"trips_raw", "routes", "junctions", table}:
+        T.read_table(spark, sf_small, name).repartition(5 if name == table else 1).write.parquet(f"{source}/{name}.parquet")
+    monkeypatch.setattr(module, "scratch_path", lambda spark, label: work)
+    got = spark_rows(getattr(module, query)(spark, source))
+    assert_same_rows(got, spark_rows(getattr(module, query)(spark, sf_small)))
+    assert [name for name in os.listdir(work + "/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
 def test_replayed_batch_is_not_merged_twice(spark, sf_small, scratch):
     work = scratch + "/replay"
     merger = SF.FactMerger(T.routes(spark, sf_small), T.junctions(spark, sf_small), work + "/state")
