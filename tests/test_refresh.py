@@ -73,3 +73,10 @@ def test_export_keeps_empty_text_and_nulls(spark, scratch):
     path = export.export_csv(df, scratch + "/export-odd", "2031-06-01")
     assert path.endswith("/traffic_2031-06-01.csv")
     assert spark_rows(export.read_export(spark, path, ANALYSIS_FRAME)) == spark_rows(df)
+
+
+def test_export_of_no_rows_has_a_header(spark, sf_small, scratch):
+    back = D.export_selection_csv(spark, sf_small, as_of="2031-06-01", folder=scratch + "/export-none", hour_lo=9, hour_hi=8)
+    [name] = back.inputFiles()
+    assert [r.value for r in spark.read.text(name).collect()] == [",".join(back.columns)]
+    assert back.isEmpty()
