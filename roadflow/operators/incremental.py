@@ -145,6 +145,9 @@ def _read_run(spark: SparkSession, path: str, layout: StateLayout) -> DataFrame:
 
 
 def read_store(spark: SparkSession, location: str, layout: StateLayout = FACT_STATE) -> DataFrame | None:
-    """The stored state, its runs merged, or None if there is none."""
-    runs = current_runs(spark, location)
-    return merge_states(*[_read_run(spark, run[3], layout) for run in runs], layout=layout) if runs else None
+    """The stored state, its runs merged, or None if there is none. A run has
+    one row per group, so a single one is read as it is."""
+    runs = [_read_run(spark, run[3], layout) for run in current_runs(spark, location)]
+    if len(runs) == 1:
+        return runs[0].select(*layout.keys, *layout.merges)
+    return merge_states(*runs, layout=layout) if runs else None
