@@ -57,6 +57,6 @@ def streaming_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten trip-table checks after streaming ``trips_raw`` through."""
     work = scratch_path(spark, "stream-quality")
     report = join_path(work, "report")
-    run_quality_stream(trips_stream(spark, tables_dir), T.junctions(spark, tables_dir), report,
+    run_quality_stream(trips_stream(spark, tables_dir, None), T.junctions(spark, tables_dir), report,
                        join_path(work, "checkpoint"))
     return storage.read_current(spark, report)
