@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow import schemas
 from roadflow.operators.incremental import StateLayout, merge_into_store, read_store
 from roadflow.operators.link_times import LINK, link_observations
 from roadflow.operators.staging import stg_trips
@@ -29,10 +28,9 @@ DELAYS = StateLayout(
     (*LINK, "date", "hour"), {"observations": F.sum, "stt_sum": F.sum, "usual_stt": F.max})
 
 
-def arrivals_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """``trip_arrivals`` of a tables folder as a stream, oldest file first."""
-    return spark.readStream.schema(schemas.TRIP_ARRIVALS).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(T.stream_path(tables_dir, "trip_arrivals"))
+def arrivals_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """``trip_arrivals`` of a tables folder as a stream (see ``tables.stream_table``)."""
+    return T.stream_table(spark, tables_dir, "trip_arrivals", files_per_batch)
 
 
 def usual_times(past: DataFrame) -> DataFrame:
@@ -54,7 +52,8 @@ def run_delay_stream(stream: DataFrame, past: DataFrame, location: str, availabl
     def add(batch: DataFrame, batch_id: int) -> None:
         sums = link_observations(stg_trips(batch)).groupBy(*LINK, F.to_date("day", "yyyyMMdd").alias("date"), "hour").agg(
             F.count(F.lit(1)).alias("observations"), F.sum("stt").alias("stt_sum"))
-        merge_into_store(sums.join(usual, [*LINK, "hour"], "left"), join_path(location, "delays"), batch_id, DELAYS)
+        # Usual times grow with the network, so they are not sent to every task.
+        merge_into_store(sums.join(usual.hint("merge"), [*LINK, "hour"], "left"), join_path(location, "delays"), batch_id, DELAYS)
 
     writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", join_path(location, "checkpoint"))
     query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
@@ -79,7 +78,7 @@ def streaming_link_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``trip_arrivals`` and return the delays against ``trips_raw``
     after the available input is consumed."""
     location = scratch_path(spark, "stream-delays")
-    run_delay_stream(arrivals_stream(spark, tables_dir), T.trips_raw(spark, tables_dir), location)
+    run_delay_stream(arrivals_stream(spark, tables_dir, None), T.trips_raw(spark, tables_dir), location)
     return current_delays(spark, location)
 
 
