@@ -62,13 +62,9 @@ class LandingCleaner:
         return B.read_batches(spark, self.path("rejected"), schemas.REJECTED_LINES)
 
 
-def lines_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """``landing_lines`` of a tables folder read as a file stream."""
-    return (
-        spark.readStream.schema(schemas.LANDING_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(T.stream_path(tables_dir, "landing_lines"))
-    )
+def lines_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """``landing_lines`` of a tables folder as a stream (see ``tables.stream_table``)."""
+    return T.stream_table(spark, tables_dir, "landing_lines", files_per_batch)
 
 
 def run_landing_stream(stream: DataFrame, location: str, checkpoint: str, available_now: bool = True,
@@ -85,6 +81,6 @@ def run_landing_stream(stream: DataFrame, location: str, checkpoint: str, availa
 def streaming_landing_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``landing_lines`` through the cleaner; returns all kept lines."""
     work = scratch_path(spark, "stream-landing")
-    cleaner = run_landing_stream(lines_stream(spark, tables_dir), join_path(work, "out"),
+    cleaner = run_landing_stream(lines_stream(spark, tables_dir, None), join_path(work, "out"),
                                  join_path(work, "checkpoint"))
     return cleaner.kept(spark)

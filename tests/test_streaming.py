@@ -70,6 +70,7 @@ def test_streaming_fact_with_restart(spark, sf_small, scratch):
     (SF, "streaming_dashboard_kpis", "trips_raw"),
     (SQ, "streaming_quality_counts", "trips_raw"),
     (SD, "streaming_link_delays", "trip_arrivals"),
+    (SL, "streaming_landing_clean", "landing_lines"),
 ])
 def test_many_small_files_are_caught_up_with_in_one_batch(spark, sf_small, scratch, monkeypatch, module, query, table):
     source, work = f"{scratch}/small-files-{query}", f"{scratch}/few-batches-{query}"
