@@ -64,9 +64,21 @@ def analysis_frame(fact: DataFrame, route_attributes: DataFrame | None, fan_out:
             F.lit(None).cast("int").alias("link"),
             F.lit(None).cast("string").alias("direction_name"),
         )
+    return with_links(dated, route_attributes, broadcast_attributes)
+
+
+def with_links(rows: DataFrame, route_attributes: DataFrame, broadcast_attributes: bool = False) -> DataFrame:
+    """``rows`` repeated for every (link, direction_name) of their route.
+
+    A small list is gathered by route and exploded: Spark then works out a row's
+    date, weekday and texts once, where a join does so for each of its copies.
+    """
     attrs = route_attributes.select(F.col("route").alias("a_route"), "link", "direction_name")
-    attrs = maybe_broadcast(attrs, broadcast_attributes)
-    return dated.join(attrs, dated.route == attrs.a_route, "left").select(*FRAME_COLUMNS)
+    if not broadcast_attributes:
+        return rows.join(attrs, F.col("route") == F.col("a_route"), "left").select(*FRAME_COLUMNS)
+    lists = attrs.groupBy("a_route").agg(F.collect_list(F.struct("link", "direction_name")).alias("links"))
+    joined = rows.join(F.broadcast(lists), F.col("route") == F.col("a_route"), "left")
+    return joined.select(*rows.columns, F.inline_outer("links")).select(*FRAME_COLUMNS)
 
 
 def compact_frame(fact: DataFrame, route_attributes: DataFrame | None, broadcast_attributes: bool = False) -> DataFrame:
@@ -90,9 +102,7 @@ def compact_frame(fact: DataFrame, route_attributes: DataFrame | None, broadcast
 
 def expand(compact: DataFrame, route_attributes: DataFrame, broadcast_attributes: bool = False) -> DataFrame:
     """The frame rows a compact frame stands for."""
-    attrs = route_attributes.select(F.col("route").alias("a_route"), "link", "direction_name")
-    attrs = maybe_broadcast(attrs, broadcast_attributes)
-    return compact.drop("copies").join(attrs, F.col("route") == F.col("a_route"), "left").select(*FRAME_COLUMNS)
+    return with_links(compact.drop("copies"), route_attributes, broadcast_attributes)
 
 
 def copies(df: DataFrame) -> Column:
