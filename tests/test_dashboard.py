@@ -41,6 +41,6 @@ def test_job_matches_sql(spark, sf_mid, job, sql):
     check_against_sql(job(spark, sf_mid), sf_mid, sql, rel=1e-9)
 
 
-@pytest.mark.parametrize("query", ["filtered_selection"])
+@pytest.mark.parametrize("query", ["filtered_selection", "build_analysis_frame"])
 def test_a_row_is_worked_out_before_it_is_copied_for_each_link(spark, sf_small, query):
     assert "Generate inline" in getattr(D, query)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
