@@ -74,7 +74,7 @@ def take_in(arrivals: DataFrame, opening: DataFrame, root: str) -> None:
 def update_fact(routes: DataFrame, junctions: DataFrame, root: str) -> None:
     """Bring table ``fact_trips`` up to the archive.
 
-    Only parts of the archive that the fact lacks are read. Partial results are
+    Only parts of the archive that the fact lacks are read, all in one pass. Partial results are
     kept for one state of the route and junction lists: when a list changes, all
     parts are aggregated again.
     """
@@ -88,10 +88,11 @@ def update_fact(routes: DataFrame, junctions: DataFrame, root: str) -> None:
     dims = D.dim_routes(ST.stg_routes(routes)), D.dim_junctions(ST.stg_junctions(junctions))
     small = all_at_most([routes, junctions])
     merged = max((last for _, _, last, _ in INC.current_runs(spark, state)), default=-1)
-    for number in range(merged + 1, runs):
-        part = storage.read_current(spark, batch_location(storage.table_location(spark, "archive", root), number),
-                                    schemas.TRIPS_RAW)
-        INC.merge_into_store(INC.partial_state(ST.stg_trips(part), *dims, small), state, number)
+    archive = storage.table_location(spark, "archive", root)
+    parts = [storage.current_version(spark, batch_location(archive, number)) for number in range(merged + 1, runs)]
+    if parts:
+        new = spark.read.schema(schemas.TRIPS_RAW).parquet(*parts)
+        INC.merge_into_store(INC.partial_state(ST.stg_trips(new), *dims, small), state, runs - 1, first=merged + 1)
     storage.publish(INC.state_to_fact(INC.read_store(spark, state)), storage.table_location(spark, "fact_trips", root))
     storage.publish(spark.createDataFrame([(runs, lists)], "runs int, lists string"), done)
 

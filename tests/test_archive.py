@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow import schemas
+from roadflow.operators import incremental as INC
 from roadflow.plans import archive as AC
 from roadflow.plans import star
 from roadflow.sources import storage
@@ -69,6 +70,13 @@ def test_batches_are_compared_with_earlier_deliveries(spark, root):
     assert [r.batch_id for r in AC.quarantined(spark, root).collect()] == [2]
 
 
+def test_new_parts_are_added_to_the_fact_in_one_pass(spark, sf_small, root):
+    AC.archive_arrivals(spark, sf_small, root)
+    [state] = [name for name in os.listdir(root + "/roadflow") if name.startswith("fact_state_")]
+    assert [run[:3] for run in INC.current_runs(spark, f"{root}/roadflow/{state}")] == [(0, 0, 1)]
+    _fact_equals_rebuilt(spark, sf_small, root)
+
+
 def test_a_stopped_run_is_made_up_for(spark, sf_small, root, monkeypatch):
     arrivals, opening = T.trip_arrivals(spark, sf_small), T.trips_raw(spark, sf_small)
     lists = T.routes(spark, sf_small), T.junctions(spark, sf_small)
