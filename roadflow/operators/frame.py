@@ -28,9 +28,13 @@ DEFAULT_HOUR_HI = 20
 ALL = "All"
 
 
-def dated_fact(fact: DataFrame) -> DataFrame:
-    """Fact rows with a date and time, typed and with hour and weekday."""
-    rows = fact.where(F.col("date").isNotNull() & F.col("time").isNotNull())
+def dated_fact(fact: DataFrame, dated: bool = False) -> DataFrame:
+    """Fact rows with a date and time, typed and with hour and weekday.
+
+    ``dated`` says that every row is known to have both. They are then not tested:
+    Spark would push the test down to the observations and build both texts for each.
+    """
+    rows = fact if dated else fact.where(F.col("date").isNotNull() & F.col("time").isNotNull())
     date = F.col("date").try_cast("date")
     # The fact's time text is always HH:MM:00, so its hour is its first two digits.
     hour = F.substring("time", 1, 2).try_cast("int")
@@ -49,22 +53,22 @@ def dated_fact(fact: DataFrame) -> DataFrame:
 
 
 def analysis_frame(fact: DataFrame, route_attributes: DataFrame | None, fan_out: bool = True,
-                   broadcast_attributes: bool = False) -> DataFrame:
+                   broadcast_attributes: bool = False, dated: bool = False) -> DataFrame:
     """Dated fact rows fanned out per (link, direction_name) of their route.
 
     A route with no attributes (or a NULL route) keeps one row with NULL
     ``link`` and ``direction_name``. The attributes are one row per route
     link, a bounded list; ``broadcast_attributes`` is set by a caller that
-    has checked its size.
+    has checked its size, ``dated`` by one whose fact rows all have a date and time.
     """
-    dated = dated_fact(fact)
+    rows = dated_fact(fact, dated)
     if not fan_out or route_attributes is None:
-        return dated.select(
-            *dated.columns,
+        return rows.select(
+            *rows.columns,
             F.lit(None).cast("int").alias("link"),
             F.lit(None).cast("string").alias("direction_name"),
         )
-    return with_links(dated, route_attributes, broadcast_attributes)
+    return with_links(rows, route_attributes, broadcast_attributes)
 
 
 def with_links(rows: DataFrame, route_attributes: DataFrame, broadcast_attributes: bool = False) -> DataFrame:
@@ -81,7 +85,8 @@ def with_links(rows: DataFrame, route_attributes: DataFrame, broadcast_attribute
     return joined.select(*rows.columns, F.inline_outer("links")).select(*FRAME_COLUMNS)
 
 
-def compact_frame(fact: DataFrame, route_attributes: DataFrame | None, broadcast_attributes: bool = False) -> DataFrame:
+def compact_frame(fact: DataFrame, route_attributes: DataFrame | None, broadcast_attributes: bool = False,
+                  dated: bool = False) -> DataFrame:
     """The analysis frame without repeating rows: each dated fact row once,
     with ``copies`` = how many frame rows it stands for (the number of
     distinct (link, direction_name) of its route, at least 1).
@@ -89,15 +94,16 @@ def compact_frame(fact: DataFrame, route_attributes: DataFrame | None, broadcast
     Every count, sum and mean over the frame equals the same aggregate over
     this compact form weighted by ``copies``, at a fraction of the rows (a
     route has about twenty links). The per-route counts are one row per
-    route and are broadcast after the caller's size check.
+    route and are broadcast after the caller's size check. ``dated`` is as
+    in ``analysis_frame``.
     """
-    dated = dated_fact(fact)
+    rows = dated_fact(fact, dated)
     if route_attributes is None:
-        return dated.withColumn("copies", F.lit(1).cast("bigint"))
+        return rows.withColumn("copies", F.lit(1).cast("bigint"))
     per_route = route_attributes.groupBy(F.col("route").alias("c_route")).agg(F.count(F.lit(1)).alias("n"))
     per_route = maybe_broadcast(per_route, broadcast_attributes)
-    joined = dated.join(per_route, dated.route == per_route.c_route, "left")
-    return joined.select(*dated.columns, F.coalesce(F.col("n"), F.lit(1)).cast("bigint").alias("copies"))
+    joined = rows.join(per_route, rows.route == per_route.c_route, "left")
+    return joined.select(*rows.columns, F.coalesce(F.col("n"), F.lit(1)).cast("bigint").alias("copies"))
 
 
 def expand(compact: DataFrame, route_attributes: DataFrame, broadcast_attributes: bool = False) -> DataFrame:

@@ -30,8 +30,8 @@ def frame(spark: SparkSession, tables_dir: str, fan_out: bool = True, compact: b
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes) if fan_out else None
     if compact:
-        return FR.compact_frame(models.dated_fact, attrs, broadcast_attributes=models.dims_broadcast)
-    return FR.analysis_frame(models.dated_fact, attrs, fan_out=fan_out, broadcast_attributes=models.dims_broadcast)
+        return FR.compact_frame(models.dated_fact, attrs, models.dims_broadcast, dated=True)
+    return FR.analysis_frame(models.dated_fact, attrs, fan_out, models.dims_broadcast, dated=True)
 
 
 def selection(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
@@ -153,7 +153,7 @@ def daily_route_trend(spark: SparkSession, tables_dir: str, route=None, **filter
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 100, **filters) -> DataFrame:
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes)
-    compact = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, models.dims_broadcast), **filters)
+    compact = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, models.dims_broadcast, dated=True), **filters)
     return C.preview_rows(compact, n, attrs, models.dims_broadcast)
 
 
@@ -334,7 +334,7 @@ def export_selection_csv(spark: SparkSession, tables_dir: str, as_of=None, folde
     target_folder = folder or storage.table_location(spark, "exports")
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes)
-    sel = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, models.dims_broadcast), **filters)
+    sel = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, models.dims_broadcast, dated=True), **filters)
     text = export.selection_text(sel, attrs, models.dims_broadcast)
     path = export.export_text(text, FR.FRAME_COLUMNS, target_folder, day)
     return export.read_export(spark, path, schemas.ANALYSIS_FRAME)
@@ -359,7 +359,7 @@ def dashboard_results(spark: SparkSession, tables_dir: str, as_of=None, export_f
     models = star(spark, tables_dir)
     attrs = D.route_attributes(models.dim_routes)
     small = models.dims_broadcast
-    sel = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, small), **filters)
+    sel = FR.apply_filters(FR.compact_frame(models.dated_fact, attrs, small, dated=True), **filters)
     stored = scratch_path(spark, "selection")
     sel.write.parquet(stored)
     sel = spark.read.schema(sel.schema).parquet(stored)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadflow.plans import dashboard as D
+from roadflow.plans.star import star
 from tests.compare import check_against_sql
 
 CASES = [
@@ -44,3 +45,15 @@ def test_job_matches_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("query", ["filtered_selection", "build_analysis_frame"])
 def test_a_row_is_worked_out_before_it_is_copied_for_each_link(spark, sf_small, query):
     assert "Generate inline" in getattr(D, query)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", ["build_analysis_frame", "filtered_selection", "dashboard_kpis"])
+def test_dates_known_to_be_there_are_not_tested_for_each_observation(spark, sf_small, query):
+    plan = getattr(D, query)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE(timestamp" in plan and "isnotnull(concat(" not in plan
+
+
+@pytest.mark.parametrize("check_sizes", [True, False], ids=["broadcast", "shuffled"])
+def test_every_row_of_the_dated_fact_has_a_date_and_time(spark, sf_small, check_sizes):
+    rows = star(spark, sf_small, check_sizes).dated_fact.select("date", "time").distinct().collect()
+    assert rows and all(row.date and row.time for row in rows)
